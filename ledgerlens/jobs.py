@@ -7,10 +7,16 @@ These are the entry points a scheduler calls; each one reads only the tables its
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.operators.requests import known_requests
+from ledgerlens.plans import book_run as BR
+from ledgerlens.plans import documents as DOC
+from ledgerlens.plans import dossier as D
 from ledgerlens.plans import facts as FX
 from ledgerlens.plans import sections as S
-from ledgerlens.sources.tables import load_sources
+from ledgerlens.session import scratch_path
+from ledgerlens.sources.tables import load_sources, read_table
 
 
 def _src(spark: SparkSession, tables_dir: str):
@@ -115,3 +121,62 @@ def repayment_status_per_order(spark: SparkSession, tables_dir: str) -> DataFram
 
 def order_related_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FX.order_related_counts(_src(spark, tables_dir))
+
+
+# The dossier: cells, sizes, one order, documents.
+def dossier_cells(spark: SparkSession, tables_dir: str, requests=None, output_dir: str | None = None) -> DataFrame:
+    """Build every requested order's dossier cells, write them partitioned by section, read back."""
+    src = _src(spark, tables_dir)
+    cells = D.build_cells(src, requests)
+    path = output_dir or scratch_path(spark, "dossier-cells")
+    D.write_cells(cells, path)
+    return D.read_cells(spark, path)
+
+
+def dossier_section_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = _src(spark, tables_dir)
+    known = known_requests(S.requests_for(src), src.rental_orders)
+    return D.section_sizes(D.build_cells(src), known)
+
+
+def newest_order(spark: SparkSession, tables_dir: str) -> str | None:
+    """The most recently created order number (a natural default for a one-order run)."""
+    o = read_table(spark, tables_dir, "rental_orders").where(F.col("trade_no").isNotNull())
+    row = o.orderBy(F.col("dt_created").desc_nulls_last(), F.col("trade_no").desc()).select("trade_no").first()
+    return None if row is None else row[0]
+
+
+def dossier_single_order(spark: SparkSession, tables_dir: str, trade_no: str | None = None,
+                         documents_dir: str | None = None) -> DataFrame:
+    """The dossier of one order number (trimmed, compared as text) and its document file.
+
+    Without an order number the newest order of the book is used.
+    """
+    t = (trade_no if trade_no is not None else newest_order(spark, tables_dir) or "").strip()
+    src = _src(spark, tables_dir)
+    cells = D.build_cells(src, [t]).persist()
+    folder = documents_dir or scratch_path(spark, "dossier-documents")
+    DOC.write_document_files(DOC.render_documents(cells), folder)
+    return cells
+
+
+def dossier_documents(spark: SparkSession, tables_dir: str, requests=None,
+                      documents_dir: str | None = None) -> DataFrame:
+    """Render every requested order's document, write one file per order, return the documents."""
+    src = _src(spark, tables_dir)
+    cells_path = scratch_path(spark, "dossier-cells")
+    D.write_cells(D.build_cells(src, requests), cells_path)
+    docs = DOC.render_documents(D.read_cells(spark, cells_path))
+    docs_path = scratch_path(spark, "dossier-documents-table")
+    docs.write.parquet(docs_path)
+    stored = spark.read.parquet(docs_path)
+    DOC.write_document_files(stored, documents_dir or scratch_path(spark, "dossier-documents"))
+    return stored
+
+
+def dossier_book_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     batches: int = 4) -> DataFrame:
+    """Resumable whole-book run; returns every committed cell (each order exactly once)."""
+    out = output_dir or scratch_path(spark, "dossier-book")
+    BR.run_book(_src(spark, tables_dir), out, batches)
+    return BR.read_book_cells(spark, out)

@@ -19,6 +19,8 @@ HOT_KEY_ROWS = 200_000
 # bounded by this limit, not by the data.  Keys beyond the limit simply join unsalted.
 MAX_HOT_KEYS = 10_000
 SALT_BUCKETS = 64
+# A left side with at most this many rows (counted before planning) is broadcast instead.
+BROADCAST_LEFT_ROWS = 200_000
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
@@ -56,6 +58,44 @@ def left_join_balanced(left: DataFrame, right: DataFrame, left_key: str, right_k
     return joined.select(*[F.col(c) for c in lcols], *[F.col(c) for c in rcols])
 
 
+def left_join_small_left(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left LEFT JOIN right`` when ``left`` is known to be small (its row count was checked).
+
+    The left side is broadcast into an inner join, so the right side streams through without a
+    shuffle and a hot right key never concentrates on one task; left rows without any match come
+    back from an anti join with NULL right columns.
+    """
+    rcols = right.columns
+    matched = F.broadcast(left).join(right, F.col(left_key) == F.col(right_key), "inner")
+    matched = matched.select(*[F.col(c) for c in left.columns], *[F.col(c) for c in rcols])
+    hit = matched.select(F.col(left_key).alias("_hit")).distinct()
+    unmatched = left.join(F.broadcast(hit), F.col(left_key) == F.col("_hit"), "left_anti")
+    types = {f.name: f.dataType for f in right.schema.fields}
+    unmatched = unmatched.select(*[F.col(c) for c in left.columns], *[F.lit(None).cast(types[c]).alias(c) for c in rcols])
+    return matched.unionByName(unmatched)
+
+
+def left_join_prefiltered(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left LEFT JOIN right`` for a checked-small ``left`` and a right side with few rows per key.
+
+    The right side is first cut to the left side's keys by a broadcast semi join (evaluated where
+    the right side is scanned), so only matching rows reach the join's shuffle.  Suited to
+    lookups whose keys are near-unique on the right (accounts, products, addresses); a plan
+    referencing ``left`` only once also keeps chains of such joins linear in size.
+    """
+    keys = F.broadcast(left.select(F.col(left_key).alias("_k")).where(F.col("_k").isNotNull()).distinct())
+    cut = right.join(keys, F.col(right_key) == F.col("_k"), "left_semi")
+    return left.join(cut, F.col(left_key) == F.col(right_key), "left")
+
+
+def left_join_keyed(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                    small_left: bool = False) -> DataFrame:
+    """Left join choosing the broadcast form for a checked-small left side, else the salted form."""
+    if small_left:
+        return left_join_small_left(left, right, left_key, right_key)
+    return left_join_balanced(left, right, left_key, right_key)
+
+
 def left_join(left: DataFrame, right: DataFrame, cond: Column) -> DataFrame:
     """Plain left outer join (kept for symmetry with the balanced form)."""
     return left.join(right, cond, "left")

@@ -31,13 +31,17 @@ def as_requests(spark: SparkSession, requests, orders: DataFrame | None = None)
     return df.where(F.col("trade_no").isNotNull()).distinct()
 
 
-def filter_requested(df: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+def filter_requested(df: DataFrame, requests: DataFrame, key: str, small: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``key`` is a requested order number, as a semi join.
 
-    The request side is a distinct key set, so the semi join never multiplies rows.  A small
-    request set is broadcast by Spark's size check; a whole-book request set is shuffled.
+    The request side is a distinct key set, so the semi join never multiplies rows.  When the
+    caller has checked that the request set is small it is broadcast, so ``df`` is filtered where
+    it is scanned; otherwise Spark's own size estimate decides between broadcast and shuffle.
     """
-    return df.join(requests.select(F.col("trade_no").alias("_req")), F.col(key) == F.col("_req"), "left_semi")
+    keys = requests.select(F.col("trade_no").alias("_req"))
+    if small:
+        keys = F.broadcast(keys)
+    return df.join(keys, F.col(key) == F.col("_req"), "left_semi")
 
 
 def known_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerlens.functions.codes import decode_channel, decode_new_user, decode_o
 from ledgerlens.functions.identity import age_years, id_birth_date, id_gender
 from ledgerlens.functions.money import freeze_rate
 from ledgerlens.functions.profile_json import FIELD_NAMES, with_profile_fields
-from ledgerlens.operators.joins import left_join_balanced
+from ledgerlens.operators.joins import BROADCAST_LEFT_ROWS, left_join_keyed, left_join_prefiltered
 from ledgerlens.operators.ordering import asc, desc, number_rows, order_spec
 from ledgerlens.operators.requests import as_requests, filter_requested
 from ledgerlens.sources.tables import Sources
@@ -43,6 +43,11 @@ def subjects(src: Sources, requests=None) -> DataFrame:
     return s.select(F.col("trade_no").alias(REQ), "user_id", "risk_user_id")
 
 
+def is_small(subj: DataFrame, limit: int = BROADCAST_LEFT_ROWS) -> bool:
+    """Whether the subjects table has at most ``limit`` rows (checked with a bounded count)."""
+    return subj.limit(limit + 1).count() <= limit
+
+
 def _finish(df: DataFrame, columns: list[str], first=()) -> DataFrame:
     numbered = number_rows(df, [REQ], order_spec(list(first), columns))
     return numbered.select(REQ, "row_no", *columns)
@@ -55,18 +60,19 @@ ORDER_PROFILE_COLUMNS = [
     "pre_installments_total", "send_address"]
 
 
-def order_profile(src: Sources, requests=None, as_of: dt.date = AS_OF) -> DataFrame:
+def order_profile(src: Sources, requests=None, as_of: dt.date = AS_OF, small: bool = False) -> DataFrame:
     """Section 1: the order with its customer, product, approval and address."""
     req = requests_for(src, requests)
-    o = filter_requested(src.rental_orders, req, "trade_no")
+    o = filter_requested(src.rental_orders, req, "trade_no", small)
     im = src.identity_map.select(F.col("user_id").alias("_im_user"), "risk_user_id")
     sk = src.skus.select("sku_id", "sku_name", "phone_type")
     ud = src.user_details.select("id_user", "name", "regphone", "sendphone", "identi_card")
     da = src.delivery_addresses.select(F.col("trade_no").alias("_da_trade"), "address")
-    j = (o.join(im, o.user_id == im._im_user, "left")
-         .join(sk, o.id_sku == sk.sku_id, "left")
-         .join(ud, o.user_id == ud.id_user, "left")
-         .join(da, o.trade_no == da._da_trade, "left"))
+    join = left_join_prefiltered if small else (lambda a, b, ka, kb: a.join(b, F.col(ka) == F.col(kb), "left"))
+    j = join(o, im, "user_id", "_im_user")
+    j = join(j, sk, "id_sku", "sku_id")
+    j = join(j, ud, "user_id", "id_user")
+    j = join(j, da, "trade_no", "_da_trade")
     birth = id_birth_date(F.col("identi_card"))
     out = j.select(
         F.col("trade_no").alias(REQ), "trade_no", "user_id", "risk_user_id", "dt_created", "approve_status",
@@ -82,10 +88,10 @@ def order_profile(src: Sources, requests=None, as_of: dt.date = AS_OF) -> DataFr
 REPAYMENT_COLUMNS = ["installment", "debit_date", "finished_time", "overdue_days", "is_finished", "is_delete"]
 
 
-def repayment_schedule(src: Sources, requests=None) -> DataFrame:
+def repayment_schedule(src: Sources, requests=None, small: bool = False) -> DataFrame:
     """Section 3: every instalment row of the order as stored (versions, repeats, deletions kept)."""
     req = requests_for(src, requests)
-    pp = filter_requested(src.pay_plan, req, "main_trade_no")
+    pp = filter_requested(src.pay_plan, req, "main_trade_no", small)
     return _finish(pp.select(F.col("main_trade_no").alias(REQ), *REPAYMENT_COLUMNS), REPAYMENT_COLUMNS)
 
 
@@ -93,19 +99,19 @@ CALL_COLUMNS = ["call_employee_name", "call_time", "call_result"]
 APPROVAL_COLUMNS = ["approver_name", "remark", "create_time"]
 
 
-def collection_calls(src: Sources, requests=None) -> DataFrame:
+def collection_calls(src: Sources, requests=None, small: bool = False) -> DataFrame:
     """Section 4: collection calls made about the order."""
     req = requests_for(src, requests)
-    n = filter_requested(src.order_notes.where(F.col("kind") == "call"), req, "trade_no")
+    n = filter_requested(src.order_notes.where(F.col("kind") == "call"), req, "trade_no", small)
     out = n.select(F.col("trade_no").alias(REQ), F.col("staff_name").alias("call_employee_name"),
                    F.col("note_time").alias("call_time"), F.col("note_text").alias("call_result"))
     return _finish(out, CALL_COLUMNS)
 
 
-def approval_history(src: Sources, requests=None) -> DataFrame:
+def approval_history(src: Sources, requests=None, small: bool = False) -> DataFrame:
     """Section 5: approver remarks on the order."""
     req = requests_for(src, requests)
-    n = filter_requested(src.order_notes.where(F.col("kind") == "approval"), req, "trade_no")
+    n = filter_requested(src.order_notes.where(F.col("kind") == "approval"), req, "trade_no", small)
     out = n.select(F.col("trade_no").alias(REQ), F.col("staff_name").alias("approver_name"),
                    F.col("note_text").alias("remark"), F.col("note_time").alias("create_time"))
     return _finish(out, APPROVAL_COLUMNS)
@@ -121,7 +127,7 @@ def _person_orders(src: Sources) -> DataFrame:
                      "freeze_cash", "cash", "approve_status", "status")
 
 
-def history_rows(src: Sources, subj: DataFrame) -> DataFrame:
+def history_rows(src: Sources, subj: DataFrame, small: bool = False) -> DataFrame:
     """Subject rows joined to every order of the same person (one hop) with product and address.
 
     The person key is the join key; a person with very many orders is salted across tasks.
@@ -129,7 +135,7 @@ def history_rows(src: Sources, subj: DataFrame) -> DataFrame:
     """
     bb = _person_orders(src)
     s = subj.select(REQ, F.col("risk_user_id").alias("s_person"))
-    j = left_join_balanced(s, bb, "s_person", "h_person")
+    j = left_join_keyed(s, bb, "s_person", "h_person", small)
     sk = src.skus.select(F.col("sku_id").alias("_sku"), "phone_type")
     da = src.delivery_addresses.select(F.col("trade_no").alias("_da_trade"), "address")
     j = j.join(sk, j.id_sku == sk._sku, "left").join(da, j.trade_no == da._da_trade, "left")
@@ -143,10 +149,10 @@ ADDRESS_COLUMNS = ["dt_created", "trade_status", "approve_status", "address"]
 
 
 def application_history(src: Sources, requests=None, subj: DataFrame | None = None,
-                        history: DataFrame | None = None) -> DataFrame:
+                        history: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 6: all orders of the person across their accounts, oldest day first."""
     subj = subjects(src, requests) if subj is None else subj
-    h = history_rows(src, subj) if history is None else history
+    h = history_rows(src, subj, small) if history is None else history
     out = h.select(REQ, "dt_created", decode_channel("channel_id").alias("channel_name"),
                    decode_order_type("order_type").alias("order_type"), "phone_type", "freeze_cash", "cash",
                    decode_trade_status("status").alias("trade_status"), "approve_status")
@@ -154,41 +160,41 @@ def application_history(src: Sources, requests=None, subj: DataFrame | None = No
 
 
 def address_history(src: Sources, requests=None, subj: DataFrame | None = None,
-                    history: DataFrame | None = None) -> DataFrame:
+                    history: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 7: the same rows as section 6 with the delivery address, oldest day first."""
     subj = subjects(src, requests) if subj is None else subj
-    h = history_rows(src, subj) if history is None else history
+    h = history_rows(src, subj, small) if history is None else history
     out = h.select(REQ, "dt_created", decode_trade_status("status").alias("trade_status"), "approve_status", "address")
     return _finish(out, ADDRESS_COLUMNS, first=[asc(F.to_date("dt_created"))])
 
 
-def _attach(subj: DataFrame, right: DataFrame, subject_key: str, right_key: str) -> DataFrame:
+def _attach(subj: DataFrame, right: DataFrame, subject_key: str, right_key: str, small: bool = False) -> DataFrame:
     s = subj.select(REQ, F.col(subject_key).alias("_s_key"))
     r = right.withColumnRenamed(right_key, "_r_key")
-    return left_join_balanced(s, r, "_s_key", "_r_key")
+    return left_join_keyed(s, r, "_s_key", "_r_key", small)
 
 
 CREDIT_EVAL_COLUMNS = ["dt_evaluate", "score_card_id", "report_no", "evaluate_score", "evaluate_credit", "use_credit"]
 
 
-def credit_evaluation_history(src: Sources, requests=None, subj: DataFrame | None = None) -> DataFrame:
+def credit_evaluation_history(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 8: the person's internal scorecard runs."""
     subj = subjects(src, requests) if subj is None else subj
     cc = src.credit_checks.where(F.col("source") == "scorecard").select(
         "risk_user_id", F.col("dt_created").alias("dt_evaluate"), "score_card_id", "report_no",
         F.col("score").alias("evaluate_score"), "evaluate_credit", "use_credit")
-    j = _attach(subj, cc, "risk_user_id", "risk_user_id")
+    j = _attach(subj, cc, "risk_user_id", "risk_user_id", small)
     return _finish(j, CREDIT_EVAL_COLUMNS)
 
 
 ACCOUNT_CREDIT_COLUMNS = ["dt_created", "user_name", "zm_scope", "zm_grade", "zm_face", "zm_risk"]
 
 
-def account_credit_profile(src: Sources, requests=None, subj: DataFrame | None = None) -> DataFrame:
+def account_credit_profile(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 9: credit-partner snapshots of the ordering account only, newest first."""
     subj = subjects(src, requests) if subj is None else subj
     ac = src.account_credit.select("user_id", *ACCOUNT_CREDIT_COLUMNS)
-    j = _attach(subj, ac, "user_id", "user_id")
+    j = _attach(subj, ac, "user_id", "user_id", small)
     return _finish(j, ACCOUNT_CREDIT_COLUMNS, first=[desc("dt_created")])
 
 
@@ -197,28 +203,28 @@ BUREAU_A_COLUMNS = ["dt_created", "dt_expired", "score", "risk_rank", "probabili
 BUREAU_B_COLUMNS = ["dt_created", "dt_expired", "score"]
 
 
-def bureau_a_scores(src: Sources, requests=None, subj: DataFrame | None = None) -> DataFrame:
+def bureau_a_scores(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 10: first bureau's scores, sub-scores and alerts, expired ones included."""
     subj = subjects(src, requests) if subj is None else subj
     cc = src.credit_checks.where(F.col("source") == "bureau_a").select("risk_user_id", *BUREAU_A_COLUMNS)
-    return _finish(_attach(subj, cc, "risk_user_id", "risk_user_id"), BUREAU_A_COLUMNS)
+    return _finish(_attach(subj, cc, "risk_user_id", "risk_user_id", small), BUREAU_A_COLUMNS)
 
 
-def bureau_b_scores(src: Sources, requests=None, subj: DataFrame | None = None) -> DataFrame:
+def bureau_b_scores(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 11: second bureau's scores, expired ones included."""
     subj = subjects(src, requests) if subj is None else subj
     cc = src.credit_checks.where(F.col("source") == "bureau_b").select("risk_user_id", *BUREAU_B_COLUMNS)
-    return _finish(_attach(subj, cc, "risk_user_id", "risk_user_id"), BUREAU_B_COLUMNS)
+    return _finish(_attach(subj, cc, "risk_user_id", "risk_user_id", small), BUREAU_B_COLUMNS)
 
 
 RISK_PROFILE_COLUMNS = ["dt_created", *FIELD_NAMES]
 
 
-def risk_profile(src: Sources, requests=None, subj: DataFrame | None = None) -> DataFrame:
+def risk_profile(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 12: the person's JSON risk profiles as 55 text fields, newest first."""
     subj = subjects(src, requests) if subj is None else subj
     rp = src.risk_profiles.select("uid", "dt_created", "content")
-    j = _attach(subj, rp, "risk_user_id", "uid")
+    j = _attach(subj, rp, "risk_user_id", "uid", small)
     flat = with_profile_fields(j, "content", [REQ, "dt_created", "content"])
     numbered = number_rows(flat, [REQ], [desc("dt_created"), asc("content")] + [asc(c) for c in FIELD_NAMES])
     return numbered.select(REQ, "row_no", *RISK_PROFILE_COLUMNS)
@@ -227,13 +233,13 @@ def risk_profile(src: Sources, requests=None, subj: DataFrame | None = None) ->
 ADDRESS_BOOK_COLUMNS = ["name", "phone", "dt_updated"]
 
 
-def address_book_entries(src: Sources, requests=None, subj: DataFrame | None = None) -> DataFrame:
+def address_book_entries(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 13: the person's uploaded phone book, numbered by update time (``id``)."""
     subj = subjects(src, requests) if subj is None else subj
     pc = src.phone_contacts.where(F.col("source") == "book").select(
         "risk_user_id", F.col("contact_name").alias("name"), F.col("contact_phone").alias("phone"),
         F.col("dt_recorded").alias("dt_updated"))
-    j = _attach(subj, pc, "risk_user_id", "risk_user_id")
+    j = _attach(subj, pc, "risk_user_id", "risk_user_id", small)
     numbered = number_rows(j, [REQ], [asc("dt_updated"), asc("name"), asc("phone")], name="id")
     return numbered.select(REQ, "id", *ADDRESS_BOOK_COLUMNS)
 
@@ -241,13 +247,13 @@ def address_book_entries(src: Sources, requests=None, subj: DataFrame | None = N
 DECLARED_COLUMNS = ["dt_created", "user_id", "contact_name", "contact_phone"]
 
 
-def declared_contacts(src: Sources, requests=None, subj: DataFrame | None = None) -> DataFrame:
+def declared_contacts(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 2: contacts the person declared, newest first (``user_id`` is the person key)."""
     subj = subjects(src, requests) if subj is None else subj
     pc = src.phone_contacts.where(F.col("source") == "declared").select(
         F.col("risk_user_id").alias("c_person"), F.col("dt_recorded").alias("dt_created"),
         F.col("risk_user_id").alias("user_id"), "contact_name", "contact_phone")
-    j = _attach(subj, pc, "risk_user_id", "c_person")
+    j = _attach(subj, pc, "risk_user_id", "c_person", small)
     return _finish(j, DECLARED_COLUMNS, first=[desc("dt_created")])
 
 
@@ -255,9 +261,9 @@ LOGIN_COLUMNS = ["dt_created", "model_type", "android_id", "imei", "idfa", "ip",
                  "isp", "type"]
 
 
-def login_history(src: Sources, requests=None, subj: DataFrame | None = None) -> DataFrame:
+def login_history(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 14: the ordering account's logins, newest first; the whole history is returned."""
     subj = subjects(src, requests) if subj is None else subj
     lg = src.logins.select("user_id", *LOGIN_COLUMNS)
-    j = _attach(subj, lg, "user_id", "user_id")
+    j = _attach(subj, lg, "user_id", "user_id", small)
     return _finish(j, LOGIN_COLUMNS, first=[desc("dt_created")])
