@@ -37,11 +37,20 @@ def trimmed_text(value) -> Column:
     return F.when(t != "", t)
 
 
-@F.pandas_udf("string")
-def _nfkc(values: pd.Series) -> pd.Series:
+def _nfkc_batch(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
 
 
+_NFKC = None
+
+
+def _nfkc(c: Column) -> Column:
+    global _NFKC
+    if _NFKC is None:
+        _NFKC = F.pandas_udf(_nfkc_batch, "string")
+    return _NFKC(c)
+
+
 def address_norm(address) -> Column:
     """Unicode NFKC (full-width digits become ASCII), then every white-space character removed.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.requests import known_requests
+from ledgerlens.plans import analytics as AN
 from ledgerlens.plans import book_run as BR
 from ledgerlens.plans import documents as DOC
 from ledgerlens.plans import dossier as D
@@ -180,3 +181,88 @@ def dossier_book_run(spark: SparkSession, tables_dir: str, output_dir: str | Non
     out = output_dir or scratch_path(spark, "dossier-book")
     BR.run_book(_src(spark, tables_dir), out, batches)
     return BR.read_book_cells(spark, out)
+
+
+# Portfolio and fraud analytics.
+def identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.identity_conflicts(_src(spark, tables_dir))
+
+
+def multi_account_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.multi_account_persons(_src(spark, tables_dir))
+
+
+def shared_phone_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.shared_phone_accounts(_src(spark, tables_dir))
+
+
+def shared_id_card_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.shared_id_card_accounts(_src(spark, tables_dir))
+
+
+def shared_device_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.shared_device_accounts(_src(spark, tables_dir))
+
+
+def login_province_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.login_province_spread(_src(spark, tables_dir))
+
+
+def delivery_address_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.delivery_address_reuse(_src(spark, tables_dir))
+
+
+def contact_registered_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.contact_registered_overlap(_src(spark, tables_dir))
+
+
+def person_order_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.person_order_velocity(_src(spark, tables_dir))
+
+
+def blacklist_profile_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.blacklist_profile_hits(_src(spark, tables_dir))
+
+
+def overdue_vintage_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.overdue_vintage_by_channel(_src(spark, tables_dir))
+
+
+def collection_agent_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.collection_agent_daily(_src(spark, tables_dir))
+
+
+def calls_after_payoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.calls_after_payoff(_src(spark, tables_dir))
+
+
+def approval_mix_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.approval_mix_by_channel(_src(spark, tables_dir))
+
+
+def status_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.status_by_month(_src(spark, tables_dir))
+
+
+def sku_demand_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.sku_demand_monthly(_src(spark, tables_dir))
+
+
+def deposit_coverage_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.deposit_coverage_by_channel(_src(spark, tables_dir))
+
+
+def bureau_score_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.bureau_score_at_order(_src(spark, tables_dir))
+
+
+def overdue_by_bureau_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.overdue_by_bureau_band(_src(spark, tables_dir))
+
+
+def credit_utilization_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.credit_utilization_latest(_src(spark, tables_dir))
+
+
+def overdue_collection_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.overdue_collection_queue(_src(spark, tables_dir))
