@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.requests import known_requests
 from ledgerlens.plans import analytics as AN
+from ledgerlens.plans import approx as AP
+from ledgerlens.plans import intake as IN
 from ledgerlens.plans import book_run as BR
 from ledgerlens.plans import documents as DOC
 from ledgerlens.plans import dossier as D
@@ -266,3 +268,42 @@ def credit_utilization_latest(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def overdue_collection_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AN.overdue_collection_queue(_src(spark, tables_dir))
+
+
+# Estimates, intake and extracts.
+def approx_devices_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_devices_per_account(_src(spark, tables_dir))
+
+
+def overdue_days_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.overdue_days_quantiles(_src(spark, tables_dir))
+
+
+def top_contact_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.top_contact_phones(_src(spark, tables_dir))
+
+
+def audit_order_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.audit_order_sample(_src(spark, tables_dir))
+
+
+def order_book_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = scratch_path(spark, "order-book-intake")
+    return IN.order_book_intake(_src(spark, tables_dir), f"{base}/clean", f"{base}/quarantine")
+
+
+def pay_plan_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the extract into a fresh current-state table twice (the second merge changes nothing)."""
+    src = _src(spark, tables_dir)
+    table = scratch_path(spark, "pay-plan-current")
+    IN.pay_plan_upsert(spark, table, src.pay_plan)
+    return IN.pay_plan_upsert(spark, table, src.pay_plan)
+
+
+def risk_profile_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = scratch_path(spark, "risk-profile-intake")
+    return IN.risk_profile_intake(_src(spark, tables_dir), f"{base}/clean", f"{base}/quarantine")
+
+
+def operational_extract_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return IN.operational_extract_for_requests(_src(spark, tables_dir))
