@@ -18,7 +18,8 @@ from ledgerlens.plans import documents as DOC
 from ledgerlens.plans import dossier as D
 from ledgerlens.plans import facts as FX
 from ledgerlens.plans import sections as S
-from ledgerlens.session import scratch_path
+from ledgerlens.session import scratch_path, shared_dir
+from ledgerlens.streaming import jobs as ST
 from ledgerlens.sources.tables import load_sources, read_table
 
 
@@ -307,3 +308,40 @@ def risk_profile_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def operational_extract_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IN.operational_extract_for_requests(_src(spark, tables_dir))
+
+
+# Streaming jobs, each drained over the stored table into a fresh table and checkpoint.
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    shared_dir(spark)
+    base = scratch_path(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def login_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "login-stream")
+    return ST.login_stream_ingest(spark, tables_dir, table, ckpt)
+
+
+def new_device_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "device-sightings")
+    return ST.new_device_logins(spark, tables_dir, table, ckpt)
+
+
+def login_hourly_province_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "hourly-province")
+    return ST.login_hourly_province_counts(spark, tables_dir, table, ckpt)
+
+
+def order_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "velocity-alerts")
+    return ST.order_velocity_alerts(spark, tables_dir, read_table(spark, tables_dir, "identity_map"), table, ckpt)
+
+
+def latest_note_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "latest-notes")
+    return ST.latest_note_per_order(spark, tables_dir, table, ckpt)
+
+
+def pay_plan_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "pay-plan-stream")
+    return ST.pay_plan_stream_merge(spark, tables_dir, table, ckpt)
