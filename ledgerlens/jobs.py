@@ -13,6 +13,7 @@ from ledgerlens.operators.requests import known_requests
 from ledgerlens.plans import analytics as AN
 from ledgerlens.plans import approx as AP
 from ledgerlens.plans import intake as IN
+from ledgerlens.plans import networks as NW
 from ledgerlens.plans import book_run as BR
 from ledgerlens.plans import documents as DOC
 from ledgerlens.plans import dossier as D
@@ -345,3 +346,24 @@ def latest_note_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pay_plan_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, ckpt = _stream_paths(spark, "pay-plan-stream")
     return ST.pay_plan_stream_merge(spark, tables_dir, table, ckpt)
+
+
+# Networks.
+def linked_account_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return NW.linked_account_clusters(_src(spark, tables_dir))
+
+
+def device_account_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return NW.device_account_components(_src(spark, tables_dir))
+
+
+def contact_network_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return NW.contact_network_counts(_src(spark, tables_dir))
+
+
+def contact_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return NW.contact_graph_rank(_src(spark, tables_dir))
