@@ -367,3 +367,11 @@ def contact_network_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contact_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_dir(spark)
     return NW.contact_graph_rank(_src(spark, tables_dir))
+
+
+def overdue_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on orders before 2019, save the model under the shared folder, score 2019-01-01..05-14."""
+    from ledgerlens.plans import model as ML
+
+    shared_dir(spark)
+    return ML.train_and_score(_src(spark, tables_dir), scratch_path(spark, "overdue-risk-model"))
