@@ -375,3 +375,13 @@ def overdue_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     shared_dir(spark)
     return ML.train_and_score(_src(spark, tables_dir), scratch_path(spark, "overdue-risk-model"))
+
+
+def account_risk_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AN.account_risk_snapshot(_src(spark, tables_dir))
+
+
+def dossier_label_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's cells with heading, source column and display label (the report's own labels)."""
+    shared_dir(spark)
+    return D.label_cells(_src(spark, tables_dir))

@@ -324,3 +324,52 @@ def overdue_collection_queue(src: Sources) -> DataFrame:
     q = (od.join(o, "trade_no").join(phones, "user_id", "left").join(calls, "trade_no", "left")
          .select("trade_no", "n_overdue", "max_overdue_days", "regphone", "last_call_time"))
     return global_row_number(q, [F.col("max_overdue_days").desc(), F.col("trade_no").asc()], name="priority")
+
+
+def account_risk_snapshot(src: Sources, as_of: dt.date = AS_OF) -> DataFrame:
+    """One wide row per account: identity, credit, bureau, device, contact and repayment signals.
+
+    Every signal is first reduced to one row per account (or per person, then mapped to the
+    account), so the final joins are one-to-one on the account key and never fan out.
+    """
+    from ledgerlens.functions.identity import age_years, id_birth_date, id_gender
+
+    accounts = (src.rental_orders.select("user_id").unionByName(src.identity_map.select("user_id"))
+                .unionByName(src.user_details.select(F.col("id_user").alias("user_id")))
+                .where(F.col("user_id").isNotNull()).distinct())
+    pa = person_accounts(src)
+    persons = pa.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_persons"))
+    ud = src.user_details.where(F.col("id_user").isNotNull()).groupBy(F.col("id_user").alias("user_id")).agg(
+        F.min("identi_card").alias("identi_card"), F.min("regphone").alias("regphone"))
+    ident = ud.select("user_id", age_years(id_birth_date("identi_card"), as_of).alias("age"),
+                      id_gender("identi_card").alias("gender"))
+    shared_phone = shared_phone_accounts(src).select("phone", "n_accounts")
+    phone_share = (ud.select("user_id", phone_norm("regphone").alias("phone")).join(shared_phone, "phone")
+                   .groupBy("user_id").agg(F.max("n_accounts").alias("accounts_sharing_phone")))
+    w_ac = Window.partitionBy("user_id").orderBy(F.col("dt_created").desc_nulls_last(), F.col("zm_grade").asc_nulls_last())
+    credit = (src.account_credit.where(F.col("user_id").isNotNull()).withColumn("_rn", F.row_number().over(w_ac))
+              .where("_rn = 1").select("user_id", "zm_grade", "zm_scope", "zm_risk"))
+    bureau_person = (src.credit_checks.where((F.col("source") == "bureau_a") & F.col("risk_user_id").isNotNull())
+                     .groupBy("risk_user_id").agg(F.max_by("score", "dt_created").alias("score"),
+                                                  F.max("is_black").alias("is_black")))
+    bureau = (pa.join(bureau_person, "risk_user_id").groupBy("user_id")
+              .agg(F.min("score").alias("latest_bureau_score"), F.max("is_black").alias("bureau_blacklisted")))
+    devices = (login_devices(src.logins).select("user_id", "device_kind", "device_id").distinct()
+               .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_devices")))
+    logins = src.logins.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_logins"), F.max("dt_created").alias("last_login"))
+    contacts_person = (src.phone_contacts.where(F.col("risk_user_id").isNotNull())
+                       .select("risk_user_id", phone_norm("contact_phone").alias("phone")).where(F.col("phone").isNotNull())
+                       .distinct().groupBy("risk_user_id").agg(F.count(F.lit(1)).alias("n")))
+    contacts = pa.join(contacts_person, "risk_user_id").groupBy("user_id").agg(F.max("n").alias("n_contact_phones"))
+    o = distinct_orders(src).select("trade_no", "user_id")
+    rep = current_instalments(src).groupBy(F.col("main_trade_no").alias("trade_no")).agg(
+        F.max(F.when(F.col("is_finished") == 0, F.col("overdue_days")).otherwise(0)).alias("worst"))
+    orders = (o.join(rep, "trade_no", "left").groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("n_orders"), F.count(F.when(F.col("worst") >= 30, 1)).alias("n_bad_orders"),
+                   F.max("worst").alias("max_unpaid_overdue_days")))
+    out = accounts
+    for part in (persons, ident, phone_share, credit, bureau, devices, logins, contacts, orders):
+        out = out.join(part, "user_id", "left")
+    zero = ["n_persons", "n_devices", "n_logins", "n_orders", "n_bad_orders"]
+    return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in zero else F.col(c)
+                        for c in out.columns])

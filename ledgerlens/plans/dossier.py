@@ -108,12 +108,14 @@ def section_cells(section: Section, df: DataFrame, labels: dict | None = None) -
     row_no = "id" if section.query == "address_book_entries" else "row_no"
     if section.form == "bullets":
         df = df.where(F.col(row_no) == 1)
-    items = F.array(*[F.struct(F.lit(label).alias("label"), display_text(F.col(c), types[c]).alias("value"))
+    items = F.array(*[F.struct(F.lit(label).alias("label"), display_text(F.col(c), types[c]).alias("value"),
+                               F.lit(c).alias("column_name"))
                       for c, label in zip(cols, names)])
     exploded = df.select(F.col(REQ), F.col(row_no).cast("int").alias("row_no"), F.posexplode(items).alias("pos", "cell"))
     return exploded.select(REQ, F.lit(section.number).alias("section_no"), "row_no",
                            (F.col("pos") + 1).cast("int").alias("col_no"),
-                           F.col("cell.label").alias("label"), F.col("cell.value").alias("value"))
+                           F.col("cell.label").alias("label"), F.col("cell.value").alias("value"),
+                           F.col("cell.column_name").alias("column_name"))
 
 
 def header_cells(known: DataFrame, frames: dict, labels: dict | None = None) -> DataFrame:
@@ -123,17 +125,18 @@ def header_cells(known: DataFrame, frames: dict, labels: dict | None = None) ->
         if section.form != "grid":
             continue
         df = frames[section.query]
-        for i, label in enumerate(column_labels(section, _payload_columns(section, df), labels), start=1):
+        cols = _payload_columns(section, df)
+        for i, (c, label) in enumerate(zip(cols, column_labels(section, cols, labels)), start=1):
             items.append(F.struct(F.lit(section.number).alias("section_no"), F.lit(i).alias("col_no"),
-                                  F.lit(label).alias("label")))
+                                  F.lit(label).alias("label"), F.lit(c).alias("column_name")))
     h = known.select(F.col("trade_no").alias(REQ), F.explode(F.array(*items)).alias("h"))
     return h.select(REQ, F.col("h.section_no").alias("section_no"), F.lit(0).alias("row_no"),
                     F.col("h.col_no").alias("col_no"), F.col("h.label").alias("label"),
-                    F.col("h.label").alias("value"))
+                    F.col("h.label").alias("value"), F.col("h.column_name").alias("column_name"))
 
 
 def build_cells(src: Sources, requests=None, as_of: dt.date = S.AS_OF, labels: dict | None = None,
-                materialize_subjects: bool = True) -> DataFrame:
+                materialize_subjects: bool = True, with_columns: bool = False) -> DataFrame:
     """Every requested order's dossier cells; requests absent from the book get none.
 
     The request-to-person resolution is computed once and, by default, checkpointed to the
@@ -158,7 +161,21 @@ def build_cells(src: Sources, requests=None, as_of: dt.date = S.AS_OF, labels: d
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*CELL_COLUMNS)
+    return out.select(*CELL_COLUMNS, "column_name") if with_columns else out.select(*CELL_COLUMNS)
+
+
+def label_cells(src: Sources, requests=None, labels: dict | None = None, headings: dict | None = None,
+                as_of: dt.date = S.AS_OF) -> DataFrame:
+    """Cells with their section heading, source column and display label, for re-labelled reports.
+
+    ``labels`` maps a section number to ``{column: label}`` and ``headings`` maps a section
+    number to a heading; anything not given keeps the report's own label or heading.
+    """
+    cells = build_cells(src, requests, as_of, labels, with_columns=True)
+    names = dict(HEADINGS) | dict(headings or {})
+    table = F.create_map(*[x for k, v in sorted(names.items()) for x in (F.lit(k), F.lit(v))])
+    return cells.select(REQ, "section_no", F.element_at(table, F.col("section_no")).alias("heading"), "row_no", "col_no",
+                        "column_name", "label", "value")
 
 
 def section_sizes(cells: DataFrame, known: DataFrame) -> DataFrame:

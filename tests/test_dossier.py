@@ -153,3 +153,23 @@ def test_book_run_resumes_without_loss_or_repeats(spark, odd_dir, tmp_dir):
     assert_same(got, want, "book")
     docs = BR.read_book_documents(spark, out)
     assert docs.count() == docs.select("request_trade_no").distinct().count()
+
+
+def test_label_cells_relabel_and_keep_values(spark, odd_dir):
+    src = load_sources(spark, odd_dir)
+    known = _known(src, 3)
+    # Made-up English labels for the test.
+    relabelled = D.label_cells(src, known, labels={14: {"ip": "IP address"}}, headings={14: "Logins"}).collect()
+    plain = {(c.request_trade_no, c.section_no, c.row_no, c.col_no): c for c in D.build_cells(src, known).collect()}
+    assert len(relabelled) == len(plain)
+    for c in relabelled:
+        base = plain[(c.request_trade_no, c.section_no, c.row_no, c.col_no)]
+        if c.section_no == 14:
+            assert c.heading == "Logins"
+            if c.column_name == "ip":
+                assert c.label == "IP address"
+                assert c.value == ("IP address" if c.row_no == 0 else base.value)
+                continue
+        else:
+            assert c.heading == D.HEADINGS[c.section_no]
+        assert (c.label, c.value) == (base.label, base.value)
