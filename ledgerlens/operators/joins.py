@@ -23,22 +23,23 @@ SALT_BUCKETS = 64
 BROADCAST_LEFT_ROWS = 200_000
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, min_rows: int | None = None, limit: int = MAX_HOT_KEYS) -> DataFrame:
     """Keys of ``df`` with at least ``min_rows`` rows (at most ``limit`` of them)."""
+    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).count()
     return (counts.where(F.col("count") >= min_rows).orderBy(F.col("count").desc(), "_hot_key")
             .limit(limit).select("_hot_key", F.lit(True).alias("_is_hot")))
 
 
 def left_join_balanced(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                       min_rows: int = HOT_KEY_ROWS, buckets: int = SALT_BUCKETS,
-                       max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                       min_rows: int | None = None, buckets: int = SALT_BUCKETS,
+                       max_hot_keys: int = MAX_HOT_KEYS, hot: DataFrame | None = None) -> DataFrame:
     """``left LEFT JOIN right ON left.left_key = right.right_key``, salted on hot right keys.
 
     Output columns: all of ``left`` then all of ``right``; column names must not clash.
     The result equals the plain left join row for row (as a multiset).
     """
-    hot = F.broadcast(hot_keys(right, right_key, min_rows, max_hot_keys))
+    hot = F.broadcast(hot_keys(right, right_key, min_rows, max_hot_keys) if hot is None else hot)
     rcols = right.columns
     r = right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")
     salt_r = F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in rcols]), F.lit(buckets))).otherwise(0)
@@ -89,11 +90,11 @@ def left_join_prefiltered(left: DataFrame, right: DataFrame, left_key: str, righ
 
 
 def left_join_keyed(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                    small_left: bool = False) -> DataFrame:
+                    small_left: bool = False, hot: DataFrame | None = None) -> DataFrame:
     """Left join choosing the broadcast form for a checked-small left side, else the salted form."""
     if small_left:
         return left_join_small_left(left, right, left_key, right_key)
-    return left_join_balanced(left, right, left_key, right_key)
+    return left_join_balanced(left, right, left_key, right_key, hot=hot)
 
 
 def left_join(left: DataFrame, right: DataFrame, cond: Column) -> DataFrame:

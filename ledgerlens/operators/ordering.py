@@ -27,11 +27,60 @@ def order_spec(first: Sequence[Column], columns: Sequence[str]) -> list[Column]:
     return list(first) + [asc(c) for c in columns]
 
 
+# Groups with more rows than this are numbered by the distributed method instead of a window.
+HOT_GROUP_ROWS = 2_000_000
+# At most this many hot groups are tracked (the list is broadcast; its size is this bound).
+MAX_HOT_GROUPS = 10_000
+
+
+def hot_groups_by_size(df: DataFrame, partition_by: Sequence[str], min_rows: int | None = None) -> DataFrame:
+    """Groups of ``df`` with more than ``min_rows`` rows (at most ``MAX_HOT_GROUPS`` of them)."""
+    limit = HOT_GROUP_ROWS if min_rows is None else min_rows
+    sizes = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_group_rows"))
+    return (sizes.where(F.col("_group_rows") > limit).orderBy(F.col("_group_rows").desc()).limit(MAX_HOT_GROUPS)
+            .select(*partition_by))
+
+
 def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
-                name: str = "row_no") -> DataFrame:
-    """Add ``name`` numbering each partition's rows from 1 in ``order_by`` order."""
+                name: str = "row_no", hot_groups: DataFrame | None = None) -> DataFrame:
+    """Add ``name`` numbering each group's rows from 1 in ``order_by`` order.
+
+    Ordinary groups are numbered by a window partitioned by the group, one group per task.
+    ``hot_groups`` (a bounded set of group keys, for example the requests whose account holds a
+    kiosk's logins) are split off and numbered with a distributed sort (``number_hot_groups``)
+    so that no task receives a whole hot group.
+    """
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(w))
+    if hot_groups is None:
+        return df.withColumn(name, F.row_number().over(w))
+    hot = F.broadcast(hot_groups.select(*partition_by).distinct().limit(MAX_HOT_GROUPS).withColumn("_hot", F.lit(True)))
+    tagged = df.join(hot, list(partition_by), "left")
+    cold = tagged.where(F.col("_hot").isNull()).drop("_hot").withColumn(name, F.row_number().over(w))
+    warm = tagged.where(F.col("_hot")).drop("_hot")
+    return cold.unionByName(number_hot_groups(warm, partition_by, order_by, name))
+
+
+def number_hot_groups(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
+                      name: str = "row_no") -> DataFrame:
+    """Row numbers within groups, computed without gathering any group on one task.
+
+    Rows are range-partitioned and sorted by (group, order) with Spark's distributed sort, so a
+    large group spans many partitions.  Each (partition, group) run is counted (one small row
+    per run), a window over those few rows gives each run its offset within its group, and a
+    row's number is its run's offset plus its position in the run.  The sorted rows are
+    checkpointed so that counting and numbering see the same partitions.
+    """
+    cols = df.columns
+    keys = [F.col(c) for c in partition_by]
+    ordered = df.orderBy(*keys, *order_by).select(
+        *cols, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    ordered = ordered.checkpoint(eager=True)
+    runs = ordered.groupBy("_pid", *partition_by).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("_pid", *partition_by, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # One row per (partition, hot group): bounded by partitions x tracked hot groups.
+    numbered = ordered.join(F.broadcast(runs), ["_pid", *partition_by])
+    return numbered.select(*cols, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int").alias(name))
 
 
 def first_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]) -> DataFrame:

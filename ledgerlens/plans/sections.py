@@ -17,7 +17,7 @@ from ledgerlens.functions.codes import decode_channel, decode_new_user, decode_o
 from ledgerlens.functions.identity import age_years, id_birth_date, id_gender
 from ledgerlens.functions.money import freeze_rate
 from ledgerlens.functions.profile_json import FIELD_NAMES, with_profile_fields
-from ledgerlens.operators.joins import BROADCAST_LEFT_ROWS, left_join_keyed, left_join_prefiltered
+from ledgerlens.operators.joins import BROADCAST_LEFT_ROWS, hot_keys, left_join_keyed, left_join_prefiltered
 from ledgerlens.operators.ordering import asc, desc, number_rows, order_spec
 from ledgerlens.operators.requests import as_requests, filter_requested
 from ledgerlens.sources.tables import Sources
@@ -48,11 +48,12 @@ def is_small(subj: DataFrame, limit: int = BROADCAST_LEFT_ROWS) -> bool:
     return subj.limit(limit + 1).count() <= limit
 
 
-def _finish(df: DataFrame, columns: list[str], first=()) -> DataFrame:
-    numbered = number_rows(df, [REQ], order_spec(list(first), columns))
+def _finish(df: DataFrame, columns: list[str], first=(), hot: DataFrame | None = None) -> DataFrame:
+    numbered = number_rows(df, [REQ], order_spec(list(first), columns), hot_groups=hot)
     return numbered.select(REQ, "row_no", *columns)
 
 
+
 ORDER_PROFILE_COLUMNS = [
     "trade_no", "user_id", "risk_user_id", "dt_created", "approve_status", "name", "regphone",
     "sendphone", "identi_card", "age", "gender", "is_new_user", "channel_name", "order_type",
@@ -92,7 +93,8 @@ def repayment_schedule(src: Sources, requests=None, small: bool = False) -> Data
     """Section 3: every instalment row of the order as stored (versions, repeats, deletions kept)."""
     req = requests_for(src, requests)
     pp = filter_requested(src.pay_plan, req, "main_trade_no", small)
-    return _finish(pp.select(F.col("main_trade_no").alias(REQ), *REPAYMENT_COLUMNS), REPAYMENT_COLUMNS)
+    hot = None if small else hot_keys(pp, "main_trade_no").select(F.col("_hot_key").alias(REQ))
+    return _finish(pp.select(F.col("main_trade_no").alias(REQ), *REPAYMENT_COLUMNS), REPAYMENT_COLUMNS, hot=hot)
 
 
 CALL_COLUMNS = ["call_employee_name", "call_time", "call_result"]
@@ -105,7 +107,8 @@ def collection_calls(src: Sources, requests=None, small: bool = False) -> DataFr
     n = filter_requested(src.order_notes.where(F.col("kind") == "call"), req, "trade_no", small)
     out = n.select(F.col("trade_no").alias(REQ), F.col("staff_name").alias("call_employee_name"),
                    F.col("note_time").alias("call_time"), F.col("note_text").alias("call_result"))
-    return _finish(out, CALL_COLUMNS)
+    hot = None if small else hot_keys(n, "trade_no").select(F.col("_hot_key").alias(REQ))
+    return _finish(out, CALL_COLUMNS, hot=hot)
 
 
 def approval_history(src: Sources, requests=None, small: bool = False) -> DataFrame:
@@ -114,7 +117,8 @@ def approval_history(src: Sources, requests=None, small: bool = False) -> DataFr
     n = filter_requested(src.order_notes.where(F.col("kind") == "approval"), req, "trade_no", small)
     out = n.select(F.col("trade_no").alias(REQ), F.col("staff_name").alias("approver_name"),
                    F.col("note_text").alias("remark"), F.col("note_time").alias("create_time"))
-    return _finish(out, APPROVAL_COLUMNS)
+    hot = None if small else hot_keys(n, "trade_no").select(F.col("_hot_key").alias(REQ))
+    return _finish(out, APPROVAL_COLUMNS, hot=hot)
 
 
 def _person_orders(src: Sources) -> DataFrame:
@@ -127,6 +131,12 @@ def _person_orders(src: Sources) -> DataFrame:
                      "freeze_cash", "cash", "approve_status", "status")
 
 
+def history_hot_requests(src: Sources, subj: DataFrame) -> DataFrame:
+    """Requests whose person holds so many orders that their history is numbered distributedly."""
+    hot = hot_keys(_person_orders(src), "h_person")
+    return subj.join(F.broadcast(hot), F.col("risk_user_id") == F.col("_hot_key")).select(REQ).distinct()
+
+
 def history_rows(src: Sources, subj: DataFrame, small: bool = False) -> DataFrame:
     """Subject rows joined to every order of the same person (one hop) with product and address.
 
@@ -156,7 +166,8 @@ def application_history(src: Sources, requests=None, subj: DataFrame | None = No
     out = h.select(REQ, "dt_created", decode_channel("channel_id").alias("channel_name"),
                    decode_order_type("order_type").alias("order_type"), "phone_type", "freeze_cash", "cash",
                    decode_trade_status("status").alias("trade_status"), "approve_status")
-    return _finish(out, APPLICATION_COLUMNS, first=[asc(F.to_date("dt_created"))])
+    hot = None if small else history_hot_requests(src, subj)
+    return _finish(out, APPLICATION_COLUMNS, first=[asc(F.to_date("dt_created"))], hot=hot)
 
 
 def address_history(src: Sources, requests=None, subj: DataFrame | None = None,
@@ -165,13 +176,20 @@ def address_history(src: Sources, requests=None, subj: DataFrame | None = None,
     subj = subjects(src, requests) if subj is None else subj
     h = history_rows(src, subj, small) if history is None else history
     out = h.select(REQ, "dt_created", decode_trade_status("status").alias("trade_status"), "approve_status", "address")
-    return _finish(out, ADDRESS_COLUMNS, first=[asc(F.to_date("dt_created"))])
+    hot = None if small else history_hot_requests(src, subj)
+    return _finish(out, ADDRESS_COLUMNS, first=[asc(F.to_date("dt_created"))], hot=hot)
 
 
-def _attach(subj: DataFrame, right: DataFrame, subject_key: str, right_key: str, small: bool = False) -> DataFrame:
+def _attach(subj: DataFrame, right: DataFrame, subject_key: str, right_key: str, small: bool = False):
+    """Subjects left-joined to ``right`` by key, and the requests whose key is hot on ``right``."""
     s = subj.select(REQ, F.col(subject_key).alias("_s_key"))
     r = right.withColumnRenamed(right_key, "_r_key")
-    return left_join_keyed(s, r, "_s_key", "_r_key", small)
+    if small:
+        return left_join_keyed(s, r, "_s_key", "_r_key", True), None
+    hot = hot_keys(r, "_r_key")
+    joined = left_join_keyed(s, r, "_s_key", "_r_key", False, hot=hot)
+    hot_req = s.join(F.broadcast(hot), F.col("_s_key") == F.col("_hot_key")).select(REQ).distinct()
+    return joined, hot_req
 
 
 CREDIT_EVAL_COLUMNS = ["dt_evaluate", "score_card_id", "report_no", "evaluate_score", "evaluate_credit", "use_credit"]
@@ -183,8 +201,8 @@ def credit_evaluation_history(src: Sources, requests=None, subj: DataFrame | Non
     cc = src.credit_checks.where(F.col("source") == "scorecard").select(
         "risk_user_id", F.col("dt_created").alias("dt_evaluate"), "score_card_id", "report_no",
         F.col("score").alias("evaluate_score"), "evaluate_credit", "use_credit")
-    j = _attach(subj, cc, "risk_user_id", "risk_user_id", small)
-    return _finish(j, CREDIT_EVAL_COLUMNS)
+    j, hot = _attach(subj, cc, "risk_user_id", "risk_user_id", small)
+    return _finish(j, CREDIT_EVAL_COLUMNS, hot=hot)
 
 
 ACCOUNT_CREDIT_COLUMNS = ["dt_created", "user_name", "zm_scope", "zm_grade", "zm_face", "zm_risk"]
@@ -194,8 +212,8 @@ def account_credit_profile(src: Sources, requests=None, subj: DataFrame | None =
     """Section 9: credit-partner snapshots of the ordering account only, newest first."""
     subj = subjects(src, requests) if subj is None else subj
     ac = src.account_credit.select("user_id", *ACCOUNT_CREDIT_COLUMNS)
-    j = _attach(subj, ac, "user_id", "user_id", small)
-    return _finish(j, ACCOUNT_CREDIT_COLUMNS, first=[desc("dt_created")])
+    j, hot = _attach(subj, ac, "user_id", "user_id", small)
+    return _finish(j, ACCOUNT_CREDIT_COLUMNS, first=[desc("dt_created")], hot=hot)
 
 
 BUREAU_A_COLUMNS = ["dt_created", "dt_expired", "score", "risk_rank", "probability", "consumer", "device",
@@ -207,14 +225,16 @@ def bureau_a_scores(src: Sources, requests=None, subj: DataFrame | None = None,
     """Section 10: first bureau's scores, sub-scores and alerts, expired ones included."""
     subj = subjects(src, requests) if subj is None else subj
     cc = src.credit_checks.where(F.col("source") == "bureau_a").select("risk_user_id", *BUREAU_A_COLUMNS)
-    return _finish(_attach(subj, cc, "risk_user_id", "risk_user_id", small), BUREAU_A_COLUMNS)
+    j, hot = _attach(subj, cc, "risk_user_id", "risk_user_id", small)
+    return _finish(j, BUREAU_A_COLUMNS, hot=hot)
 
 
 def bureau_b_scores(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 11: second bureau's scores, expired ones included."""
     subj = subjects(src, requests) if subj is None else subj
     cc = src.credit_checks.where(F.col("source") == "bureau_b").select("risk_user_id", *BUREAU_B_COLUMNS)
-    return _finish(_attach(subj, cc, "risk_user_id", "risk_user_id", small), BUREAU_B_COLUMNS)
+    j, hot = _attach(subj, cc, "risk_user_id", "risk_user_id", small)
+    return _finish(j, BUREAU_B_COLUMNS, hot=hot)
 
 
 RISK_PROFILE_COLUMNS = ["dt_created", *FIELD_NAMES]
@@ -224,9 +244,10 @@ def risk_profile(src: Sources, requests=None, subj: DataFrame | None = None, sma
     """Section 12: the person's JSON risk profiles as 55 text fields, newest first."""
     subj = subjects(src, requests) if subj is None else subj
     rp = src.risk_profiles.select("uid", "dt_created", "content")
-    j = _attach(subj, rp, "risk_user_id", "uid", small)
+    j, hot = _attach(subj, rp, "risk_user_id", "uid", small)
     flat = with_profile_fields(j, "content", [REQ, "dt_created", "content"])
-    numbered = number_rows(flat, [REQ], [desc("dt_created"), asc("content")] + [asc(c) for c in FIELD_NAMES])
+    numbered = number_rows(flat, [REQ], [desc("dt_created"), asc("content")] + [asc(c) for c in FIELD_NAMES],
+                           hot_groups=hot)
     return numbered.select(REQ, "row_no", *RISK_PROFILE_COLUMNS)
 
 
@@ -239,8 +260,8 @@ def address_book_entries(src: Sources, requests=None, subj: DataFrame | None = N
     pc = src.phone_contacts.where(F.col("source") == "book").select(
         "risk_user_id", F.col("contact_name").alias("name"), F.col("contact_phone").alias("phone"),
         F.col("dt_recorded").alias("dt_updated"))
-    j = _attach(subj, pc, "risk_user_id", "risk_user_id", small)
-    numbered = number_rows(j, [REQ], [asc("dt_updated"), asc("name"), asc("phone")], name="id")
+    j, hot = _attach(subj, pc, "risk_user_id", "risk_user_id", small)
+    numbered = number_rows(j, [REQ], [asc("dt_updated"), asc("name"), asc("phone")], name="id", hot_groups=hot)
     return numbered.select(REQ, "id", *ADDRESS_BOOK_COLUMNS)
 
 
@@ -253,8 +274,8 @@ def declared_contacts(src: Sources, requests=None, subj: DataFrame | None = None
     pc = src.phone_contacts.where(F.col("source") == "declared").select(
         F.col("risk_user_id").alias("c_person"), F.col("dt_recorded").alias("dt_created"),
         F.col("risk_user_id").alias("user_id"), "contact_name", "contact_phone")
-    j = _attach(subj, pc, "risk_user_id", "c_person", small)
-    return _finish(j, DECLARED_COLUMNS, first=[desc("dt_created")])
+    j, hot = _attach(subj, pc, "risk_user_id", "c_person", small)
+    return _finish(j, DECLARED_COLUMNS, first=[desc("dt_created")], hot=hot)
 
 
 LOGIN_COLUMNS = ["dt_created", "model_type", "android_id", "imei", "idfa", "ip", "country", "province", "city",
@@ -265,5 +286,5 @@ def login_history(src: Sources, requests=None, subj: DataFrame | None = None, sm
     """Section 14: the ordering account's logins, newest first; the whole history is returned."""
     subj = subjects(src, requests) if subj is None else subj
     lg = src.logins.select("user_id", *LOGIN_COLUMNS)
-    j = _attach(subj, lg, "user_id", "user_id", small)
-    return _finish(j, LOGIN_COLUMNS, first=[desc("dt_created")])
+    j, hot = _attach(subj, lg, "user_id", "user_id", small)
+    return _finish(j, LOGIN_COLUMNS, first=[desc("dt_created")], hot=hot)
