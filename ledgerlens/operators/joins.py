@@ -31,6 +31,14 @@ def hot_keys(df: DataFrame, key: str, min_rows: int | None = None, limit: int =
             .limit(limit).select("_hot_key", F.lit(True).alias("_is_hot")))
 
 
+def hot_key_values(df: DataFrame, key: str, min_rows: int | None = None, limit: int = MAX_HOT_KEYS) -> list:
+    """The hot keys of ``df`` as a driver-side list (at most ``limit`` values, so bounded).
+
+    Knowing them before planning lets a plan with no hot key stay exactly the plain plan.
+    """
+    return [r[0] for r in hot_keys(df, key, min_rows, limit).select("_hot_key").collect()]
+
+
 def left_join_balanced(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                        min_rows: int | None = None, buckets: int = SALT_BUCKETS,
                        max_hot_keys: int = MAX_HOT_KEYS, hot: DataFrame | None = None) -> DataFrame:

@@ -17,8 +17,9 @@ from ledgerlens.functions.codes import decode_channel, decode_new_user, decode_o
 from ledgerlens.functions.identity import age_years, id_birth_date, id_gender
 from ledgerlens.functions.money import freeze_rate
 from ledgerlens.functions.profile_json import FIELD_NAMES, with_profile_fields
-from ledgerlens.operators.joins import BROADCAST_LEFT_ROWS, hot_keys, left_join_keyed, left_join_prefiltered
-from ledgerlens.operators.ordering import asc, desc, number_rows, order_spec
+from ledgerlens.operators.joins import (BROADCAST_LEFT_ROWS, hot_key_values, left_join_prefiltered,
+                                       left_join_small_left)
+from ledgerlens.operators.ordering import MAX_HOT_GROUPS, asc, desc, number_hot_groups, number_rows, order_spec
 from ledgerlens.operators.requests import as_requests, filter_requested
 from ledgerlens.sources.tables import Sources
 
@@ -48,9 +49,32 @@ def is_small(subj: DataFrame, limit: int = BROADCAST_LEFT_ROWS) -> bool:
     return subj.limit(limit + 1).count() <= limit
 
 
-def _finish(df: DataFrame, columns: list[str], first=(), hot: DataFrame | None = None) -> DataFrame:
-    numbered = number_rows(df, [REQ], order_spec(list(first), columns), hot_groups=hot)
-    return numbered.select(REQ, "row_no", *columns)
+def _finish(df: DataFrame, columns: list[str], first=()) -> DataFrame:
+    """Number rows per request; rows flagged ``_hot_req`` are numbered with a distributed sort.
+
+    The flag is a literal on each branch of a union, so each filter below keeps one branch and
+    Spark prunes the other: no input is computed twice.
+    """
+    order = order_spec(list(first), columns)
+    if "_hot_req" not in df.columns:
+        return number_rows(df, [REQ], order).select(REQ, "row_no", *columns)
+    cold = number_rows(df.where(~F.col("_hot_req")).select(REQ, *columns), [REQ], order)
+    warm = number_hot_groups(df.where(F.col("_hot_req")).select(REQ, *columns), [REQ], order)
+    return cold.unionByName(warm).select(REQ, "row_no", *columns)
+
+
+def split_hot(rows: DataFrame, key: str, source: DataFrame, source_key: str) -> DataFrame:
+    """``rows`` flagged ``_hot_req`` where ``key`` is one of ``source``'s hot keys.
+
+    The hot keys come from a partial count of the source table's key column; with none, the
+    rows pass through unchanged and the plan is the plain one.
+    """
+    hot = hot_key_values(source, source_key)
+    if not hot:
+        return rows
+    flag = F.col(key).isin(hot)
+    return rows.where(~flag).withColumn("_hot_req", F.lit(False)).unionByName(
+        rows.where(flag).withColumn("_hot_req", F.lit(True)))
 
 
 
@@ -92,9 +116,9 @@ REPAYMENT_COLUMNS = ["installment", "debit_date", "finished_time", "overdue_days
 def repayment_schedule(src: Sources, requests=None, small: bool = False) -> DataFrame:
     """Section 3: every instalment row of the order as stored (versions, repeats, deletions kept)."""
     req = requests_for(src, requests)
-    pp = filter_requested(src.pay_plan, req, "main_trade_no", small)
-    hot = None if small else hot_keys(pp, "main_trade_no").select(F.col("_hot_key").alias(REQ))
-    return _finish(pp.select(F.col("main_trade_no").alias(REQ), *REPAYMENT_COLUMNS), REPAYMENT_COLUMNS, hot=hot)
+    pp = filter_requested(src.pay_plan, req, "main_trade_no", small).select(F.col("main_trade_no").alias(REQ),
+                                                                            *REPAYMENT_COLUMNS)
+    return _finish(pp if small else split_hot(pp, REQ, src.pay_plan, "main_trade_no"), REPAYMENT_COLUMNS)
 
 
 CALL_COLUMNS = ["call_employee_name", "call_time", "call_result"]
@@ -107,8 +131,7 @@ def collection_calls(src: Sources, requests=None, small: bool = False) -> DataFr
     n = filter_requested(src.order_notes.where(F.col("kind") == "call"), req, "trade_no", small)
     out = n.select(F.col("trade_no").alias(REQ), F.col("staff_name").alias("call_employee_name"),
                    F.col("note_time").alias("call_time"), F.col("note_text").alias("call_result"))
-    hot = None if small else hot_keys(n, "trade_no").select(F.col("_hot_key").alias(REQ))
-    return _finish(out, CALL_COLUMNS, hot=hot)
+    return _finish(out if small else split_hot(out, REQ, src.order_notes, "trade_no"), CALL_COLUMNS)
 
 
 def approval_history(src: Sources, requests=None, small: bool = False) -> DataFrame:
@@ -117,8 +140,7 @@ def approval_history(src: Sources, requests=None, small: bool = False) -> DataFr
     n = filter_requested(src.order_notes.where(F.col("kind") == "approval"), req, "trade_no", small)
     out = n.select(F.col("trade_no").alias(REQ), F.col("staff_name").alias("approver_name"),
                    F.col("note_text").alias("remark"), F.col("note_time").alias("create_time"))
-    hot = None if small else hot_keys(n, "trade_no").select(F.col("_hot_key").alias(REQ))
-    return _finish(out, APPROVAL_COLUMNS, hot=hot)
+    return _finish(out if small else split_hot(out, REQ, src.order_notes, "trade_no"), APPROVAL_COLUMNS)
 
 
 def _person_orders(src: Sources) -> DataFrame:
@@ -131,12 +153,6 @@ def _person_orders(src: Sources) -> DataFrame:
                      "freeze_cash", "cash", "approve_status", "status")
 
 
-def history_hot_requests(src: Sources, subj: DataFrame) -> DataFrame:
-    """Requests whose person holds so many orders that their history is numbered distributedly."""
-    hot = hot_keys(_person_orders(src), "h_person")
-    return subj.join(F.broadcast(hot), F.col("risk_user_id") == F.col("_hot_key")).select(REQ).distinct()
-
-
 def history_rows(src: Sources, subj: DataFrame, small: bool = False) -> DataFrame:
     """Subject rows joined to every order of the same person (one hop) with product and address.
 
@@ -145,12 +161,24 @@ def history_rows(src: Sources, subj: DataFrame, small: bool = False) -> DataFram
     """
     bb = _person_orders(src)
     s = subj.select(REQ, F.col("risk_user_id").alias("s_person"))
-    j = left_join_keyed(s, bb, "s_person", "h_person", small)
+    hot = [] if small else hot_key_values(bb, "h_person")
+    if small:
+        j = left_join_small_left(s, bb, "s_person", "h_person")
+    elif not hot:
+        j = s.join(bb, F.col("s_person") == F.col("h_person"), "left")
+    else:
+        # Requests of persons with very many orders are broadcast into a join that streams the
+        # order book (no shuffle, no skew); all others take a plain shuffle join.
+        hot_req = F.broadcast(s.where(F.col("s_person").isin(hot)).select(REQ).distinct().limit(MAX_HOT_GROUPS))
+        cold = s.join(hot_req, REQ, "left_anti").join(bb, F.col("s_person") == F.col("h_person"), "left")
+        warm = left_join_small_left(s.join(hot_req, REQ, "left_semi"), bb, "s_person", "h_person")
+        j = cold.withColumn("_hot_req", F.lit(False)).unionByName(warm.withColumn("_hot_req", F.lit(True)))
     sk = src.skus.select(F.col("sku_id").alias("_sku"), "phone_type")
     da = src.delivery_addresses.select(F.col("trade_no").alias("_da_trade"), "address")
     j = j.join(sk, j.id_sku == sk._sku, "left").join(da, j.trade_no == da._da_trade, "left")
+    flag = ["_hot_req"] if "_hot_req" in j.columns else []
     return j.select(REQ, "dt_created", "channel_id", "order_type", "phone_type", "freeze_cash", "cash",
-                    "status", "approve_status", "address")
+                    "status", "approve_status", "address", *flag)
 
 
 APPLICATION_COLUMNS = ["dt_created", "channel_name", "order_type", "phone_type", "freeze_cash", "cash",
@@ -165,9 +193,9 @@ def application_history(src: Sources, requests=None, subj: DataFrame | None = No
     h = history_rows(src, subj, small) if history is None else history
     out = h.select(REQ, "dt_created", decode_channel("channel_id").alias("channel_name"),
                    decode_order_type("order_type").alias("order_type"), "phone_type", "freeze_cash", "cash",
-                   decode_trade_status("status").alias("trade_status"), "approve_status")
-    hot = None if small else history_hot_requests(src, subj)
-    return _finish(out, APPLICATION_COLUMNS, first=[asc(F.to_date("dt_created"))], hot=hot)
+                   decode_trade_status("status").alias("trade_status"), "approve_status",
+                   *[c for c in h.columns if c == "_hot_req"])
+    return _finish(out, APPLICATION_COLUMNS, first=[asc(F.to_date("dt_created"))])
 
 
 def address_history(src: Sources, requests=None, subj: DataFrame | None = None,
@@ -175,21 +203,41 @@ def address_history(src: Sources, requests=None, subj: DataFrame | None = None,
     """Section 7: the same rows as section 6 with the delivery address, oldest day first."""
     subj = subjects(src, requests) if subj is None else subj
     h = history_rows(src, subj, small) if history is None else history
-    out = h.select(REQ, "dt_created", decode_trade_status("status").alias("trade_status"), "approve_status", "address")
-    hot = None if small else history_hot_requests(src, subj)
-    return _finish(out, ADDRESS_COLUMNS, first=[asc(F.to_date("dt_created"))], hot=hot)
+    out = h.select(REQ, "dt_created", decode_trade_status("status").alias("trade_status"), "approve_status", "address",
+                   *[c for c in h.columns if c == "_hot_req"])
+    return _finish(out, ADDRESS_COLUMNS, first=[asc(F.to_date("dt_created"))])
+
 
+def attach_numbered(s: DataFrame, r: DataFrame, s_key: str, r_key: str, project, order_by, small: bool = False,
+                    name: str = "row_no") -> DataFrame:
+    """``s LEFT JOIN r`` on a key, projected by ``project`` and numbered per request.
 
-def _attach(subj: DataFrame, right: DataFrame, subject_key: str, right_key: str, small: bool = False):
-    """Subjects left-joined to ``right`` by key, and the requests whose key is hot on ``right``."""
+    Requests with a hot key on ``r`` (a bounded set, found by a partial count of ``r``'s keys)
+    are split off before the join: their subject rows are broadcast into a join that streams
+    ``r`` without a shuffle, and their rows are numbered with a distributed sort.  All other
+    requests take a plain shuffle join and a window per request.  A checked-small subject set
+    (``small``) takes the broadcast join and the window.
+    """
+    if small:
+        return number_rows(project(left_join_small_left(s, r, s_key, r_key)), [REQ], order_by, name)
+    hot = hot_key_values(r, r_key)
+    if not hot:
+        return number_rows(project(s.join(r, F.col(s_key) == F.col(r_key), "left")), [REQ], order_by, name)
+    hot_req = F.broadcast(s.where(F.col(s_key).isin(hot)).select(REQ).distinct().limit(MAX_HOT_GROUPS))
+    s_hot = s.join(hot_req, REQ, "left_semi")
+    s_cold = s.join(hot_req, REQ, "left_anti")
+    cold = number_rows(project(s_cold.join(r, F.col(s_key) == F.col(r_key), "left")), [REQ], order_by, name)
+    warm = number_hot_groups(project(left_join_small_left(s_hot, r, s_key, r_key)), [REQ], order_by, name)
+    return cold.unionByName(warm)
+
+
+def _attach_finish(subj: DataFrame, right: DataFrame, subject_key: str, right_key: str, columns: list[str],
+                   first=(), small: bool = False) -> DataFrame:
     s = subj.select(REQ, F.col(subject_key).alias("_s_key"))
     r = right.withColumnRenamed(right_key, "_r_key")
-    if small:
-        return left_join_keyed(s, r, "_s_key", "_r_key", True), None
-    hot = hot_keys(r, "_r_key")
-    joined = left_join_keyed(s, r, "_s_key", "_r_key", False, hot=hot)
-    hot_req = s.join(F.broadcast(hot), F.col("_s_key") == F.col("_hot_key")).select(REQ).distinct()
-    return joined, hot_req
+    out = attach_numbered(s, r, "_s_key", "_r_key", lambda j: j.select(REQ, *columns),
+                          order_spec(list(first), columns), small)
+    return out.select(REQ, "row_no", *columns)
 
 
 CREDIT_EVAL_COLUMNS = ["dt_evaluate", "score_card_id", "report_no", "evaluate_score", "evaluate_credit", "use_credit"]
@@ -201,8 +249,7 @@ def credit_evaluation_history(src: Sources, requests=None, subj: DataFrame | Non
     cc = src.credit_checks.where(F.col("source") == "scorecard").select(
         "risk_user_id", F.col("dt_created").alias("dt_evaluate"), "score_card_id", "report_no",
         F.col("score").alias("evaluate_score"), "evaluate_credit", "use_credit")
-    j, hot = _attach(subj, cc, "risk_user_id", "risk_user_id", small)
-    return _finish(j, CREDIT_EVAL_COLUMNS, hot=hot)
+    return _attach_finish(subj, cc, "risk_user_id", "risk_user_id", CREDIT_EVAL_COLUMNS, small=small)
 
 
 ACCOUNT_CREDIT_COLUMNS = ["dt_created", "user_name", "zm_scope", "zm_grade", "zm_face", "zm_risk"]
@@ -212,8 +259,7 @@ def account_credit_profile(src: Sources, requests=None, subj: DataFrame | None =
     """Section 9: credit-partner snapshots of the ordering account only, newest first."""
     subj = subjects(src, requests) if subj is None else subj
     ac = src.account_credit.select("user_id", *ACCOUNT_CREDIT_COLUMNS)
-    j, hot = _attach(subj, ac, "user_id", "user_id", small)
-    return _finish(j, ACCOUNT_CREDIT_COLUMNS, first=[desc("dt_created")], hot=hot)
+    return _attach_finish(subj, ac, "user_id", "user_id", ACCOUNT_CREDIT_COLUMNS, [desc("dt_created")], small)
 
 
 BUREAU_A_COLUMNS = ["dt_created", "dt_expired", "score", "risk_rank", "probability", "consumer", "device",
@@ -225,16 +271,14 @@ def bureau_a_scores(src: Sources, requests=None, subj: DataFrame | None = None,
     """Section 10: first bureau's scores, sub-scores and alerts, expired ones included."""
     subj = subjects(src, requests) if subj is None else subj
     cc = src.credit_checks.where(F.col("source") == "bureau_a").select("risk_user_id", *BUREAU_A_COLUMNS)
-    j, hot = _attach(subj, cc, "risk_user_id", "risk_user_id", small)
-    return _finish(j, BUREAU_A_COLUMNS, hot=hot)
+    return _attach_finish(subj, cc, "risk_user_id", "risk_user_id", BUREAU_A_COLUMNS, small=small)
 
 
 def bureau_b_scores(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
     """Section 11: second bureau's scores, expired ones included."""
     subj = subjects(src, requests) if subj is None else subj
     cc = src.credit_checks.where(F.col("source") == "bureau_b").select("risk_user_id", *BUREAU_B_COLUMNS)
-    j, hot = _attach(subj, cc, "risk_user_id", "risk_user_id", small)
-    return _finish(j, BUREAU_B_COLUMNS, hot=hot)
+    return _attach_finish(subj, cc, "risk_user_id", "risk_user_id", BUREAU_B_COLUMNS, small=small)
 
 
 RISK_PROFILE_COLUMNS = ["dt_created", *FIELD_NAMES]
@@ -244,10 +288,9 @@ def risk_profile(src: Sources, requests=None, subj: DataFrame | None = None, sma
     """Section 12: the person's JSON risk profiles as 55 text fields, newest first."""
     subj = subjects(src, requests) if subj is None else subj
     rp = src.risk_profiles.select("uid", "dt_created", "content")
-    j, hot = _attach(subj, rp, "risk_user_id", "uid", small)
-    flat = with_profile_fields(j, "content", [REQ, "dt_created", "content"])
-    numbered = number_rows(flat, [REQ], [desc("dt_created"), asc("content")] + [asc(c) for c in FIELD_NAMES],
-                           hot_groups=hot)
+    s = subj.select(REQ, F.col("risk_user_id").alias("_s_key"))
+    numbered = attach_numbered(s, rp, "_s_key", "uid", lambda j: with_profile_fields(j, "content", [REQ, "dt_created", "content"]),
+                               [desc("dt_created"), asc("content")] + [asc(c) for c in FIELD_NAMES], small)
     return numbered.select(REQ, "row_no", *RISK_PROFILE_COLUMNS)
 
 
@@ -260,8 +303,10 @@ def address_book_entries(src: Sources, requests=None, subj: DataFrame | None = N
     pc = src.phone_contacts.where(F.col("source") == "book").select(
         "risk_user_id", F.col("contact_name").alias("name"), F.col("contact_phone").alias("phone"),
         F.col("dt_recorded").alias("dt_updated"))
-    j, hot = _attach(subj, pc, "risk_user_id", "risk_user_id", small)
-    numbered = number_rows(j, [REQ], [asc("dt_updated"), asc("name"), asc("phone")], name="id", hot_groups=hot)
+    s = subj.select(REQ, F.col("risk_user_id").alias("_s_key"))
+    r = pc.withColumnRenamed("risk_user_id", "_r_key")
+    numbered = attach_numbered(s, r, "_s_key", "_r_key", lambda j: j.select(REQ, *ADDRESS_BOOK_COLUMNS),
+                               [asc("dt_updated"), asc("name"), asc("phone")], small, name="id")
     return numbered.select(REQ, "id", *ADDRESS_BOOK_COLUMNS)
 
 
@@ -274,8 +319,7 @@ def declared_contacts(src: Sources, requests=None, subj: DataFrame | None = None
     pc = src.phone_contacts.where(F.col("source") == "declared").select(
         F.col("risk_user_id").alias("c_person"), F.col("dt_recorded").alias("dt_created"),
         F.col("risk_user_id").alias("user_id"), "contact_name", "contact_phone")
-    j, hot = _attach(subj, pc, "risk_user_id", "c_person", small)
-    return _finish(j, DECLARED_COLUMNS, first=[desc("dt_created")], hot=hot)
+    return _attach_finish(subj, pc, "risk_user_id", "c_person", DECLARED_COLUMNS, [desc("dt_created")], small)
 
 
 LOGIN_COLUMNS = ["dt_created", "model_type", "android_id", "imei", "idfa", "ip", "country", "province", "city",
@@ -286,5 +330,4 @@ def login_history(src: Sources, requests=None, subj: DataFrame | None = None, sm
     """Section 14: the ordering account's logins, newest first; the whole history is returned."""
     subj = subjects(src, requests) if subj is None else subj
     lg = src.logins.select("user_id", *LOGIN_COLUMNS)
-    j, hot = _attach(subj, lg, "user_id", "user_id", small)
-    return _finish(j, LOGIN_COLUMNS, first=[desc("dt_created")], hot=hot)
+    return _attach_finish(subj, lg, "user_id", "user_id", LOGIN_COLUMNS, [desc("dt_created")], small)

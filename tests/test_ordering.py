@@ -46,3 +46,13 @@ def test_global_row_number(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k")).repartition(7)
     got = sorted((r.k, r.row_no) for r in global_row_number(df, [F.col("k").desc()]).collect())
     assert got == sorted((k, 1000 - k) for k in range(1000))
+
+
+def test_salted_left_join_equals_plain_join(spark):
+    from ledgerlens.operators.joins import left_join_balanced
+
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (9, "e")], "k long, tag string")
+    right = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 5), (3, 6)], "rk long, v int")
+    plain = left.join(right, left.k == right.rk, "left")
+    salted = left_join_balanced(left, right, "k", "rk", min_rows=50, buckets=8)
+    assert_same(spark_rows(salted), spark_rows(plain), "salted")
