@@ -21,6 +21,15 @@ MAX_HOT_KEYS = 10_000
 SALT_BUCKETS = 64
 # A left side with at most this many rows (counted before planning) is broadcast instead.
 BROADCAST_LEFT_ROWS = 200_000
+# Up to this many distinct keys, a small side's keys are also pushed into the other side's scan
+# as a literal IN filter (Parquet row-group skipping, JDBC WHERE clauses).
+LITERAL_KEYS = 1_000
+
+
+def literal_keys(df: DataFrame, key: str, limit: int = LITERAL_KEYS) -> list | None:
+    """The distinct non-NULL values of ``key`` when there are at most ``limit`` of them, else None."""
+    values = [r[0] for r in df.select(key).where(F.col(key).isNotNull()).distinct().limit(limit + 1).collect()]
+    return values if len(values) <= limit else None
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int | None = None, limit: int = MAX_HOT_KEYS) -> DataFrame:
@@ -67,7 +76,8 @@ def left_join_balanced(left: DataFrame, right: DataFrame, left_key: str, right_k
     return joined.select(*[F.col(c) for c in lcols], *[F.col(c) for c in rcols])
 
 
-def left_join_small_left(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def left_join_small_left(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                         keys: list | None = None) -> DataFrame:
     """``left LEFT JOIN right`` when ``left`` is known to be small (its row count was checked).
 
     The left side is broadcast into an inner join, so the right side streams through without a
@@ -75,6 +85,10 @@ def left_join_small_left(left: DataFrame, right: DataFrame, left_key: str, right
     back from an anti join with NULL right columns.
     """
     rcols = right.columns
+    if keys is None:
+        keys = literal_keys(left, left_key)
+    if keys is not None:
+        right = right.where(F.col(right_key).isin(keys))
     matched = F.broadcast(left).join(right, F.col(left_key) == F.col(right_key), "inner")
     matched = matched.select(*[F.col(c) for c in left.columns], *[F.col(c) for c in rcols])
     hit = matched.select(F.col(left_key).alias("_hit")).distinct()
@@ -84,7 +98,8 @@ def left_join_small_left(left: DataFrame, right: DataFrame, left_key: str, right
     return matched.unionByName(unmatched)
 
 
-def left_join_prefiltered(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def left_join_prefiltered(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                          keys: list | None = None) -> DataFrame:
     """``left LEFT JOIN right`` for a checked-small ``left`` and a right side with few rows per key.
 
     The right side is first cut to the left side's keys by a broadcast semi join (evaluated where
@@ -92,8 +107,11 @@ def left_join_prefiltered(left: DataFrame, right: DataFrame, left_key: str, righ
     lookups whose keys are near-unique on the right (accounts, products, addresses); a plan
     referencing ``left`` only once also keeps chains of such joins linear in size.
     """
-    keys = F.broadcast(left.select(F.col(left_key).alias("_k")).where(F.col("_k").isNotNull()).distinct())
-    cut = right.join(keys, F.col(right_key) == F.col("_k"), "left_semi")
+    if keys is not None:
+        cut = right.where(F.col(right_key).isin(keys))
+    else:
+        kdf = F.broadcast(left.select(F.col(left_key).alias("_k")).where(F.col("_k").isNotNull()).distinct())
+        cut = right.join(kdf, F.col(right_key) == F.col("_k"), "left_semi")
     return left.join(cut, F.col(left_key) == F.col(right_key), "left")
 
 

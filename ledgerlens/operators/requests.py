@@ -39,6 +39,8 @@ def filter_requested(df: DataFrame, requests: DataFrame, key: str, small: bool =
     it is scanned; otherwise Spark's own size estimate decides between broadcast and shuffle.
     """
     keys = requests.select(F.col("trade_no").alias("_req"))
+    if isinstance(small, dict) and small.get("trade_no") is not None:
+        return df.where(F.col(key).isin(small["trade_no"]))  # a literal filter pushed into the scan
     if small:
         keys = F.broadcast(keys)
     return df.join(keys, F.col(key) == F.col("_req"), "left_semi")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.display import display_text
+from ledgerlens.functions.display import display_sql, sql_string
 from ledgerlens.functions.profile_json import FIELD_LABELS
 from ledgerlens.operators.requests import known_requests
 from ledgerlens.plans import sections as S
@@ -23,6 +23,8 @@ from ledgerlens.sources.tables import Sources
 
 REQ = S.REQ
 CELL_COLUMNS = ["request_trade_no", "section_no", "row_no", "col_no", "label", "value"]
+# Request sets resolving to at most this many subject rows are planned from a local table.
+LOCAL_SUBJECTS = 1_000
 TITLE = "调查报告"  # report title: "investigation report"
 
 
@@ -108,9 +110,9 @@ def section_cells(section: Section, df: DataFrame, labels: dict | None = None) -
     row_no = "id" if section.query == "address_book_entries" else "row_no"
     if section.form == "bullets":
         df = df.where(F.col(row_no) == 1)
-    items = F.array(*[F.struct(F.lit(label).alias("label"), display_text(F.col(c), types[c]).alias("value"),
-                               F.lit(c).alias("column_name"))
-                      for c, label in zip(cols, names)])
+    items = F.expr("array(" + ", ".join(
+        f"named_struct('label', {sql_string(label)}, 'value', {display_sql(c, types[c])}, "
+        f"'column_name', {sql_string(c)})" for c, label in zip(cols, names)) + ")")
     exploded = df.select(F.col(REQ), F.col(row_no).cast("int").alias("row_no"), F.posexplode(items).alias("pos", "cell"))
     return exploded.select(REQ, F.lit(section.number).alias("section_no"), "row_no",
                            (F.col("pos") + 1).cast("int").alias("col_no"),
@@ -127,9 +129,9 @@ def header_cells(known: DataFrame, frames: dict, labels: dict | None = None) ->
         df = frames[section.query]
         cols = _payload_columns(section, df)
         for i, (c, label) in enumerate(zip(cols, column_labels(section, cols, labels)), start=1):
-            items.append(F.struct(F.lit(section.number).alias("section_no"), F.lit(i).alias("col_no"),
-                                  F.lit(label).alias("label"), F.lit(c).alias("column_name")))
-    h = known.select(F.col("trade_no").alias(REQ), F.explode(F.array(*items)).alias("h"))
+            items.append(f"named_struct('section_no', {section.number}, 'col_no', {i}, 'label', {sql_string(label)}, "
+                         f"'column_name', {sql_string(c)})")
+    h = known.select(F.col("trade_no").alias(REQ), F.explode(F.expr("array(" + ", ".join(items) + ")")).alias("h"))
     return h.select(REQ, F.col("h.section_no").alias("section_no"), F.lit(0).alias("row_no"),
                     F.col("h.col_no").alias("col_no"), F.col("h.label").alias("label"),
                     F.col("h.label").alias("value"), F.col("h.column_name").alias("column_name"))
@@ -145,15 +147,26 @@ def build_cells(src: Sources, requests=None, as_of: dt.date = S.AS_OF, labels: d
     req = S.requests_for(src, requests)
     known = known_requests(req, src.rental_orders)
     subj = S.subjects(src, known)
-    if materialize_subjects:
-        from ledgerlens.session import shared_dir
-
-        shared_dir(src.spark)
-        subj = subj.checkpoint(eager=True)
-    small = S.is_small(subj)
-    if small:
-        # The known request set is no larger than the subjects table, so it is bounded too.
-        known = known.checkpoint(eager=True) if materialize_subjects else known
+    few = subj.limit(LOCAL_SUBJECTS + 1).collect()
+    if len(few) <= LOCAL_SUBJECTS:
+        # A handful of orders: keep the resolved subjects as a local table, so every section
+        # plans broadcast joins and literal key filters at the scans.
+        spark = src.spark
+        subj = spark.createDataFrame(few, subj.schema)
+        known = spark.createDataFrame(sorted({(r[REQ],) for r in few}), "trade_no string")
+        small = {"trade_no": sorted({r[REQ] for r in few}),
+                 "user_id": sorted({r["user_id"] for r in few if r["user_id"] is not None}),
+                 "risk_user_id": sorted({r["risk_user_id"] for r in few if r["risk_user_id"] is not None})}
+    else:
+        if materialize_subjects:
+            from ledgerlens.session import shared_dir
+
+            shared_dir(src.spark)
+            subj = subj.checkpoint(eager=True)
+        small = S.is_small(subj)
+        if small and materialize_subjects:
+            # The known request set is no larger than the subjects table, so it is bounded too.
+            known = known.checkpoint(eager=True)
     frames = section_frames(src, known, subj, as_of, small)
     parts = [header_cells(known, frames, labels)]
     for section in LAYOUT:

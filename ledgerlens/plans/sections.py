@@ -17,7 +17,7 @@ from ledgerlens.functions.codes import decode_channel, decode_new_user, decode_o
 from ledgerlens.functions.identity import age_years, id_birth_date, id_gender
 from ledgerlens.functions.money import freeze_rate
 from ledgerlens.functions.profile_json import FIELD_NAMES, with_profile_fields
-from ledgerlens.operators.joins import (BROADCAST_LEFT_ROWS, hot_key_values, left_join_prefiltered,
+from ledgerlens.operators.joins import (BROADCAST_LEFT_ROWS, hot_key_values, left_join_prefiltered, literal_keys,
                                        left_join_small_left)
 from ledgerlens.operators.ordering import MAX_HOT_GROUPS, asc, desc, number_hot_groups, number_rows, order_spec
 from ledgerlens.operators.requests import as_requests, filter_requested
@@ -93,11 +93,15 @@ def order_profile(src: Sources, requests=None, as_of: dt.date = AS_OF, small: bo
     sk = src.skus.select("sku_id", "sku_name", "phone_type")
     ud = src.user_details.select("id_user", "name", "regphone", "sendphone", "identi_card")
     da = src.delivery_addresses.select(F.col("trade_no").alias("_da_trade"), "address")
-    join = left_join_prefiltered if small else (lambda a, b, ka, kb: a.join(b, F.col(ka) == F.col(kb), "left"))
-    j = join(o, im, "user_id", "_im_user")
+    def join(a, b, ka, kb, keys=None):
+        if small:
+            return left_join_prefiltered(a, b, ka, kb, keys)
+        return a.join(b, F.col(ka) == F.col(kb), "left")
+
+    j = join(o, im, "user_id", "_im_user", _keys(small, "user_id"))
     j = join(j, sk, "id_sku", "sku_id")
-    j = join(j, ud, "user_id", "id_user")
-    j = join(j, da, "trade_no", "_da_trade")
+    j = join(j, ud, "user_id", "id_user", _keys(small, "user_id"))
+    j = join(j, da, "trade_no", "_da_trade", _keys(small, "trade_no"))
     birth = id_birth_date(F.col("identi_card"))
     out = j.select(
         F.col("trade_no").alias(REQ), "trade_no", "user_id", "risk_user_id", "dt_created", "approve_status",
@@ -143,11 +147,16 @@ def approval_history(src: Sources, requests=None, small: bool = False) -> DataFr
     return _finish(out if small else split_hot(out, REQ, src.order_notes, "trade_no"), APPROVAL_COLUMNS)
 
 
-def _person_orders(src: Sources) -> DataFrame:
-    """Every order row with the person(s) of its account, product model and delivery address."""
+def _person_orders(src: Sources, persons: list | None = None) -> DataFrame:
+    """Every order row with the person(s) of its account (only of ``persons`` when given)."""
     o = src.rental_orders.select("trade_no", "user_id", "dt_created", "channel_id", "order_type", "id_sku",
                                  "freeze_cash", "cash", "approve_status", "status")
     im = src.identity_map.select(F.col("user_id").alias("_im_user"), F.col("risk_user_id").alias("h_person"))
+    if persons is not None:
+        im = im.where(F.col("h_person").isin(persons))
+        accounts = literal_keys(im, "_im_user")
+        if accounts is not None:
+            o = o.where(F.col("user_id").isin(accounts))
     bb = o.join(im, o.user_id == im._im_user, "inner")
     return bb.select("h_person", "trade_no", "dt_created", "channel_id", "order_type", "id_sku",
                      "freeze_cash", "cash", "approve_status", "status")
@@ -159,11 +168,14 @@ def history_rows(src: Sources, subj: DataFrame, small: bool = False) -> DataFram
     The person key is the join key; a person with very many orders is salted across tasks.
     A NULL person matches nothing and keeps one placeholder row.
     """
-    bb = _person_orders(src)
     s = subj.select(REQ, F.col("risk_user_id").alias("s_person"))
+    persons = _keys(small, "risk_user_id")
+    if small and persons is None:
+        persons = literal_keys(s, "s_person")
+    bb = _person_orders(src, persons)
     hot = [] if small else hot_key_values(bb, "h_person")
     if small:
-        j = left_join_small_left(s, bb, "s_person", "h_person")
+        j = left_join_small_left(s, bb, "s_person", "h_person", persons)
     elif not hot:
         j = s.join(bb, F.col("s_person") == F.col("h_person"), "left")
     else:
@@ -208,8 +220,13 @@ def address_history(src: Sources, requests=None, subj: DataFrame | None = None,
     return _finish(out, ADDRESS_COLUMNS, first=[asc(F.to_date("dt_created"))])
 
 
-def attach_numbered(s: DataFrame, r: DataFrame, s_key: str, r_key: str, project, order_by, small: bool = False,
-                    name: str = "row_no") -> DataFrame:
+def _keys(small, column: str):
+    """Literal key values known for a local subject set (``small`` is then a dict of key lists)."""
+    return small.get(column) if isinstance(small, dict) else None
+
+
+def attach_numbered(s: DataFrame, r: DataFrame, s_key: str, r_key: str, project, order_by, small=False,
+                    name: str = "row_no", keys: list | None = None) -> DataFrame:
     """``s LEFT JOIN r`` on a key, projected by ``project`` and numbered per request.
 
     Requests with a hot key on ``r`` (a bounded set, found by a partial count of ``r``'s keys)
@@ -219,7 +236,7 @@ def attach_numbered(s: DataFrame, r: DataFrame, s_key: str, r_key: str, project,
     (``small``) takes the broadcast join and the window.
     """
     if small:
-        return number_rows(project(left_join_small_left(s, r, s_key, r_key)), [REQ], order_by, name)
+        return number_rows(project(left_join_small_left(s, r, s_key, r_key, keys)), [REQ], order_by, name)
     hot = hot_key_values(r, r_key)
     if not hot:
         return number_rows(project(s.join(r, F.col(s_key) == F.col(r_key), "left")), [REQ], order_by, name)
@@ -236,7 +253,7 @@ def _attach_finish(subj: DataFrame, right: DataFrame, subject_key: str, right_ke
     s = subj.select(REQ, F.col(subject_key).alias("_s_key"))
     r = right.withColumnRenamed(right_key, "_r_key")
     out = attach_numbered(s, r, "_s_key", "_r_key", lambda j: j.select(REQ, *columns),
-                          order_spec(list(first), columns), small)
+                          order_spec(list(first), columns), small, keys=_keys(small, subject_key))
     return out.select(REQ, "row_no", *columns)
 
 
@@ -290,7 +307,8 @@ def risk_profile(src: Sources, requests=None, subj: DataFrame | None = None, sma
     rp = src.risk_profiles.select("uid", "dt_created", "content")
     s = subj.select(REQ, F.col("risk_user_id").alias("_s_key"))
     numbered = attach_numbered(s, rp, "_s_key", "uid", lambda j: with_profile_fields(j, "content", [REQ, "dt_created", "content"]),
-                               [desc("dt_created"), asc("content")] + [asc(c) for c in FIELD_NAMES], small)
+                               [desc("dt_created"), asc("content")] + [asc(c) for c in FIELD_NAMES], small,
+                               keys=_keys(small, "risk_user_id"))
     return numbered.select(REQ, "row_no", *RISK_PROFILE_COLUMNS)
 
 
@@ -306,7 +324,8 @@ def address_book_entries(src: Sources, requests=None, subj: DataFrame | None = N
     s = subj.select(REQ, F.col("risk_user_id").alias("_s_key"))
     r = pc.withColumnRenamed("risk_user_id", "_r_key")
     numbered = attach_numbered(s, r, "_s_key", "_r_key", lambda j: j.select(REQ, *ADDRESS_BOOK_COLUMNS),
-                               [asc("dt_updated"), asc("name"), asc("phone")], small, name="id")
+                               [asc("dt_updated"), asc("name"), asc("phone")], small, name="id",
+                               keys=_keys(small, "risk_user_id"))
     return numbered.select(REQ, "id", *ADDRESS_BOOK_COLUMNS)
 
 

@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Plans here are built from hundreds of expressions; skip per-call call-site capture.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
