@@ -302,13 +302,24 @@ RISK_PROFILE_COLUMNS = ["dt_created", *FIELD_NAMES]
 
 
 def risk_profile(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
-    """Section 12: the person's JSON risk profiles as 55 text fields, newest first."""
+    """Section 12: the person's JSON risk profiles as 55 text fields, newest first.
+
+    Each stored profile is parsed once, before the join: for a large request set the profiles
+    are hash-partitioned by person first, so the parse runs in parallel and the join on the
+    person key reuses that partitioning instead of shuffling again.
+    """
     subj = subjects(src, requests) if subj is None else subj
     rp = src.risk_profiles.select("uid", "dt_created", "content")
+    keys = _keys(small, "risk_user_id")
+    if keys is not None:
+        rp = rp.where(F.col("uid").isin(keys))
+    elif not small:
+        rp = rp.repartition("uid")
+    flat = with_profile_fields(rp, "content", ["uid", "dt_created", "content"])
     s = subj.select(REQ, F.col("risk_user_id").alias("_s_key"))
-    numbered = attach_numbered(s, rp, "_s_key", "uid", lambda j: with_profile_fields(j, "content", [REQ, "dt_created", "content"]),
+    numbered = attach_numbered(s, flat, "_s_key", "uid", lambda j: j.select(REQ, *RISK_PROFILE_COLUMNS, "content"),
                                [desc("dt_created"), asc("content")] + [asc(c) for c in FIELD_NAMES], small,
-                               keys=_keys(small, "risk_user_id"))
+                               keys=keys)
     return numbered.select(REQ, "row_no", *RISK_PROFILE_COLUMNS)
 
 
