@@ -1,17 +1,20 @@
 """Point-in-time (as-of) lookups: for each left row, the latest right row at or before its time.
 
 Left and right rows of a key are merged into one time line and each left row takes the last
-right row seen so far with a running ``last(..., ignorenulls)`` window, so the work is linear in
-the key's rows (no pairing of every left row with every right row).
+right row seen so far with a running ``last(..., ignorenulls)``, so the work is linear in the
+key's rows (no pairing of every left row with every right row).  Keys holding very many rows are
+carried forward by a distributed scan instead of one window task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.scan import carry_last_balanced
+
 
 def as_of_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                  values: Sequence[str], tie_break: Sequence[Column] = ()) -> DataFrame:
@@ -36,8 +39,7 @@ def as_of_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, ri
     # Right rows at a given time sort before left rows at that time; among them the preferred
     # tie-break sorts last so that it is the one carried forward.
     order = [F.col("_t").asc(), F.col("_side").asc()] + [F.col(f"_tb{i}").desc_nulls_first() for i in range(len(tie_break))]
-    w = Window.partitionBy("_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = merged.withColumn("asof", F.last("_v", ignorenulls=True).over(w)).where(F.col("_side") == 1)
+    carried = carry_last_balanced(merged, "_k", order, "_v", "asof").where(F.col("_side") == 1)
     out = carried.select("_row.*", "asof")
     unkeyed = left.where(F.col(key).isNull()).select(*lcols, null_v.alias("asof"))
     return out.unionByName(unkeyed)

@@ -21,6 +21,7 @@ from ledgerlens.functions.money import freeze_rate
 from ledgerlens.functions.normalize import address_norm, id_card_norm, phone_norm, strip_ws, trimmed_text
 from ledgerlens.functions.profile_json import with_profile_fields
 from ledgerlens.operators.numbering import global_row_number
+from ledgerlens.operators.scan import carry_last_balanced
 from ledgerlens.plans.facts import current_instalments, latest_risk_profile
 from ledgerlens.sources.tables import Sources
 
@@ -273,10 +274,8 @@ def bureau_score_at_order(src: Sources) -> DataFrame:
     ev = ev_checks.unionByName(ev_orders)
     # Same-time checks sort so that the preferred one (smallest report_no, then score, NULLs
     # last) comes last; orders at that time follow the checks, so "at or before" holds.
-    w = (Window.partitionBy("risk_user_id")
-         .orderBy(F.col("t").asc(), F.col("kind").asc(), F.col("k1").desc_nulls_first(), F.col("k2").desc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = ev.withColumn("best", F.last("chk", ignorenulls=True).over(w)).where(F.col("kind") == 1)
+    order = [F.col("t").asc(), F.col("kind").asc(), F.col("k1").desc_nulls_first(), F.col("k2").desc_nulls_first()]
+    ranked = carry_last_balanced(ev, "risk_user_id", order, "chk", "best").where(F.col("kind") == 1)
     chosen = _pick_best_check(ranked)
     out = o.join(chosen, "trade_no", "left")
     return out.select("trade_no", F.col("best.score").alias("score"), F.col("best.check_time").alias("check_time"),
