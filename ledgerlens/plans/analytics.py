@@ -157,13 +157,32 @@ def person_orders(src: Sources) -> DataFrame:
 
 
 def person_order_velocity(src: Sources, span_days: int = 30) -> DataFrame:
-    """Per person: orders across accounts and the most orders within any ``span_days`` window."""
+    """Per person: orders across accounts and the most orders within any ``span_days`` window.
+
+    Computed from ranks, so a person with very many orders is never one task: with orders
+    ranked by time, the orders up to time t number the highest rank among orders at t, and the
+    orders before ``t - span`` number the rank of a probe event placed at ``t - span`` in the
+    merged time line minus the probe's rank among the probes.  Ranks come from ``number_rows``,
+    which numbers hot persons with a distributed sort.
+    """
+    from ledgerlens.operators.joins import hot_key_values
+    from ledgerlens.operators.ordering import number_rows
+
     po = person_orders(src).select("risk_user_id", "trade_no", "dt_created").distinct()
-    secs = F.unix_micros(F.col("dt_created").cast("timestamp"))
-    w = Window.partitionBy("risk_user_id").orderBy(secs).rangeBetween(-span_days * 86_400_000_000, 0)
-    counted = po.withColumn("in_span", F.count(F.lit(1)).over(w))
-    return counted.groupBy("risk_user_id").agg(F.count(F.lit(1)).alias("n_orders"),
-                                                F.max("in_span").alias("max_orders_30d"))
+    hot = hot_key_values(po, "risk_user_id")
+    hot_df = src.spark.createDataFrame([(h,) for h in hot], "risk_user_id long") if hot else None
+    ranked = number_rows(po, ["risk_user_id"], [F.col("dt_created").asc(), F.col("trade_no").asc()], "rn",
+                         hot_groups=hot_df)
+    upto = ranked.groupBy("risk_user_id", "dt_created").agg(F.max("rn").alias("n_upto"))
+    probes = po.select("risk_user_id", "trade_no", (F.col("dt_created") - F.expr(f"INTERVAL {span_days} DAYS")).alias("t"),
+                       F.lit(0).alias("kind"))
+    events = probes.unionByName(po.select("risk_user_id", "trade_no", F.col("dt_created").alias("t"), F.lit(1).alias("kind")))
+    merged = number_rows(events, ["risk_user_id"], [F.col("t").asc(), F.col("kind").asc(), F.col("trade_no").asc()],
+                         "mrn", hot_groups=hot_df).where(F.col("kind") == 0).select("risk_user_id", "trade_no", "mrn")
+    spans = (ranked.join(upto, ["risk_user_id", "dt_created"]).join(merged, ["risk_user_id", "trade_no"])
+             .select("risk_user_id", (F.col("n_upto") - (F.col("mrn") - F.col("rn"))).alias("in_span")))
+    return spans.groupBy("risk_user_id").agg(F.count(F.lit(1)).alias("n_orders"),
+                                             F.max("in_span").cast("bigint").alias("max_orders_30d"))
 
 
 def blacklist_profile_hits(src: Sources) -> DataFrame:

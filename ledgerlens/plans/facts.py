@@ -55,8 +55,12 @@ def phone_book_numbering(src: Sources) -> DataFrame:
     """Each person's uploaded phone-book entries numbered from 1 by update time, then name, phone."""
     book = src.phone_contacts.where(F.col("source") == "book").select(
         "risk_user_id", "contact_name", "contact_phone", "dt_recorded")
+    from ledgerlens.operators.joins import hot_key_values
+
+    hot = hot_key_values(book, "risk_user_id")  # persons whose book is too large for one task
+    hot_df = src.spark.createDataFrame([(h,) for h in hot], "risk_user_id long") if hot else None
     numbered = number_rows(book, ["risk_user_id"], [asc("dt_recorded"), asc("contact_name"), asc("contact_phone")],
-                           name="id")
+                           name="id", hot_groups=hot_df)
     return numbered.select("risk_user_id", "id", "contact_name", "contact_phone", "dt_recorded")
 
 

@@ -34,3 +34,14 @@ def test_point_in_time_score_with_forced_hot_persons(spark, odd_dir, monkeypatch
     normal = spark_rows(bureau_score_at_order(src))
     monkeypatch.setattr(J, "HOT_KEY_ROWS", 5)  # persons with 5+ events take the distributed scan
     assert_same(spark_rows(bureau_score_at_order(src)), normal, "score")
+
+
+def test_order_velocity_with_forced_hot_persons(spark, odd_dir, monkeypatch):
+    import ledgerlens.operators.joins as J
+    from ledgerlens.plans.analytics import person_order_velocity
+    from ledgerlens.sources.tables import load_sources
+
+    src = load_sources(spark, odd_dir)
+    normal = spark_rows(person_order_velocity(src))
+    monkeypatch.setattr(J, "HOT_KEY_ROWS", 4)
+    assert_same(spark_rows(person_order_velocity(src)), normal, "velocity")
