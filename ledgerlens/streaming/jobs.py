@@ -189,9 +189,22 @@ def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
 NOTE_SCHEMA = T.StructType(list(SCHEMAS["order_notes"].fields) + [T.StructField("n_notes", T.LongType())])
 
 
-def _note_order():
-    return [F.col("note_time").desc_nulls_last(), F.col("kind").asc_nulls_last(),
-            F.col("note_text").asc_nulls_last(), F.col("staff_name").asc_nulls_last()]
+def _note_key():
+    """Sort key of the preferred note: latest time, then kind, text, staff ascending, NULLs last.
+
+    As a struct it orders lexicographically, so ``min_by`` over it picks the preferred note with
+    an ordinary (map-side pre-aggregated) aggregate instead of a window per order.
+    """
+    t = F.col("note_time")
+    return F.struct(t.isNull(), -F.unix_micros(t.cast("timestamp")),
+                    F.col("kind").isNull(), F.col("kind"), F.col("note_text").isNull(), F.col("note_text"),
+                    F.col("staff_name").isNull(), F.col("staff_name"))
+
+
+def _best_note(df: DataFrame, count_col) -> DataFrame:
+    note = F.struct("kind", "staff_name", "note_time", "note_text")
+    g = df.groupBy("trade_no").agg(F.min_by(note, _note_key()).alias("best"), count_col.alias("n_notes"))
+    return g.select("trade_no", "best.*", "n_notes")
 
 
 def latest_note_per_order(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
@@ -208,10 +221,7 @@ def latest_note_per_order(spark: SparkSession, source_dir: str, table_path: str,
     notes = stream_table(spark, source_dir, "order_notes", glob, max_files_per_trigger).dropDuplicates()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("trade_no").orderBy(*_note_order())
-        ranked = batch.withColumn("_rn", F.row_number().over(w)).withColumn(
-            "n_notes", F.count(F.lit(1)).over(Window.partitionBy("trade_no")))
-        table.write(ranked.where("_rn = 1"), batch_id)
+        table.write(_best_note(batch, F.count(F.lit(1))), batch_id)
 
     run_stream(notes, handle, checkpoint, "latest_note_per_order")
     return read_latest_notes(spark, table_path)
@@ -219,10 +229,8 @@ def latest_note_per_order(spark: SparkSession, source_dir: str, table_path: str,
 
 def read_latest_notes(spark: SparkSession, table_path: str) -> DataFrame:
     t = BatchTable(spark, table_path, NOTE_SCHEMA).read()
-    w = Window.partitionBy("trade_no").orderBy(*_note_order())
-    total = F.sum("n_notes").over(Window.partitionBy("trade_no"))
-    best = t.withColumn("_rn", F.row_number().over(w)).withColumn("_total", total).where("_rn = 1")
-    return best.select("trade_no", "kind", "staff_name", "note_time", "note_text", F.col("_total").alias("n_notes"))
+    return _best_note(t, F.sum("n_notes")).select("trade_no", "kind", "staff_name", "note_time", "note_text",
+                                                  F.col("n_notes").cast("bigint"))
 
 
 def pay_plan_stream_merge(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
