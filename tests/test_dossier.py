@@ -173,3 +173,11 @@ def test_label_cells_relabel_and_keep_values(spark, odd_dir):
         else:
             assert c.heading == D.HEADINGS[c.section_no]
         assert (c.label, c.value) == (base.label, base.value)
+
+
+def test_document_folders_resolve_file_uris():
+    assert DOC.local_folder("file:/shared/docs") == "/shared/docs"
+    assert DOC.local_folder("/shared/docs") == "/shared/docs"
+    for bad in ("hdfs://nn/docs", "relative/docs"):
+        with pytest.raises(ValueError):
+            DOC.local_folder(bad)
