@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import shared_dir
+
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Components of nodes linked through shared keys.
@@ -23,6 +25,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
     smallest label among its keys, then shortcuts labels through label-of-label (pointer jumping),
     which brings long chains together in logarithmically many rounds.
     """
+    shared_dir(nodes.sparkSession)
     edges = memberships.select("node", "key").where(F.col("key").isNotNull()).distinct().checkpoint(eager=True)
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
@@ -48,7 +51,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     Ranks sum to 1; the rank of nodes without out-edges is spread evenly over all nodes.
     Iterates until the L1 change of the rank vector is below ``tol``.
     """
-    spark = nodes.sparkSession
+    shared_dir(nodes.sparkSession)
     v = nodes.select("node").distinct().checkpoint(eager=True)
     n = v.count()
     e = edges.select("src", "dst").distinct()

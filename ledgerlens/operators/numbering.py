@@ -14,12 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_no",
                       checkpoint: bool = True) -> DataFrame:
     """Add ``name`` numbering all rows from 1 in ``order_by`` order (a total order is expected)."""
+    shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order_by).select(*df.columns, F.spark_partition_id().alias("_pid"),
                                               F.monotonically_increasing_id().alias("_mid"))
     if checkpoint:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import shared_dir
+
 
 def asc(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_last()
@@ -70,6 +72,7 @@ def number_hot_groups(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     row's number is its run's offset plus its position in the run.  The sorted rows are
     checkpointed so that counting and numbering see the same partitions.
     """
+    shared_dir(df.sparkSession)
     cols = df.columns
     keys = [F.col(c) for c in partition_by]
     ordered = df.orderBy(*keys, *order_by).select(

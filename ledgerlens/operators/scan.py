@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.session import shared_dir
+
 
 def _is_null(v) -> bool:
     return v is None or (isinstance(v, float) and math.isnan(v))
@@ -73,6 +75,7 @@ def carry_last(df: DataFrame, key: str, order_by: Sequence[Column], value: str,
     Rows that tie in ``order_by`` take an arbitrary but consistent order among themselves.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, F.col(key), *order_by).sortWithinPartitions(F.col(key), *order_by)
                .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))

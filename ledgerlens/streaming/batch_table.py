@@ -58,6 +58,9 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, glob: str | No
 
 def run_stream(df: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True):
     """Run ``handler(batch_df, batch_id)`` for every micro-batch until the input is drained."""
+    from ledgerlens.session import shared_dir
+
+    shared_dir(df.sparkSession)  # handlers checkpoint intermediate batch results
     writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
