@@ -385,3 +385,9 @@ def dossier_label_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order's cells with heading, source column and display label (the report's own labels)."""
     shared_dir(spark)
     return D.label_cells(_src(spark, tables_dir))
+
+
+def assemble_dossier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's dossier assembled into one JSON record (title and sections in order)."""
+    shared_dir(spark)
+    return D.dossier_json(D.build_cells(_src(spark, tables_dir)))

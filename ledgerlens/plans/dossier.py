@@ -208,3 +208,34 @@ def write_cells(cells: DataFrame, path: str, mode: str = "error") -> None:
 
 def read_cells(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CELL_COLUMNS)
+
+
+def assemble_dossiers(cells: DataFrame) -> DataFrame:
+    """One record per order: the title and its sections in report order, each with its cells.
+
+    ``(request_trade_no, title, sections: array<struct<section_no, heading, form, cells:
+    array<struct<row_no, col_no, label, value>>>>)``.  One order's cells are gathered into one
+    row, so a dossier must fit in a task; sections absent from the cells (an empty bullet
+    section) still appear with no cells.
+    """
+    headings = F.create_map(*[x for s in LAYOUT for x in (F.lit(s.number), F.lit(s.heading))])
+    forms = F.create_map(*[x for s in LAYOUT for x in (F.lit(s.number), F.lit(s.form))])
+    per_section = cells.groupBy(REQ, "section_no").agg(
+        F.sort_array(F.collect_list(F.struct("row_no", "col_no", "label", "value"))).alias("cells"))
+    requests = cells.select(REQ).distinct()
+    grid = requests.select(REQ, F.explode(F.sequence(F.lit(1), F.lit(len(LAYOUT)))).alias("section_no"))
+    full = grid.join(per_section, [REQ, "section_no"], "left").select(
+        REQ, F.struct(F.col("section_no").cast("int").alias("section_no"),
+                      F.element_at(headings, F.col("section_no")).alias("heading"),
+                      F.element_at(forms, F.col("section_no")).alias("form"),
+                      F.coalesce("cells", F.array().cast(per_section.schema["cells"].dataType)).alias("cells")).alias("s"))
+    return full.groupBy(REQ).agg(F.sort_array(F.collect_list("s")).alias("sections")).select(
+        REQ, F.lit(TITLE).alias("title"), "sections")
+
+
+def dossier_json(cells: DataFrame) -> DataFrame:
+    """``(request_trade_no, title, n_cells, content)``: each assembled dossier as one JSON text."""
+    records = assemble_dossiers(cells)
+    n_cells = F.aggregate("sections", F.lit(0), lambda acc, s: acc + F.size(s["cells"]))
+    return records.select(REQ, "title", n_cells.cast("bigint").alias("n_cells"),
+                          F.to_json(F.struct("title", "sections"), {"ignoreNullFields": "false"}).alias("content"))

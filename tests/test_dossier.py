@@ -181,3 +181,23 @@ def test_document_folders_resolve_file_uris():
     for bad in ("hdfs://nn/docs", "relative/docs"):
         with pytest.raises(ValueError):
             DOC.local_folder(bad)
+
+
+def test_assembled_dossier_round_trips_cells(spark, odd_dir):
+    import json
+
+    src = load_sources(spark, odd_dir)
+    known = _known(src, 3)
+    cells = D.build_cells(src, known).persist()
+    docs = {r.request_trade_no: r for r in D.dossier_json(cells).collect()}
+    assert set(docs) == set(known)
+    for t, r in docs.items():
+        doc = json.loads(r.content)
+        assert doc["title"] == D.TITLE
+        assert [s["section_no"] for s in doc["sections"]] == list(range(1, 15))
+        assert [s["heading"] for s in doc["sections"]] == [s.heading for s in D.LAYOUT]
+        flat = sorted((s["section_no"], c["row_no"], c["col_no"], c["label"], c["value"])
+                      for s in doc["sections"] for c in s["cells"])
+        mine = sorted((c.section_no, c.row_no, c.col_no, c.label, c.value)
+                      for c in cells.where(F.col("request_trade_no") == t).collect())
+        assert flat == mine and r.n_cells == len(mine)
