@@ -9,6 +9,8 @@ so only those days are read); it needs no unbounded streaming state.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,7 +135,7 @@ def read_hourly_counts(spark: SparkSession, table_path: str, closed_only: bool =
 
 ORDER_SEEN_SCHEMA = T.StructType([
     T.StructField("risk_user_id", T.LongType()), T.StructField("trade_no", T.StringType()),
-    T.StructField("dt_created", T.TimestampNTZType())])
+    T.StructField("dt_created", T.TimestampNTZType()), T.StructField("order_date", T.DateType())])
 ALERT_SCHEMA = T.StructType([
     T.StructField("trade_no", T.StringType()), T.StructField("risk_user_id", T.LongType()),
     T.StructField("dt_created", T.TimestampNTZType()), T.StructField("n_orders_7d", T.LongType())])
@@ -158,8 +160,17 @@ def order_velocity_alerts(spark: SparkSession, source_dir: str, identity_map: Da
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = (batch.where(F.col("trade_no").isNotNull()).select("trade_no", "user_id", "dt_created").distinct()
-               .join(bridge, "user_id").select("risk_user_id", "trade_no", "dt_created"))
-        old = seen.read(exclude_batch=batch_id).select("risk_user_id", "trade_no", "dt_created")
+               .join(bridge, "user_id").select("risk_user_id", "trade_no", "dt_created")).checkpoint(eager=True)
+        span_rows = new.agg(F.min("dt_created"), F.max("dt_created")).first()  # one row: the batch's time span
+        if span_rows[0] is None:
+            return
+        # Stored orders are partitioned by day; only days within the span of this batch's orders
+        # (widened by the window length) can interact with them.
+        first_day = (span_rows[0] - dt.timedelta(days=VELOCITY_DAYS + 1)).date()
+        last_day = (span_rows[1] + dt.timedelta(days=VELOCITY_DAYS + 1)).date()
+        old = (seen.read(exclude_batch=batch_id)
+               .where((F.col("order_date") >= F.lit(first_day)) & (F.col("order_date") <= F.lit(last_day)))
+               .select("risk_user_id", "trade_no", "dt_created"))
         new = new.join(old, ["risk_user_id", "trade_no"], "left_anti").checkpoint(eager=True)
         bounds = new.groupBy("risk_user_id").agg(F.min("dt_created").alias("lo"), F.max("dt_created").alias("hi"))
         nearby = old.join(bounds, "risk_user_id").where(
@@ -173,7 +184,7 @@ def order_velocity_alerts(spark: SparkSession, source_dir: str, identity_map: Da
         changed = counted.join(bounds, "risk_user_id").where(
             (F.col("dt_created") >= F.col("lo")) & (F.col("dt_created") < F.col("hi") + span))
         alerts.write(changed.where(F.col("n_orders_7d") >= VELOCITY_MIN_ORDERS), batch_id)
-        seen.write(new, batch_id)
+        seen.write(new.withColumn("order_date", F.to_date("dt_created")), batch_id, partition_by=["order_date"])
 
     run_stream(stream_table(spark, source_dir, "rental_orders", glob, max_files_per_trigger), handle, checkpoint,
                "order_velocity_alerts")
