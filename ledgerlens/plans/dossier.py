@@ -10,6 +10,7 @@ large section only makes its own cells larger.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ REQ = S.REQ
 CELL_COLUMNS = ["request_trade_no", "section_no", "row_no", "col_no", "label", "value"]
 # Request sets resolving to at most this many subject rows are planned from a local table.
 LOCAL_SUBJECTS = 1_000
+PLANNING_THREADS = 8
 TITLE = "调查报告"  # report title: "investigation report"
 
 
@@ -78,22 +80,27 @@ def section_frames(src: Sources, requests: DataFrame, subj: DataFrame, as_of: dt
     one-order dossier filters every source where it is scanned instead of shuffling it.
     """
     history = S.history_rows(src, subj, small)
-    return {
-        "order_profile": S.order_profile(src, requests, as_of, small),
-        "declared_contacts": S.declared_contacts(src, requests, subj, small),
-        "repayment_schedule": S.repayment_schedule(src, requests, small),
-        "collection_calls": S.collection_calls(src, requests, small),
-        "approval_history": S.approval_history(src, requests, small),
-        "application_history": S.application_history(src, requests, subj, history, small),
-        "address_history": S.address_history(src, requests, subj, history, small),
-        "credit_evaluation_history": S.credit_evaluation_history(src, requests, subj, small),
-        "account_credit_profile": S.account_credit_profile(src, requests, subj, small),
-        "bureau_a_scores": S.bureau_a_scores(src, requests, subj, small),
-        "bureau_b_scores": S.bureau_b_scores(src, requests, subj, small),
-        "risk_profile": S.risk_profile(src, requests, subj, small),
-        "address_book_entries": S.address_book_entries(src, requests, subj, small),
-        "login_history": S.login_history(src, requests, subj, small),
+    builders = {
+        "order_profile": lambda: S.order_profile(src, requests, as_of, small),
+        "declared_contacts": lambda: S.declared_contacts(src, requests, subj, small),
+        "repayment_schedule": lambda: S.repayment_schedule(src, requests, small),
+        "collection_calls": lambda: S.collection_calls(src, requests, small),
+        "approval_history": lambda: S.approval_history(src, requests, small),
+        "application_history": lambda: S.application_history(src, requests, subj, history, small),
+        "address_history": lambda: S.address_history(src, requests, subj, history, small),
+        "credit_evaluation_history": lambda: S.credit_evaluation_history(src, requests, subj, small),
+        "account_credit_profile": lambda: S.account_credit_profile(src, requests, subj, small),
+        "bureau_a_scores": lambda: S.bureau_a_scores(src, requests, subj, small),
+        "bureau_b_scores": lambda: S.bureau_b_scores(src, requests, subj, small),
+        "risk_profile": lambda: S.risk_profile(src, requests, subj, small),
+        "address_book_entries": lambda: S.address_book_entries(src, requests, subj, small),
+        "login_history": lambda: S.login_history(src, requests, subj, small),
     }
+    # Planning a section may run its small hot-key count; the counts are independent jobs, so
+    # they are submitted from a few threads and run side by side.
+    with ThreadPoolExecutor(max_workers=PLANNING_THREADS) as pool:
+        futures = {name: pool.submit(build) for name, build in builders.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def _payload_columns(section: Section, df: DataFrame) -> list[str]:
