@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-MEMORY_ENTRIES = 600_000  # per memory and Python worker, about 100 MB; a full memory starts afresh
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
-_CUT = re.compile(r"(?<=\S) ")
-_WORD_ENDS = re.compile(r"(?<=[^\W_])(?=[^\w\s]|_)|(?<=\S)(?=\s)")
+MEMORY_ENTRIES = 900_000  # per Python worker, about 200 MB; a full memory starts afresh
+_MARK = "\x01"
+# Between a letter or digit and a sign after it, and before white space.
+_CUTS = re.compile(r"(?<=[^\W_])(?=[^\w\s]|_)|(?<=\S)(?=\s)")
+# Texts with any of these need that pattern; in all others every stop, comma, space and newline is such a place.
+_ODD_SPACE = re.compile(r"\s[ \n]")
+_ODD_SIGN = re.compile(r"(?<![^\W_])[.,]")
+
+
+def cut(text: str) -> list[str]:
+    """Pieces of a text that a byte-level BPE encodes independently of each other."""
+    if _MARK in text or _ODD_SPACE.search(text) or _ODD_SIGN.search(text):
+        return _CUTS.split(text)
+    for sign in " \n.,":
+        text = text.replace(sign, _MARK + sign)
+    return text.split(_MARK)
 
 
 class Encoder:
@@ -19,39 +31,24 @@ class Encoder:
 
     For tokenizers that split words as byte-level BPE does: no token spans the start of a run of
     white space, nor the place between a letter or digit and a sign after it.  So a text may be cut
-    before any space that follows a visible character, and each distinct piece, and each distinct
-    word in the pieces, needs encoding only once.  Strings of special tokens count as ordinary text.
+    there, and each distinct piece needs encoding only once.  Strings of special tokens count as
+    ordinary text.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _encode_all(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, pieces: list[str]) -> None:
-        words = [_WORD_ENDS.split(" " + piece) for piece in pieces]
-        new = list({w for found in words for w in found}.difference(self.words))
-        self.words.update(zip(new, self._encode_all(new), strict=True))
-        for piece, found in zip(pieces, words, strict=True):
-            self.pieces[piece] = b"".join([self.words[w] for w in found])
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.pieces) > MEMORY_ENTRIES:
-            self.pieces.clear()
-        if len(self.words) > MEMORY_ENTRIES:
-            self.words.clear()
-        cut = [_CUT.split(t) if _SPACE_AFTER_SPACE.search(t) else t.split(" ") for t in texts]
-        heads = self._encode_all([pieces[0] for pieces in cut])
-        new = {p for pieces in cut for p in pieces[1:]}.difference(self.pieces)
-        if new:
-            self._learn(list(new))
-        known = self.pieces.__getitem__
-        return [head + b"".join(map(known, pieces[1:])) for head, pieces in zip(heads, cut, strict=True)]
+        if len(self.known) > MEMORY_ENTRIES:
+            self.known.clear()
+        pieces = [cut(text) for text in texts]
+        new = list(set().union(*pieces).difference(self.known))
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.known[piece] = array("I", found.ids).tobytes()
+        look_up = self.known.__getitem__
+        return [b"".join(map(look_up, found)) for found in pieces]
 
 
 @lru_cache(maxsize=2)

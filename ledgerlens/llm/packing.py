@@ -32,26 +32,31 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[
     of n tokens costs ``length - n``, or nothing if n is a half or a quarter of ``length``, plus the
     penalty of its end.
     """
-    at, extra = places.tolist(), penalties.tolist()
-    half, quarter = length // 2, length // 4
-    cost, back, index = [0], [0], {0: 0}
+    at = places.tolist()
+    fixed = (length - places + penalties + SEQUENCE).tolist()
+    reach = np.searchsorted(places, places - length).tolist()
+    # The cuts exactly a half or a quarter window back, where there are such; few cuts have one.
+    exact: dict[int, list[int]] = {}
+    for size in (length // 2, length // 4):
+        source = np.minimum(np.searchsorted(places, places - size), len(places) - 1)
+        for j in np.flatnonzero(places[source] == places - size).tolist():
+            exact.setdefault(j, []).append(int(source[j]))
+    cost, back = [0], [0]
     queue = deque([(0, 0)])  # (cost + place, cut): costs ascend, so the first is the best in reach
-    for j, (here, penalty) in enumerate(zip(at[1:], extra[1:], strict=True), 1):
-        while at[queue[0][1]] < here - length:
+    for j in range(1, len(at)):
+        first = reach[j]
+        while queue[0][1] < first:
             queue.popleft()
         best, source = queue[0]
-        best += length - here
-        i = index.get(here - half)
-        if i is not None and cost[i] < best:
-            best, source = cost[i], i
-        i = index.get(here - quarter)
-        if i is not None and cost[i] < best:
-            best, source = cost[i], i
-        best += penalty + SEQUENCE
+        best += fixed[j]
+        if j in exact:
+            for i in exact[j]:
+                whole = cost[i] + fixed[j] + at[j] - length
+                if whole < best:
+                    best, source = whole, i
         cost.append(best)
         back.append(source)
-        index[here] = j
-        best += here
+        best += at[j]
         while queue and queue[-1][0] >= best:
             queue.pop()
         queue.append((best, j))
