@@ -51,20 +51,24 @@ def group_by_buckets(entries: DataFrame, confirm: Callable[[DataFrame], DataFram
     """Groups of items that share buckets and pass a test, as ``components`` returns them.
 
     ``entries``: stored rows (``bucket``, ``id``), several per item.  ``confirm`` takes pairs
-    (``a``, ``b``) and returns those that are links.  First every item is tested against the first
-    item of each of its buckets, which joins a large group of like items with one test for each.
+    (``a``, ``b``) and returns those that are links.  First every item is tested against the most
+    central item of each of its buckets, the one that shares its buckets with most others, which joins
+    a large group of like items with a few tests for each.
     Then, in buckets whose items are still in several groups, the items outside the largest group
     are tested against those of the other groups.  So no link that would join two groups is missed,
     and pairs inside a group are never formed.
     """
-    buckets = stored(entries.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"),
-                     "buckets")
-    stars = stored(entries.join(buckets, "bucket").where("id > first")
-                   .select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "stars")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(entries.join(sizes, "bucket"), "shared-buckets")
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    buckets = stored(shared.join(company, "id").groupBy("bucket").agg(
+        F.max_by("id", F.struct("company", "id")).alias("centre"), F.count("*").alias("n")), "buckets")
+    stars = stored(shared.join(buckets.drop("n"), "bucket").where("id != centre")
+                   .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), "stars")
     links = stored(confirm(stars), "links")
     groups = components(links)
 
-    members = (entries.join(buckets.where("n > 2").select("bucket"), "bucket")
+    members = (shared.where("n > 2").select("bucket", "id")
                .join(groups.withColumnRenamed("node", "id"), "id", "left")
                .select("bucket", "id", F.coalesce("component", "id").alias("own")))
     members = stored(members, "members")

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.linking import group_by_buckets, stored
@@ -17,6 +17,7 @@ from ledgerlens.llm.textstats import Slice, slices, windows, words
 # fewer than LEAST_EQUAL minima once in ten million times.
 BANDS, ROWS = 32, 4
 LEAST_EQUAL = 70
+BROADCAST_BYTES = 16 << 20  # signatures or sets up to this size are sent to all tasks, larger ones shuffled
 _RANDOM = np.random.default_rng(4)
 _FACTORS = _RANDOM.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _RANDOM.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
@@ -59,6 +60,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
+def _light(frame: DataFrame, size: Column) -> DataFrame:
+    """``frame``, stored, to be broadcast if its rows, of ``size`` bytes each, are small in sum."""
+    total = frame.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(frame) if total <= BROADCAST_BYTES else frame
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``; other columns are ignored) by shared word shingles.
 
@@ -78,8 +85,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                    .select("id", "n_shingles", "minima", "bands"), "heads")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        side = lambda name: heads.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                                         F.col("minima").alias(f"minima_{name}"))
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        asked = stored(heads.drop("bands").join(ends, "id", "left_semi"), "asked")
+        side = lambda name: _light(asked.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                                                F.col("minima").alias(f"minima_{name}")), F.lit(8 * BANDS * ROWS))
         equal = F.aggregate(F.zip_with("minima_a", "minima_b", lambda x, y: (x == y).cast("int")), F.lit(0),
                             lambda total, x: total + x)
         likely = stored(pairs.join(side("a"), "a").join(side("b"), "b")
@@ -88,7 +97,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         asked = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = stored(texts.join(asked, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"),
                       "sets")
-        side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
+        side = lambda name: _light(sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}")),
+                                   8 * F.size(f"set_{name}") + 32)
         both = F.size(F.array_intersect("set_a", "set_b"))
         return (likely.join(side("a"), "a").join(side("b"), "b")
                 .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
