@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -21,10 +22,15 @@ TEXTS = [(3, "A first text. With two sentences.\n\nAnd more"), (1, None), (2, ""
          (7, "word " * 9000), (4, "<|endoftext|>"), (5, "é中😀 don't... stop?!")]
 
 
+@cache
+def _plain() -> Tokenizer:
+    tokenizer = Tokenizer.from_str(tokenizer_json())
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def _ids(text, end):
-    plain = Tokenizer.from_str(tokenizer_json())
-    plain.encode_special_tokens = True
-    return plain.encode(text or "", add_special_tokens=False).ids + [end]
+    return _plain().encode(text or "", add_special_tokens=False).ids + [end]
 
 
 def test_encoder_equals_the_tokenizer():
