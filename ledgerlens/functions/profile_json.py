@@ -115,9 +115,11 @@ def _parse(text: Column, names) -> Column:
 
 
 def _is_object_text(text: Column) -> Column:
-    # from_json reads the first JSON value and ignores what follows it; requiring the text to
-    # close with the object's brace rejects trailing garbage after a complete object.
-    return F.regexp_like(text, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
+    # from_json reads the first JSON value and ignores what follows it.  As the first element of a
+    # list that ends in a mark of the text's own, a complete object leaves exactly two elements.
+    mark = F.md5(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    return text.rlike(r"^\s*\{") & (F.size(listed) == 2) & F.coalesce(F.get(listed, F.lit(1)) == mark, F.lit(False))
 
 
 def strict_object(text: Column) -> Column:
@@ -143,7 +145,8 @@ def with_profile_fields(df: DataFrame, content: str = "content", keep: list[str]
     """
     keep = list(df.columns if keep is None else keep)
     top = df.select(*keep, strict_object(F.col(content)).alias("_top"))
-    groups = [_parse(F.col("_top")[g], [leaf for leaf, _ in leaves]).alias(f"_g_{g}") for g, leaves in GROUPS]
+    whole = lambda text: F.when(_is_object_text(text), text)
+    groups = [_parse(whole(F.col("_top")[g]), [leaf for leaf, _ in leaves]).alias(f"_g_{g}") for g, leaves in GROUPS]
     staged = top.select(*keep, *[F.col("_top")[n].alias(n) for n, _ in TOP_FIELDS], *groups)
     leaves = []
     for group, names in GROUPS:

@@ -30,7 +30,7 @@ def as_of_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, ri
         F.col(key).alias("_k"), F.col(right_time).alias("_t"), F.lit(0).alias("_side"), payload.alias("_v"),
         *[tb.alias(f"_tb{i}") for i, tb in enumerate(tie_break)])
     null_v = F.lit(None).cast(r.schema["_v"].dataType)
-    left_rows = left.select(F.col(key).alias("_k"), F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
+    left_rows = left.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
                             null_v.alias("_v"), *[F.lit(None).cast(r.schema[f"_tb{i}"].dataType).alias(f"_tb{i}")
                                                   for i in range(len(tie_break))],
                             F.struct(*[F.col(c) for c in lcols]).alias("_row"))

@@ -10,7 +10,7 @@ copies the (few) left rows of those keys to every salt.  Keys that are not hot j
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key is hot when the right side holds at least this many rows for it.
@@ -48,6 +48,11 @@ def hot_key_values(df: DataFrame, key: str, min_rows: int | None = None, limit:
     return [r[0] for r in hot_keys(df, key, min_rows, limit).select("_hot_key").collect()]
 
 
+def hot_table(spark: SparkSession, keys: list) -> DataFrame:
+    """Known hot keys (accounts or persons) as the table that ``left_join_balanced`` takes."""
+    return spark.createDataFrame([(k, True) for k in keys], "_hot_key bigint, _is_hot boolean")
+
+
 def left_join_balanced(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                        min_rows: int | None = None, buckets: int = SALT_BUCKETS,
                        max_hot_keys: int = MAX_HOT_KEYS, hot: DataFrame | None = None) -> DataFrame:

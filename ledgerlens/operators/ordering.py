@@ -81,8 +81,7 @@ def number_hot_groups(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     runs = ordered.groupBy("_pid", *partition_by).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select("_pid", *partition_by, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # One row per (partition, hot group): bounded by partitions x tracked hot groups.
-    numbered = ordered.join(F.broadcast(runs), ["_pid", *partition_by])
+    numbered = ordered.join(runs, ["_pid", *partition_by])
     return numbered.select(*cols, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int").alias(name))
 
 

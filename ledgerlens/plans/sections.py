@@ -17,9 +17,9 @@ from ledgerlens.functions.codes import decode_channel, decode_new_user, decode_o
 from ledgerlens.functions.identity import age_years, id_birth_date, id_gender
 from ledgerlens.functions.money import freeze_rate
 from ledgerlens.functions.profile_json import FIELD_NAMES, with_profile_fields
-from ledgerlens.operators.joins import (BROADCAST_LEFT_ROWS, hot_key_values, left_join_prefiltered, literal_keys,
-                                       left_join_small_left)
-from ledgerlens.operators.ordering import MAX_HOT_GROUPS, asc, desc, number_hot_groups, number_rows, order_spec
+from ledgerlens.operators.joins import (BROADCAST_LEFT_ROWS, hot_key_values, hot_table, left_join_balanced,
+                                       left_join_prefiltered, left_join_small_left, literal_keys)
+from ledgerlens.operators.ordering import asc, desc, number_hot_groups, number_rows, order_spec
 from ledgerlens.operators.requests import as_requests, filter_requested
 from ledgerlens.sources.tables import Sources
 
@@ -179,11 +179,11 @@ def history_rows(src: Sources, subj: DataFrame, small: bool = False) -> DataFram
     elif not hot:
         j = s.join(bb, F.col("s_person") == F.col("h_person"), "left")
     else:
-        # Requests of persons with very many orders are broadcast into a join that streams the
-        # order book (no shuffle, no skew); all others take a plain shuffle join.
-        hot_req = F.broadcast(s.where(F.col("s_person").isin(hot)).select(REQ).distinct().limit(MAX_HOT_GROUPS))
+        # Requests of persons with very many orders take a salted join, which spreads those orders
+        # over many tasks; all others take a plain shuffle join.
+        hot_req = s.where(F.col("s_person").isin(hot)).select(REQ).distinct()
         cold = s.join(hot_req, REQ, "left_anti").join(bb, F.col("s_person") == F.col("h_person"), "left")
-        warm = left_join_small_left(s.join(hot_req, REQ, "left_semi"), bb, "s_person", "h_person")
+        warm = left_join_balanced(s.join(hot_req, REQ, "left_semi"), bb, "s_person", "h_person", hot=hot_table(src.spark, hot))
         j = cold.withColumn("_hot_req", F.lit(False)).unionByName(warm.withColumn("_hot_req", F.lit(True)))
     sk = src.skus.select(F.col("sku_id").alias("_sku"), "phone_type")
     da = src.delivery_addresses.select(F.col("trade_no").alias("_da_trade"), "address")
@@ -229,9 +229,9 @@ def attach_numbered(s: DataFrame, r: DataFrame, s_key: str, r_key: str, project,
                     name: str = "row_no", keys: list | None = None) -> DataFrame:
     """``s LEFT JOIN r`` on a key, projected by ``project`` and numbered per request.
 
-    Requests with a hot key on ``r`` (a bounded set, found by a partial count of ``r``'s keys)
-    are split off before the join: their subject rows are broadcast into a join that streams
-    ``r`` without a shuffle, and their rows are numbered with a distributed sort.  All other
+    Requests with a hot key on ``r`` (found by a partial count of ``r``'s keys) are split off before
+    the join: they take a salted join, which spreads the key's rows over many tasks, and their rows
+    are numbered with a distributed sort.  All other
     requests take a plain shuffle join and a window per request.  A checked-small subject set
     (``small``) takes the broadcast join and the window.
     """
@@ -240,11 +240,12 @@ def attach_numbered(s: DataFrame, r: DataFrame, s_key: str, r_key: str, project,
     hot = hot_key_values(r, r_key)
     if not hot:
         return number_rows(project(s.join(r, F.col(s_key) == F.col(r_key), "left")), [REQ], order_by, name)
-    hot_req = F.broadcast(s.where(F.col(s_key).isin(hot)).select(REQ).distinct().limit(MAX_HOT_GROUPS))
+    hot_req = s.where(F.col(s_key).isin(hot)).select(REQ).distinct()
     s_hot = s.join(hot_req, REQ, "left_semi")
     s_cold = s.join(hot_req, REQ, "left_anti")
     cold = number_rows(project(s_cold.join(r, F.col(s_key) == F.col(r_key), "left")), [REQ], order_by, name)
-    warm = number_hot_groups(project(left_join_small_left(s_hot, r, s_key, r_key)), [REQ], order_by, name)
+    joined = left_join_balanced(s_hot, r, s_key, r_key, hot=hot_table(s.sparkSession, hot))
+    warm = number_hot_groups(project(joined), [REQ], order_by, name)
     return cold.unionByName(warm)
 
 

@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Partitioned writes keep a few files open at a time instead of sorting all rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Plans here are built from hundreds of expressions; skip per-call call-site capture.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,7 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs keep checkpoints, stream state and intermediate tables there so that a lost executor
     never loses committed work.  When the session names no folder (a local run or a test), a
-    fresh private one is created and registered; a configured folder is never replaced.
+    fresh private one is created and registered; a configured folder is never replaced.  On a
+    cluster without a configured folder this is an error, as executors share no local one.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -48,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ledgerlens-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
