@@ -54,7 +54,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     seeded order of its own, and the last one ends before the document that would exceed the budget.
 
     Returns all columns of ``docs`` for the chosen documents, once for each epoch, and ``mix``, a struct of
-    the levels, ``n_words`` and ``epoch``.  Leaves without a word give nothing.  Copies of a row are
+    the levels, ``n_words`` and ``epoch``, which replaces any column of that name.  Leaves without a word give nothing.  Copies of a row are
     chosen together.
     """
     names = list(levels)
@@ -73,9 +73,9 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
 
     # The last epoch takes the documents up to a cut in its order.  Sums over ranges of the order find
     # the range with the cut, and only that range's documents are then summed one by one.
-    key = F.shiftrightunsigned(F.xxhash64("doc_id", F.col("whole") + F.lit(seed).cast("long")), 64 - KEY_BITS)
+    key = lambda whole: F.shiftrightunsigned(F.xxhash64("doc_id", F.col(whole) + F.lit(seed).cast("long")), 64 - KEY_BITS)
     width = KEY_BITS - BUCKET_BITS
-    keyed = sizes.join(plan, names).select(*names, "rest", "n_words", key.alias("key")).withColumn(
+    keyed = sizes.join(plan, names).select(*names, "rest", "n_words", key("whole").alias("key")).withColumn(
         "range", F.shiftright("key", width))
     upto = Window.partitionBy(*names).orderBy("range")
     ranges = (keyed.groupBy(*names, "rest", "range").agg(F.sum("n_words").alias("n"))
@@ -89,8 +89,10 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     plan = stored(plan.join(cuts, names, "left").select(F.struct(*names).alias("leaf"), "whole", F.coalesce(
         "cut", F.lit((1 << KEY_BITS) - 1)).alias("cut")), "mix-plan")
 
-    placed = docs.withColumn("mix", place)
-    taken = placed.join(plan.alias("p"), F.struct(*(F.col(f"mix.{name}").alias(name) for name in names)) == F.col("p.leaf"))
-    copies = (F.col("p.whole") + (key <= F.col("p.cut")).cast("long")).cast("int")
-    return (taken.withColumn("epoch", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
-            .select(*(placed[c] for c in docs.columns), placed["mix"].withField("epoch", F.col("epoch")).alias("mix")))
+    placed = docs.withColumn("_place", place)
+    leaf = F.struct(*(F.col(f"_place.{name}").alias(name) for name in names))
+    copies = (F.col("p.whole") + (key("p.whole") <= F.col("p.cut")).cast("long")).cast("int")
+    return (placed.join(plan.alias("p"), leaf == F.col("p.leaf"))
+            .withColumn("_epoch", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+            .select(*(placed[c] for c in docs.columns if c != "mix"),
+                    F.col("_place").withField("epoch", F.col("_epoch")).alias("mix")))
