@@ -14,62 +14,68 @@ from pyspark.sql import functions as F
 from ledgerlens.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Components of nodes linked through shared keys.
 
     ``nodes``: column ``node`` (bigint).  ``memberships``: columns ``node`` and ``key`` (string);
     two nodes are linked when they share a key.  Returns ``(node, component)`` where
     ``component`` is the smallest node id of the node's component.
 
-    Each round takes, for every key, the smallest label among its nodes, gives every node the
-    smallest label among its keys, then shortcuts labels through label-of-label (pointer jumping),
-    which brings long chains together in logarithmically many rounds.
+    Each round gives every node the smallest label among its keys' nodes, hands that label to the
+    node that the old label names, and then follows labels one step further.  So whole groups
+    merge at once, and long chains need few rounds.  Labels only fall, so the rounds end.
     """
     shared_dir(nodes.sparkSession)
     edges = memberships.select("node", "key").where(F.col("key").isNotNull()).distinct().checkpoint(eager=True)
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kmin"))
         via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("kmin").alias("kmin"))
-        step = (labels.join(via_keys, "node", "left")
-                .select("node", F.least("label", F.coalesce("kmin", "label")).alias("label")))
+        seen = labels.join(via_keys, "node", "left").select("node", "label", F.least("label", "kmin").alias("low"))
+        roots = seen.groupBy(F.col("label").alias("node")).agg(F.min("low").alias("root_low"))
+        step = (seen.join(roots, "node", "left")
+                .select("node", F.col("label").alias("old"), F.least("low", "root_low").alias("label")))
         jump = step.select(F.col("node").alias("_via"), F.col("label").alias("_jump"))
-        nxt = (step.join(jump, step.label == jump._via, "left")
-               .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-               .checkpoint(eager=True))
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        labels = (step.join(jump, step.label == jump._via, "left")
+                  .select("node", "old", F.least("label", "_jump").alias("label")).checkpoint(eager=True))
+        changed = not labels.where("label != old").isEmpty()
+        labels = labels.drop("old")
+    return labels.select("node", F.col("label").alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
     """PageRank of ``nodes`` (column ``node``) over directed ``edges`` (``src``, ``dst``).
 
     Ranks sum to 1; the rank of nodes without out-edges is spread evenly over all nodes.
-    Iterates until the L1 change of the rank vector is below ``tol``.
+    Iterates until no rank changes by more than the part ``tol`` of itself, so small ranks in a
+    large graph are as exact as large ones; raises an error if ``max_rounds`` do not suffice.
     """
     shared_dir(nodes.sparkSession)
-    v = nodes.select("node").distinct().checkpoint(eager=True)
-    n = v.count()
-    e = edges.select("src", "dst").distinct()
+    e = edges.select("src", "dst").distinct().checkpoint(eager=True)
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     e = e.join(outdeg, "src").checkpoint(eager=True)
-    ranks = v.select("node", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    sinks = F.col("src").isNull().alias("sink")
+    v = nodes.select("node").distinct()
+    v = v.join(e.select("src").distinct(), F.col("node") == F.col("src"), "left").select("node", sinks).checkpoint(eager=True)
+    n, n_sinks = v.agg(F.count(F.lit(1)), F.count_if("sink")).first()
+    if not n:
+        return v.select("node", F.lit(0.0).alias("rank"))
+    ranks, dangling = v.withColumn("rank", F.lit(1.0 / n)), n_sinks / n
     for i in range(1, max_rounds + 1):
-        dangling = (ranks.join(outdeg.withColumnRenamed("src", "node"), "node", "left_anti")
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
-        contrib = (e.join(ranks.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow")))
+        inflow = (e.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
-        nxt = (v.join(contrib, "node", "left")
-               .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
+        new = F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
+        nxt = ranks.join(inflow, "node", "left").select("node", "sink", new.alias("rank"), F.col("rank").alias("old"))
         nxt = nxt.checkpoint(eager=True) if i % checkpoint_every == 0 else nxt.persist()
-        delta = nxt.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        change, dangling = nxt.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+                                   F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0))).first()
+        ranks.unpersist()
         ranks = nxt
-        if delta is not None and delta < tol:
-            break
-    return ranks.select("node", "rank")
+        if change <= tol:
+            result = ranks.select("node", "rank").checkpoint(eager=True)
+            ranks.unpersist()
+            return result
+    raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
 import pandas as pd
 
 from ledgerlens import jobs
+from ledgerlens.operators.graph import connected_components, pagerank
 from ledgerlens.plans import networks as NW
 from ledgerlens.sources.tables import load_sources
 
@@ -145,3 +147,21 @@ def test_contact_graph_rank(spark, odd_dir):
     assert set(got) == set(nodes)
     for node in nodes:
         assert abs(got[node] - r[idx[node]]) <= 1e-3 * r[idx[node]]
+
+
+def test_components_of_a_long_chain(spark):
+    order = list(range(1000))
+    random.Random(5).shuffle(order)
+    chain = [(node, f"k{i + side}") for i, node in enumerate(order) for side in (0, 1)]
+    memberships = spark.createDataFrame(chain + [(2000, "alone"), (2001, None)], "node long, key string")
+    got = connected_components(memberships.select("node"), memberships).collect()
+    assert sorted(map(tuple, got)) == [(i, 0) for i in range(1000)] + [(2000, 2000), (2001, 2001)]
+
+
+def test_ranks_of_small_graphs(spark):
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "node long")
+    edges = spark.createDataFrame([(1, 2), (1, 2), (3, 2)], "src long, dst long")
+    ranks = dict(map(tuple, pagerank(nodes, edges).collect()))
+    assert abs(sum(ranks.values()) - 1) < 1e-6 and abs(ranks[1] - ranks[3]) < 1e-9
+    assert abs(ranks[2] / ranks[1] - 2.7) < 1e-4  # two sources pass on 0.85 of their ranks each
+    assert pagerank(nodes.limit(0), edges.limit(0)).count() == 0
