@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.requests import known_requests
 from ledgerlens.plans import analytics as AN
 from ledgerlens.plans import approx as AP
 from ledgerlens.plans import intake as IN
@@ -18,6 +17,8 @@ from ledgerlens.plans import book_run as BR
 from ledgerlens.plans import documents as DOC
 from ledgerlens.plans import dossier as D
 from ledgerlens.plans import facts as FX
+from ledgerlens.plans import outcomes as OC
+from ledgerlens.plans import screening as SC
 from ledgerlens.plans import sections as S
 from ledgerlens.session import scratch_path, shared_dir
 from ledgerlens.streaming import jobs as ST
@@ -139,9 +140,7 @@ def dossier_cells(spark: SparkSession, tables_dir: str, requests=None, output_di
 
 
 def dossier_section_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    src = _src(spark, tables_dir)
-    known = known_requests(S.requests_for(src), src.rental_orders)
-    return D.section_sizes(D.build_cells(src), known)
+    return D.section_sizes(_src(spark, tables_dir))
 
 
 def newest_order(spark: SparkSession, tables_dir: str) -> str | None:
@@ -272,6 +271,22 @@ def overdue_collection_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AN.overdue_collection_queue(_src(spark, tables_dir))
 
 
+def delinquency_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return OC.delinquency_roll_rates(_src(spark, tables_dir))
+
+
+def collection_call_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return OC.collection_call_effect(_src(spark, tables_dir))
+
+
+def risk_score_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return OC.risk_score_comparison(_src(spark, tables_dir))
+
+
+def profile_identity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SC.profile_identity_check(_src(spark, tables_dir))
+
+
 # Estimates, intake and extracts.
 def approx_devices_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AP.approx_devices_per_account(_src(spark, tables_dir))

@@ -20,6 +20,7 @@ from ledgerlens.functions.display import display_sql, sql_string
 from ledgerlens.functions.profile_json import FIELD_LABELS
 from ledgerlens.operators.requests import known_requests
 from ledgerlens.plans import sections as S
+from ledgerlens.session import shared_dir
 from ledgerlens.sources.tables import Sources
 
 REQ = S.REQ
@@ -144,36 +145,35 @@ def header_cells(known: DataFrame, frames: dict, labels: dict | None = None) ->
                     F.col("h.label").alias("value"), F.col("h.column_name").alias("column_name"))
 
 
-def build_cells(src: Sources, requests=None, as_of: dt.date = S.AS_OF, labels: dict | None = None,
-                materialize_subjects: bool = True, with_columns: bool = False) -> DataFrame:
-    """Every requested order's dossier cells; requests absent from the book get none.
+def _resolve(src: Sources, requests, materialize: bool = True) -> tuple[DataFrame, DataFrame, bool | dict]:
+    """The requested orders that the book has, their subjects, and whether these are few.
+
+    For a handful of orders the last is the subjects' keys, which filter the scans.
 
-    The request-to-person resolution is computed once and, by default, checkpointed to the
-    cluster's shared folder so the fourteen branches reuse it without recomputing its joins.
+    The request-to-person resolution is computed once and, unless ``materialize`` is off,
+    checkpointed to the cluster's shared folder so the fourteen sections reuse it.
     """
-    req = S.requests_for(src, requests)
-    known = known_requests(req, src.rental_orders)
+    known = known_requests(S.requests_for(src, requests), src.rental_orders)
     subj = S.subjects(src, known)
     few = subj.limit(LOCAL_SUBJECTS + 1).collect()
     if len(few) <= LOCAL_SUBJECTS:
         # A handful of orders: keep the resolved subjects as a local table, so every section
         # plans broadcast joins and literal key filters at the scans.
-        spark = src.spark
-        subj = spark.createDataFrame(few, subj.schema)
-        known = spark.createDataFrame(sorted({(r[REQ],) for r in few}), "trade_no string")
-        small = {"trade_no": sorted({r[REQ] for r in few}),
-                 "user_id": sorted({r["user_id"] for r in few if r["user_id"] is not None}),
-                 "risk_user_id": sorted({r["risk_user_id"] for r in few if r["risk_user_id"] is not None})}
-    else:
-        if materialize_subjects:
-            from ledgerlens.session import shared_dir
-
-            shared_dir(src.spark)
-            subj = subj.checkpoint(eager=True)
-        small = S.is_small(subj)
-        if small and materialize_subjects:
-            # The known request set is no larger than the subjects table, so it is bounded too.
-            known = known.checkpoint(eager=True)
+        known = src.spark.createDataFrame(sorted({(r[REQ],) for r in few}), "trade_no string")
+        keys = {"trade_no": sorted({r[REQ] for r in few})}
+        for key in ("user_id", "risk_user_id"):
+            keys[key] = sorted({r[key] for r in few if r[key] is not None})
+        return known, src.spark.createDataFrame(few, subj.schema), keys
+    if materialize:
+        shared_dir(src.spark)
+        subj, known = subj.checkpoint(eager=True), known.checkpoint(eager=True)
+    return known, subj, S.is_small(subj)
+
+
+def build_cells(src: Sources, requests=None, as_of: dt.date = S.AS_OF, labels: dict | None = None,
+                materialize_subjects: bool = True, with_columns: bool = False) -> DataFrame:
+    """Every requested order's dossier cells; requests absent from the book get none."""
+    known, subj, small = _resolve(src, requests, materialize_subjects)
     frames = section_frames(src, known, subj, as_of, small)
     parts = [header_cells(known, frames, labels)]
     for section in LAYOUT:
@@ -198,14 +198,27 @@ def label_cells(src: Sources, requests=None, labels: dict | None = None, heading
                         "column_name", "label", "value")
 
 
-def section_sizes(cells: DataFrame, known: DataFrame) -> DataFrame:
-    """Rows and columns of each of the fourteen sections per known request (0 when empty)."""
-    sizes = cells.groupBy(REQ, "section_no").agg(F.max("row_no").alias("n_rows"), F.max("col_no").alias("n_cols"))
-    grid = known.select(F.col("trade_no").alias(REQ), F.explode(F.sequence(F.lit(1), F.lit(len(LAYOUT)))).alias("section_no"))
-    j = grid.join(sizes, [REQ, "section_no"], "left")
-    return j.select(REQ, F.col("section_no").cast("int"),
-                    F.coalesce(F.col("n_rows"), F.lit(0)).cast("int").alias("n_rows"),
-                    F.coalesce(F.col("n_cols"), F.lit(0)).cast("int").alias("n_cols"))
+def section_sizes(src: Sources, requests=None) -> DataFrame:
+    """Rows and columns of each of the fourteen sections per known request, without building cells.
+
+    A grid has its columns even when it has no rows; an empty bullet section has none.
+    """
+    known, subj, small = _resolve(src, requests)
+    frames = section_frames(src, known, subj, small=small)
+    counts = None
+    for section in LAYOUT:
+        frame = frames[section.query]
+        row_no = F.col("id" if section.query == "address_book_entries" else "row_no")
+        rows = frame.groupBy(REQ).agg(F.max(row_no).cast("int").alias("n_rows")).select(
+            REQ, F.lit(section.number).alias("section_no"), "n_rows")
+        counts = rows if counts is None else counts.unionByName(rows)
+    layout = F.array(*(F.struct(F.lit(s.number).alias("section_no"), F.lit(s.form == "grid").alias("grid"),
+                                F.lit(len(_payload_columns(s, frames[s.query]))).alias("width")) for s in LAYOUT))
+    every = known.select(F.col("trade_no").alias(REQ), F.explode(layout).alias("s")).select(REQ, "s.*")
+    n_rows = F.coalesce("n_rows", F.lit(0))
+    return every.join(counts, [REQ, "section_no"], "left").select(
+        REQ, "section_no", F.when(F.col("grid"), n_rows).otherwise(F.least(n_rows, F.lit(1))).alias("n_rows"),
+        F.when(F.col("grid") | (n_rows > 0), F.col("width")).otherwise(0).alias("n_cols"))
 
 
 def write_cells(cells: DataFrame, path: str, mode: str = "error") -> None:

@@ -14,6 +14,7 @@ ANALYTICS = [
     "overdue_vintage_by_channel", "collection_agent_daily", "calls_after_payoff", "approval_mix_by_channel",
     "status_by_month", "sku_demand_monthly", "deposit_coverage_by_channel", "bureau_score_at_order",
     "overdue_by_bureau_band", "credit_utilization_latest", "overdue_collection_queue",
+    "delinquency_roll_rates", "collection_call_effect", "risk_score_comparison", "profile_identity_check",
 ]
 
 

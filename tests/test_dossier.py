@@ -82,7 +82,7 @@ def test_section_sizes_cover_all_sections(spark, odd_dir):
     src = load_sources(spark, odd_dir)
     known_df = src.rental_orders.select("trade_no").distinct()
     cells = D.build_cells(src)
-    sizes = D.section_sizes(cells, known_df)
+    sizes = D.section_sizes(src)
     rows = sizes.collect()
     n_known = known_df.count()
     assert len(rows) == 14 * n_known
@@ -145,9 +145,10 @@ def test_safe_file_names():
 def test_book_run_resumes_without_loss_or_repeats(spark, odd_dir, tmp_dir):
     src = load_sources(spark, odd_dir)
     out = os.path.join(tmp_dir, "book")
-    assert BR.run_book(src, out, batches=4, stop_after=2) == 2
-    assert BR.run_book(src, out, batches=4, stop_after=1) == 3
-    assert BR.run_book(src, out, batches=4) == 4
+    first = src.rental_orders.where(F.xxhash64("trade_no") % 5 != 0)  # the others join the book later
+    assert BR.run_book(load_sources(spark, odd_dir, rental_orders=first), out, batches=3, stop_after=1) == 1
+    assert BR.run_book(src, out, batches=2) == 3
+    assert BR.run_book(src, out, batches=4) == 3
     got = spark_rows(BR.read_book_cells(spark, out))
     want = spark_rows(D.build_cells(src))
     assert_same(got, want, "book")
