@@ -143,17 +143,21 @@ def test_safe_file_names():
 
 
 def test_book_run_resumes_without_loss_or_repeats(spark, odd_dir, tmp_dir):
-    src = load_sources(spark, odd_dir)
+    orders = load_sources(spark, odd_dir).rental_orders.where(F.xxhash64("trade_no") % 10 == 0)
+    book = load_sources(spark, odd_dir, rental_orders=orders)
+    earlier = load_sources(spark, odd_dir, rental_orders=orders.where(F.xxhash64("trade_no") % 30 != 0))
     out = os.path.join(tmp_dir, "book")
-    first = src.rental_orders.where(F.xxhash64("trade_no") % 5 != 0)  # the others join the book later
-    assert BR.run_book(load_sources(spark, odd_dir, rental_orders=first), out, batches=3, stop_after=1) == 1
-    assert BR.run_book(src, out, batches=2) == 3
-    assert BR.run_book(src, out, batches=4) == 3
-    got = spark_rows(BR.read_book_cells(spark, out))
-    want = spark_rows(D.build_cells(src))
-    assert_same(got, want, "book")
+    assert BR.run_book(earlier, out, batches=2, stop_after=1) == 1
+    done = [r[0] for r in BR.read_book_cells(spark, out).select("request_trade_no").distinct().collect()]
+    assert 0 < len(done) < orders.select("trade_no").distinct().count()
+    # Restarted with another number of batches, after more orders have joined the book.
+    assert BR.run_book(book, out, batches=1) == 2
+    assert BR.run_book(book, out, batches=3) == 2
+    # The history sections (6 and 7) of the first batch are those of its time.
+    settled = ~F.col("request_trade_no").isin(done) | ~F.col("section_no").isin(6, 7)
+    assert_same(spark_rows(BR.read_book_cells(spark, out).where(settled)), spark_rows(D.build_cells(book).where(settled)), "book")
     docs = BR.read_book_documents(spark, out)
-    assert docs.count() == docs.select("request_trade_no").distinct().count()
+    assert docs.count() == docs.select("request_trade_no").distinct().count() == orders.select("trade_no").distinct().count()
 
 
 def test_label_cells_relabel_and_keep_values(spark, odd_dir):
