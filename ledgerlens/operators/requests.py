@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +48,3 @@ def known_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Requests that exist in the order table; only these get a dossier."""
     return requests.join(orders.select(F.col("trade_no").alias("_t")).distinct(),
                          F.col("trade_no") == F.col("_t"), "left_semi")
-
-
-def literal_requests(spark: SparkSession, values: Iterable[str]) -> DataFrame:
-    return as_requests(spark, list(values))

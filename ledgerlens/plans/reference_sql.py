@@ -13,8 +13,3 @@ from importlib import resources
 def reference_sql(name: str) -> str:
     """The SQL text stored for query ``name``."""
     return resources.files("ledgerlens.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-
-
-def available() -> list[str]:
-    folder = resources.files("ledgerlens.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -35,12 +35,3 @@ def read_operational(spark: SparkSession, url: str, table: str, name: str,
     schema = SCHEMAS[name]
     cols = {c.lower(): c for c in df.columns}
     return df.select([F.col(cols[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def write_operational(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                      mode: str = "append") -> None:
-    """Write rows to an operational table over JDBC (used to stage extracts and in round trips)."""
-    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).mode(mode)
-    for key, value in (properties or {}).items():
-        writer = writer.option(key, value)
-    writer.save()

@@ -110,12 +110,6 @@ class Sources:
             return self[name]
         raise AttributeError(name)
 
-    def with_tables(self, **tables: DataFrame) -> "Sources":
-        """A copy in which the given tables replace the stored ones (used by incremental runs)."""
-        merged = dict(self.overrides)
-        merged.update(tables)
-        return Sources(self.spark, self.base_dir, merged)
-
 
 def load_sources(spark: SparkSession, base_dir: str | None = None, **tables: DataFrame) -> Sources:
     """Sources read from ``base_dir`` with any explicitly given DataFrames taking precedence."""
