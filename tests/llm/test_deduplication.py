@@ -110,3 +110,22 @@ def test_documents_without_their_duplicate_lines(spark, lines):
     assert found.columns == ["doc_id", "text", "kept"]
     assert {r.doc_id: r.text for r in found.collect()} == {
         1: lines[0][1], 2: "short line\nonly here are these words", 4: None, 5: ""}
+
+
+def _edited(line: str, edits: int, chosen: random.Random) -> str:
+    letters = list(line)
+    for _ in range(edits):
+        at, kind = chosen.randrange(len(letters)), chosen.randrange(3)
+        letters[at:at + (kind != 0)] = [] if kind == 1 else [chosen.choice("klmnopqrst")]
+    return "".join(letters)
+
+
+def test_short_lines_are_linked_up_to_a_tenth_of_edits(spark):
+    chosen, texts = random.Random(8), []
+    for i in range(400):
+        line = " ".join(_prose(1000 + i, 5 + i % 36))
+        texts += [(2 * i, line), (2 * i + 1, _edited(line, 1 if i % 2 else max(1, len(line) // 11), chosen))]
+    found = {r.doc_id: r.keep_doc_id for r in duplicate_lines(_frame(spark, texts)).collect()}
+    near = [i for i in range(0, 800, 2) if i + 1 in found]  # an edit may join two of five words
+    assert len(near) > 380 and all(found[i] == i for i in near)
+    assert sum(found[i + 1] == i for i in near) >= 0.99 * len(near)
