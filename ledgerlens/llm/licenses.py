@@ -1,19 +1,20 @@
-"""Licence recognition: known licence sentences, then rules over their order."""
+"""Licence recognition: known licence phrases anywhere in a text, then rules over their order."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sentences of public licences and licence notices in normal form (lower-case words and numbers),
-# with a short identifier for each.
+# Sentences of public licences and licence notices, or the part of them that is always the same, in
+# normal form (lower-case words and numbers), with a short identifier for each.
 SENTENCES = {
-    "licensed under the apache license version 2 0": "apache-notice",
-    "licensed under the apache license version 2 0 the license": "apache-notice",
+    "under the apache license version 2 0": "apache-notice",
+    "under the terms of the apache license version 2 0": "apache-notice",
+    "under the apache 2 0 license": "apache-notice",
     "you may not use this file except in compliance with the license": "apache-compliance",
     "you may obtain a copy of the license at": "apache-copy",
-    "released under the mit license": "mit-notice",
-    "licensed under the mit license": "mit-notice",
+    "under the mit license": "mit-notice",
+    "under the terms of the mit license": "mit-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction including without limitation the "
     "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
@@ -26,24 +27,45 @@ SENTENCES = {
     "disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
     "disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-    "products derived from this software without specific prior written permission": "bsd-names",
-    "this work is licensed under the gnu general public license version 3": "gpl3-notice",
-    "this work is licensed under the gnu general public license version 2": "gpl2-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 3 of the license or at your option any later "
-    "version": "gpl3-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 2 of the license or at your option any later "
-    "version": "gpl2-later",
-    "licensed under cc by nc 4 0": "cc-by-nc-notice",
-    "licensed under cc by 4 0": "cc-by-notice",
-    "licensed under cc by sa 4 0": "cc-by-sa-notice",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-notice",
-    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa-notice",
-    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc-notice",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without "
+    "specific prior written permission": "bsd-names",
+    "subject to the terms of the mozilla public license v 2 0": "mpl-notice",
+    "under the mozilla public license version 2 0": "mpl-notice",
+    "under the terms of the mozilla public license version 2 0": "mpl-notice",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "under the isc license": "isc-notice",
+    "waived all copyright and related or neighboring rights to": "cc0-waiver",
+    "under cc0 1 0": "cc0-notice",
+    "cc0 1 0 universal": "cc0-notice",
+    "free and unencumbered software released into the public domain": "unlicense-grant",
+    "under the unlicense": "unlicense-notice",
 }
 
+# The GNU licences and their versions, each with a notice for this version only and one for later ones too.
+GNU = (("gpl2", "GPL-2.0", "general", "2"), ("gpl3", "GPL-3.0", "general", "3"), ("lgpl2", "LGPL-2.0", "library general", "2"),
+       ("lgpl21", "LGPL-2.1", "lesser general", "2 1"), ("lgpl3", "LGPL-3.0", "lesser general", "3"),
+       ("agpl3", "AGPL-3.0", "affero general", "3"))
+for _id, _, _kind, _version in GNU:
+    for _start in ("under the", "under the terms of the"):
+        _licence = f"{_start} gnu {_kind} public license"
+        _published = f"{_licence} as published by the free software foundation"
+        SENTENCES |= {f"{_licence} version {_version}": f"{_id}-notice", f"{_published} version {_version}": f"{_id}-notice"}
+        for _later in ("or later", "or any later version", "or at your option any later version"):
+            SENTENCES |= {f"{_licence} version {_version} {_later}": f"{_id}-later",
+                          f"{_published} either version {_version} {_later}": f"{_id}-later",
+                          f"{_published} either version {_version} of the license {_later}": f"{_id}-later"}
+
+# The Creative Commons licences by the terms they add to attribution.
+CREATIVE_COMMONS = {"nc-nd": "noncommercial noderivatives", "nc-sa": "noncommercial sharealike", "nc": "noncommercial",
+                    "nd": "noderivatives", "sa": "sharealike", "": ""}
+for _terms, _names in CREATIVE_COMMONS.items():
+    _id = "-".join(filter(None, ("cc-by", _terms, "notice")))
+    _short, _long = " ".join(f"cc by {_terms}".replace("-", " ").split()), f"creative commons attribution {_names}".strip()
+    SENTENCES |= {f"licensed under {start}{name} 4 0": _id for start in ("", "a ", "the ") for name in (_short, _long)}
+
 # Licences by the sentences that state them, in this order.  Rules are tried from the first on, and
 # what one has matched is no longer there for the next: three-clause BSD stands before two-clause.
 RULES = (
@@ -54,17 +76,21 @@ RULES = (
     ("Apache-2.0", ("apache-notice", "apache-compliance", "apache-copy")),
     ("Apache-2.0", ("apache-notice", "apache-compliance")),
     ("Apache-2.0", ("apache-notice",)),
-    ("GPL-3.0-or-later", ("gpl3-later",)),
-    ("GPL-2.0-or-later", ("gpl2-later",)),
-    ("GPL-3.0-only", ("gpl3-notice",)),
-    ("GPL-2.0-only", ("gpl2-notice",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
-    ("CC-BY-4.0", ("cc-by-notice",)),
+    *((f"{name}-or-later", (f"{key}-later",)) for key, name, _, _ in reversed(GNU)),
+    *((f"{name}-only", (f"{key}-notice",)) for key, name, _, _ in reversed(GNU)),
+    ("MPL-2.0", ("mpl-notice",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-notice",)),
+    *((f"CC-BY-{terms.upper()}-4.0".replace("--", "-"), ("-".join(filter(None, ("cc-by", terms, "notice"))),))
+      for terms in CREATIVE_COMMONS),
+    ("CC0-1.0", ("cc0-waiver",)),
+    ("CC0-1.0", ("cc0-notice",)),
+    ("Unlicense", ("unlicense-grant",)),
+    ("Unlicense", ("unlicense-notice",)),
 )
 
-# Every known sentence holds one of these, so a text with none needs no splitting.
-STEMS = ("licen", "permission", "redistribut")
+# Every known sentence holds one of these, so a text with none needs no search.
+STEMS = ("licen", "permission", "redistribut", "cc0", "waived", "unencumbered")
 
 
 def _normal(sentence: Column) -> Column:
@@ -74,17 +100,14 @@ def _normal(sentence: Column) -> Column:
 def licence_sentences(text: Column) -> Column:
     """The identifiers of the known sentences of a text, in order.
 
-    Sentences end at a full stop before white space, or at an empty line, and may be wrapped over
-    lines; one that is not known as a whole is looked up line by line, for notices that follow a
-    heading without a full stop.
+    They are found as sequences of words, whatever stands before or after them and however the lines
+    are wrapped or marked as comments.  Where several begin at the same word, the longest counts.
     """
     known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
-    lines = lambda s: F.transform(F.split(s, "\n"), lambda line: F.try_element_at(known, _normal(line)))
-    look_up = lambda s: F.transform(F.array(F.try_element_at(known, _normal(s))),
-                                    lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(lines(s)))
-    sentences = F.split(text, r"(?<=[.:!?])\s+|\n\s*\n")
-    likely = F.filter(sentences, lambda s: _has_stem(s))
-    return F.filter(F.flatten(F.flatten(F.transform(likely, look_up))), lambda x: x.isNotNull())
+    any_known = "|".join(sorted(SENTENCES, key=len, reverse=True))
+    words = F.concat(F.lit(" "), _normal(text), F.lit(" "))
+    found = F.regexp_extract_all(words, F.lit(f"(?<= )({any_known})(?= )"), F.lit(1))
+    return F.transform(found, lambda sentence: F.try_element_at(known, sentence))
 
 
 def _has_stem(text: Column) -> Column:

@@ -52,6 +52,33 @@ def test_licences_follow_the_order_of_sentences(spark):
     assert [r.doc_id for r in found if r.unclear] == [6]
 
 
+def test_official_licence_notices_are_found_inside_a_text(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} Public License "
+           "as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version.")
+    texts = {
+        gnu.format("General", 3): "GPL-3.0-or-later",
+        gnu.format("General", 2).replace("software:", "software;").replace("\n", "\n * "): "GPL-2.0-or-later",
+        gnu.format("Lesser General", 2.1): "LGPL-2.1-or-later",
+        gnu.format("Affero General", 3): "AGPL-3.0-or-later",
+        "This project is released under the MIT License.": "MIT",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0": "Apache-2.0",
+        '# Licensed under the Apache\n# License, Version 2.0 (the "License");\n# you may not use this file except\n# in compliance '
+        "with the License.": "Apache-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "MPL-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        "To the extent possible under law, A. Writer has waived all copyright and related or neighboring rights to This Work.": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.":
+            "CC-BY-NC-ND-4.0",
+        "The photos are licensed under CC BY 4.0.": "CC-BY-4.0",
+    }
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licences for r in found] == [[name] for name in texts.values()]
+    assert not any(r.unclear for r in found)
+
+
 def test_urls_are_judged_as_of_their_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     changes = [("bad.example", day(5), True), ("bad.example", day(10), False), ("ok.example/ads/", day(1), True), (None, day(1), True)]
