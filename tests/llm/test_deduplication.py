@@ -129,3 +129,9 @@ def test_short_lines_are_linked_up_to_a_tenth_of_edits(spark):
     near = [i for i in range(0, 800, 2) if i + 1 in found]  # an edit may join two of five words
     assert len(near) > 380 and all(found[i] == i for i in near)
     assert sum(found[i + 1] == i for i in near) >= 0.99 * len(near)
+
+
+def test_long_lines_are_linked_up_to_a_tenth_of_edits(spark):
+    line = " ".join(_prose(5, 1_000))
+    texts = [(1, line), (2, _edited(line, 400, random.Random(9)))]
+    assert {r.doc_id: r.keep_doc_id for r in duplicate_lines(_frame(spark, texts)).collect()} == {1: 1, 2: 1}
