@@ -26,7 +26,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of five words or more, with the near-equal line that stays in its place."""
+    """Every line of five words or more, or as long without spaces, with the near-equal line that stays in its place."""
     return line_dedup.duplicate_lines(_table(spark, folder, "documents"))
 
 

@@ -135,3 +135,10 @@ def test_long_lines_are_linked_up_to_a_tenth_of_edits(spark):
     line = " ".join(_prose(5, 1_000))
     texts = [(1, line), (2, _edited(line, 400, random.Random(9)))]
     assert {r.doc_id: r.keep_doc_id for r in duplicate_lines(_frame(spark, texts)).collect()} == {1: 1, 2: 1}
+
+
+def test_copies_do_not_survive_by_their_short_lines(spark):
+    text, chinese = "A heading\n" + " ".join(_prose(7, 30)) + "\nThe end", "这是一个没有空格的长句子用来测试"
+    texts = [(1, text), (2, text), (3, "The end"), (4, "A heading\nof its own"), (5, chinese), (6, f"{chinese}。\n新"), (7, "***")]
+    found = {r.doc_id: r.text for r in without_duplicate_lines(_frame(spark, texts)).collect()}
+    assert found == {1: text, 4: "A heading\nof its own", 5: chinese, 6: "新", 7: "***"}
