@@ -22,8 +22,8 @@ def validity(changes: DataFrame) -> DataFrame:
 
 
 def entry_keys(url: Column) -> Column:
-    """All entries that would cover a URL: its host, the domains above it, and the host with each
-    leading part of the path, such as ``shop.example.org/sale/``."""
+    """All entries that would cover a URL: its host, the domains above it, and the host with a
+    slash and each leading part of the path, such as ``shop.example.org/`` and ``shop.example.org/sale/``."""
     host = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
     path = F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*/([^?#]*)", 1)
     host = F.lower(F.regexp_replace(host, r"\.$", ""))
@@ -31,7 +31,7 @@ def entry_keys(url: Column) -> Column:
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     paths = F.transform(folders, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(folders, 1, i + 1), "/"),
                                                        F.when(i + 1 < F.size(folders), "/").otherwise("")))
-    return F.when(host != "", F.array_distinct(F.concat(domains, paths)))
+    return F.when(host != "", F.array_distinct(F.concat(domains, F.array(F.concat(host, F.lit("/"))), paths)))
 
 
 def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:

@@ -89,6 +89,14 @@ def test_urls_are_judged_as_of_their_fetch(spark):
     assert len(found) == 7 and {r.page_id for r in found if r.blocked} == {2, 4}
 
 
+def test_a_host_with_a_slash_covers_all_its_pages(spark):
+    day = dt.datetime(2024, 1, 1)
+    pages = [(1, "http://bad.example/a/b?q", day), (2, "http://bad.example", day), (3, "http://www.bad.example/a", day)]
+    found = filter_captures(spark.createDataFrame(pages, "page_id long, url string, fetched_at timestamp"),
+                            spark.createDataFrame([("bad.example/", day, True)], "entry string, changed_at timestamp, listed boolean"))
+    assert {r.page_id for r in found.collect() if r.blocked} == {1, 2}
+
+
 def test_mix_reaches_its_weights_and_passes_shortages_on(spark):
     rows = [(i, "w " * 10, "a" if i < 600 else "b", "x" if i % 2 else None, 1, 2, 3, 4) for i in range(700)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, mix int, epoch int, whole int, cut int")
