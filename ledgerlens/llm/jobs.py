@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (exact_dedup, licenses, line_dedup, mixing, near_dedup, packing, quality_classifier,
+from ledgerlens.llm import (byte_pairs, exact_dedup, licenses, line_dedup, mixing, near_dedup, packing, quality_classifier,
                             quality_rules, token_files)
 from ledgerlens.session import scratch_path
 
@@ -67,6 +67,14 @@ def corpus_token_files(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
 
 
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode all documents, with digests of the ids and of the text that comes back."""
+    encoded = byte_pairs.encode_documents(_table(spark, folder, "documents"), tokenizer_json())
+    return byte_pairs.decode_documents(encoded, tokenizer_json()).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def packed_sequences(docs: DataFrame) -> DataFrame:
     """Documents packed into sequences of 2,048 tokens, one row per piece."""
     return packing.pack_documents(docs, tokenizer_json(), end_id=1, length=2048)
