@@ -26,6 +26,11 @@ def _library() -> Tokenizer:
     return Tokenizer.from_str(tokenizer_json())
 
 
+@cache
+def _coder() -> BytePairs:
+    return byte_pairs(tokenizer_json())
+
+
 def _ids(data: bytes) -> list[int]:
     return np.frombuffer(data, "<u4").tolist()
 
@@ -39,29 +44,29 @@ def _texts(n: int) -> list[str]:
 
 def test_ids_and_texts_equal_the_library():
     texts = _texts(4000)
-    found = byte_pairs(tokenizer_json()).encode(texts)
+    found = _coder().encode(texts)
     expected = _library().encode_batch(texts, add_special_tokens=False)
     assert [_ids(x) for x in found] == [x.ids for x in expected]
-    assert [byte_pairs(tokenizer_json()).decode(x) for x in found] == texts
+    assert [_coder().decode(x) for x in found] == texts
 
 
 def test_ids_that_are_no_text_decode_alike():
     chosen = random.Random(6)
     for _ in range(2000):
         ids = chosen.choices(range(50257), k=6)
-        assert byte_pairs(tokenizer_json()).decode(np.array(ids, "<u4").tobytes()) == _library().decode(
+        assert _coder().decode(np.array(ids, "<u4").tobytes()) == _library().decode(
             ids, skip_special_tokens=False)
 
 
 def test_words_are_split_alike_around_every_character():
-    coder, splitter = byte_pairs(tokenizer_json()), ByteLevel(add_prefix_space=False)
+    coder, splitter = _coder(), ByteLevel(add_prefix_space=False)
     for point in [*range(0x3000), *range(0x3000, 0xD800, 7), *range(0xE000, 0x110000, 61)]:
         text = f"a{chr(point)}1{chr(point)}! b"
         assert coder.words(text) == [text[a:b] for _, (a, b) in splitter.pre_tokenize_str(text)], hex(point)
 
 
 def test_neighbours_stay_apart_exactly_if_merging_keeps_them():
-    coder, chosen = byte_pairs(tokenizer_json()), random.Random(7)
+    coder, chosen = _coder(), random.Random(7)
     short = [token for token in coder.tokens.values() if len(coder.bytes_of[token]) < 5]
     a, b = np.array(chosen.choices(short, k=20000)), np.array(chosen.choices(short, k=20000))
     merged = [coder.merge(coder.bytes_of[x] + coder.bytes_of[y]) == [x, y] for x, y in zip(a.tolist(), b.tolist())]
