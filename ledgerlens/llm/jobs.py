@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (byte_pairs, exact_dedup, licenses, line_dedup, mixing, near_dedup, packing, quality_classifier,
-                            quality_rules, token_files)
+                            quality_rules, source_audit, token_files)
 from ledgerlens.session import scratch_path
 
 # Target shares of the training mix.  Sources of a language count alike.
@@ -75,6 +75,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from the others of its language, and its most over-represented terms."""
+    return source_audit.audit_sources(_table(spark, folder, "documents"))
+
+
 def packed_sequences(docs: DataFrame) -> DataFrame:
     """Documents packed into sequences of 2,048 tokens, one row per piece."""
     return packing.pack_documents(docs, tokenizer_json(), end_id=1, length=2048)
