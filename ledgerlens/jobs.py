@@ -14,6 +14,7 @@ from ledgerlens.plans import approx as AP
 from ledgerlens.plans import intake as IN
 from ledgerlens.plans import networks as NW
 from ledgerlens.plans import book_run as BR
+from ledgerlens.plans import defaulters as DF
 from ledgerlens.plans import documents as DOC
 from ledgerlens.plans import dossier as D
 from ledgerlens.plans import facts as FX
@@ -287,6 +288,10 @@ def profile_identity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SC.profile_identity_check(_src(spark, tables_dir))
 
 
+def known_defaulter_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DF.known_defaulter_screening(_src(spark, tables_dir))
+
+
 # Estimates, intake and extracts.
 def approx_devices_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AP.approx_devices_per_account(_src(spark, tables_dir))
