@@ -77,23 +77,25 @@ def section_frames(src: Sources, requests: DataFrame, subj: DataFrame, as_of: dt
                    small: bool = False) -> dict:
     """The fourteen section DataFrames for ``requests``, sharing one subjects table and history.
 
+    Of bullet sections, which show one row, only first rows are built.
+
     ``small`` (a checked bound on the subjects' row count) selects broadcast joins, so a
     one-order dossier filters every source where it is scanned instead of shuffling it.
     """
-    history = S.history_rows(src, subj, small)
+    history = S.person_history(src, subj, small)
     builders = {
         "order_profile": lambda: S.order_profile(src, requests, as_of, small),
-        "declared_contacts": lambda: S.declared_contacts(src, requests, subj, small),
+        "declared_contacts": lambda: S.declared_contacts(src, requests, subj, small, first_only=True),
         "repayment_schedule": lambda: S.repayment_schedule(src, requests, small),
         "collection_calls": lambda: S.collection_calls(src, requests, small),
         "approval_history": lambda: S.approval_history(src, requests, small),
         "application_history": lambda: S.application_history(src, requests, subj, history, small),
         "address_history": lambda: S.address_history(src, requests, subj, history, small),
         "credit_evaluation_history": lambda: S.credit_evaluation_history(src, requests, subj, small),
-        "account_credit_profile": lambda: S.account_credit_profile(src, requests, subj, small),
+        "account_credit_profile": lambda: S.account_credit_profile(src, requests, subj, small, first_only=True),
         "bureau_a_scores": lambda: S.bureau_a_scores(src, requests, subj, small),
         "bureau_b_scores": lambda: S.bureau_b_scores(src, requests, subj, small),
-        "risk_profile": lambda: S.risk_profile(src, requests, subj, small),
+        "risk_profile": lambda: S.risk_profile(src, requests, subj, small, first_only=True),
         "address_book_entries": lambda: S.address_book_entries(src, requests, subj, small),
         "login_history": lambda: S.login_history(src, requests, subj, small),
     }

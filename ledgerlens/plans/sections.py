@@ -9,8 +9,9 @@ de-duplicated.  Each section numbers its rows per request in a fixed, fully spec
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import decode_channel, decode_new_user, decode_order_type, decode_trade_status
@@ -19,7 +20,7 @@ from ledgerlens.functions.money import freeze_rate
 from ledgerlens.functions.profile_json import FIELD_NAMES, with_profile_fields
 from ledgerlens.operators.joins import (BROADCAST_LEFT_ROWS, hot_key_values, hot_table, left_join_balanced,
                                        left_join_prefiltered, left_join_small_left, literal_keys)
-from ledgerlens.operators.ordering import asc, desc, number_hot_groups, number_rows, order_spec
+from ledgerlens.operators.ordering import asc, desc, first_rows, number_hot_groups, number_rows, order_spec
 from ledgerlens.operators.requests import as_requests, filter_requested
 from ledgerlens.sources.tables import Sources
 
@@ -162,35 +163,30 @@ def _person_orders(src: Sources, persons: list | None = None) -> DataFrame:
                      "freeze_cash", "cash", "approve_status", "status")
 
 
-def history_rows(src: Sources, subj: DataFrame, small: bool = False) -> DataFrame:
-    """Subject rows joined to every order of the same person (one hop) with product and address.
+@dataclass
+class History:
+    """Every order of the persons behind the requested orders, with product and address.
 
-    The person key is the join key; a person with very many orders is salted across tasks.
-    A NULL person matches nothing and keeps one placeholder row.
+    ``rows`` has one row per order row, person and address, keyed by ``h_person``.  ``hot`` are the
+    persons with very many orders.
     """
-    s = subj.select(REQ, F.col("risk_user_id").alias("s_person"))
+
+    rows: DataFrame
+    hot: list
+
+
+def person_history(src: Sources, subj: DataFrame, small: bool = False) -> History:
+    """The orders of each person; of a checked-small subject set (``small``) only its persons' orders."""
     persons = _keys(small, "risk_user_id")
     if small and persons is None:
-        persons = literal_keys(s, "s_person")
-    bb = _person_orders(src, persons)
-    hot = [] if small else hot_key_values(bb, "h_person")
-    if small:
-        j = left_join_small_left(s, bb, "s_person", "h_person", persons)
-    elif not hot:
-        j = s.join(bb, F.col("s_person") == F.col("h_person"), "left")
-    else:
-        # Requests of persons with very many orders take a salted join, which spreads those orders
-        # over many tasks; all others take a plain shuffle join.
-        hot_req = s.where(F.col("s_person").isin(hot)).select(REQ).distinct()
-        cold = s.join(hot_req, REQ, "left_anti").join(bb, F.col("s_person") == F.col("h_person"), "left")
-        warm = left_join_balanced(s.join(hot_req, REQ, "left_semi"), bb, "s_person", "h_person", hot=hot_table(src.spark, hot))
-        j = cold.withColumn("_hot_req", F.lit(False)).unionByName(warm.withColumn("_hot_req", F.lit(True)))
+        persons = literal_keys(subj, "risk_user_id")
+    orders = _person_orders(src, persons)
+    hot = [] if small else hot_key_values(orders, "h_person")
     sk = src.skus.select(F.col("sku_id").alias("_sku"), "phone_type")
     da = src.delivery_addresses.select(F.col("trade_no").alias("_da_trade"), "address")
-    j = j.join(sk, j.id_sku == sk._sku, "left").join(da, j.trade_no == da._da_trade, "left")
-    flag = ["_hot_req"] if "_hot_req" in j.columns else []
-    return j.select(REQ, "dt_created", "channel_id", "order_type", "phone_type", "freeze_cash", "cash",
-                    "status", "approve_status", "address", *flag)
+    rows = orders.join(sk, orders.id_sku == sk._sku, "left").join(da, orders.trade_no == da._da_trade, "left")
+    return History(rows.select("h_person", "dt_created", "channel_id", "order_type", "phone_type", "freeze_cash", "cash",
+                               "status", "approve_status", "address"), hot)
 
 
 APPLICATION_COLUMNS = ["dt_created", "channel_name", "order_type", "phone_type", "freeze_cash", "cash",
@@ -198,26 +194,60 @@ APPLICATION_COLUMNS = ["dt_created", "channel_name", "order_type", "phone_type",
 ADDRESS_COLUMNS = ["dt_created", "trade_status", "approve_status", "address"]
 
 
+def _copy_to_orders(subj: DataFrame, rows: DataFrame, columns: list[str], hot: list, small: bool,
+                    absent: dict[str, Column]) -> DataFrame:
+    """Each request's history from the ``rows`` of its persons (``h_person`` and ``columns``), oldest day first.
+
+    A person's rows are sorted and numbered once, and copied to all of their orders.  Only requests
+    with several subject rows, such as an account of two persons, are numbered on their own.
+    Requests without a match keep one row, null but for the columns in ``absent``.
+    """
+    order = order_spec([asc(F.to_date("dt_created"))], columns)
+    s = subj.select(REQ, F.col("risk_user_id").alias("s_person"))
+    filled = [F.when(F.col("h_person").isNull(), absent[c]).otherwise(F.col(c)).alias(c) if c in absent else F.col(c)
+              for c in columns]
+    if small:
+        joined = left_join_small_left(s, rows, "s_person", "h_person", _keys(small, "risk_user_id"))
+        return number_rows(joined.select(REQ, *filled), [REQ], order).select(REQ, "row_no", *columns)
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        if not hot:
+            return left.join(right, F.col("s_person") == F.col("h_person"), "left")
+        return left_join_balanced(left, right, "s_person", "h_person", hot=hot_table(subj.sparkSession, hot))
+
+    s = s.withColumn("_subjects", F.count(F.lit(1)).over(Window.partitionBy(REQ)))
+    hot_persons = subj.sparkSession.createDataFrame([(p,) for p in hot], "h_person long") if hot else None
+    numbered = number_rows(rows, ["h_person"], order, hot_groups=hot_persons)
+    single = join(s.where("_subjects = 1"), numbered).select(REQ, F.coalesce("row_no", F.lit(1)).alias("row_no"), *filled)
+    several = join(s.where("_subjects > 1"), rows).select(REQ, "s_person", *filled)
+    if hot:
+        hot_requests = s.where(F.col("s_person").isin(hot)).select(REQ).distinct()
+        crowded = number_hot_groups(several.join(hot_requests, REQ, "left_semi").select(REQ, *columns), [REQ], order)
+        several = number_rows(several.join(hot_requests, REQ, "left_anti").select(REQ, *columns), [REQ], order).unionByName(crowded)
+    else:
+        several = number_rows(several.select(REQ, *columns), [REQ], order)
+    return single.unionByName(several).select(REQ, "row_no", *columns)
+
+
 def application_history(src: Sources, requests=None, subj: DataFrame | None = None,
-                        history: DataFrame | None = None, small: bool = False) -> DataFrame:
+                        history: History | None = None, small: bool = False) -> DataFrame:
     """Section 6: all orders of the person across their accounts, oldest day first."""
     subj = subjects(src, requests) if subj is None else subj
-    h = history_rows(src, subj, small) if history is None else history
-    out = h.select(REQ, "dt_created", decode_channel("channel_id").alias("channel_name"),
-                   decode_order_type("order_type").alias("order_type"), "phone_type", "freeze_cash", "cash",
-                   decode_trade_status("status").alias("trade_status"), "approve_status",
-                   *[c for c in h.columns if c == "_hot_req"])
-    return _finish(out, APPLICATION_COLUMNS, first=[asc(F.to_date("dt_created"))])
+    h = person_history(src, subj, small) if history is None else history
+    rows = h.rows.select("h_person", "dt_created", decode_channel("channel_id").alias("channel_name"),
+                         decode_order_type("order_type").alias("order_type"), "phone_type", "freeze_cash", "cash",
+                         decode_trade_status("status").alias("trade_status"), "approve_status")
+    none = {"channel_name": decode_channel(F.lit(None)), "order_type": decode_order_type(F.lit(None))}
+    return _copy_to_orders(subj, rows, APPLICATION_COLUMNS, h.hot, small, none)
 
 
 def address_history(src: Sources, requests=None, subj: DataFrame | None = None,
-                    history: DataFrame | None = None, small: bool = False) -> DataFrame:
+                    history: History | None = None, small: bool = False) -> DataFrame:
     """Section 7: the same rows as section 6 with the delivery address, oldest day first."""
     subj = subjects(src, requests) if subj is None else subj
-    h = history_rows(src, subj, small) if history is None else history
-    out = h.select(REQ, "dt_created", decode_trade_status("status").alias("trade_status"), "approve_status", "address",
-                   *[c for c in h.columns if c == "_hot_req"])
-    return _finish(out, ADDRESS_COLUMNS, first=[asc(F.to_date("dt_created"))])
+    h = person_history(src, subj, small) if history is None else history
+    rows = h.rows.select("h_person", "dt_created", decode_trade_status("status").alias("trade_status"), "approve_status", "address")
+    return _copy_to_orders(subj, rows, ADDRESS_COLUMNS, h.hot, small, {})
 
 
 def _keys(small, column: str):
@@ -226,7 +256,7 @@ def _keys(small, column: str):
 
 
 def attach_numbered(s: DataFrame, r: DataFrame, s_key: str, r_key: str, project, order_by, small=False,
-                    name: str = "row_no", keys: list | None = None) -> DataFrame:
+                    name: str = "row_no", keys: list | None = None, hot: list | None = None) -> DataFrame:
     """``s LEFT JOIN r`` on a key, projected by ``project`` and numbered per request.
 
     Requests with a hot key on ``r`` (found by a partial count of ``r``'s keys) are split off before
@@ -237,7 +267,7 @@ def attach_numbered(s: DataFrame, r: DataFrame, s_key: str, r_key: str, project,
     """
     if small:
         return number_rows(project(left_join_small_left(s, r, s_key, r_key, keys)), [REQ], order_by, name)
-    hot = hot_key_values(r, r_key)
+    hot = hot_key_values(r, r_key) if hot is None else hot
     if not hot:
         return number_rows(project(s.join(r, F.col(s_key) == F.col(r_key), "left")), [REQ], order_by, name)
     hot_req = s.where(F.col(s_key).isin(hot)).select(REQ).distinct()
@@ -250,11 +280,19 @@ def attach_numbered(s: DataFrame, r: DataFrame, s_key: str, r_key: str, project,
 
 
 def _attach_finish(subj: DataFrame, right: DataFrame, subject_key: str, right_key: str, columns: list[str],
-                   first=(), small: bool = False) -> DataFrame:
+                   first=(), small: bool = False, first_only: bool = False) -> DataFrame:
+    """The section's rows; with ``first_only`` at least each request's first row.
+
+    A request's first row is the first row of one of its persons or accounts, so only those need to
+    be joined, and no key is hot.
+    """
     s = subj.select(REQ, F.col(subject_key).alias("_s_key"))
     r = right.withColumnRenamed(right_key, "_r_key")
-    out = attach_numbered(s, r, "_s_key", "_r_key", lambda j: j.select(REQ, *columns),
-                          order_spec(list(first), columns), small, keys=_keys(small, subject_key))
+    order = order_spec(list(first), columns)
+    if first_only:
+        r = first_rows(r.where("_r_key IS NOT NULL"), ["_r_key"], order)
+    out = attach_numbered(s, r, "_s_key", "_r_key", lambda j: j.select(REQ, *columns), order, small,
+                          keys=_keys(small, subject_key), hot=[] if first_only else None)
     return out.select(REQ, "row_no", *columns)
 
 
@@ -273,11 +311,12 @@ def credit_evaluation_history(src: Sources, requests=None, subj: DataFrame | Non
 ACCOUNT_CREDIT_COLUMNS = ["dt_created", "user_name", "zm_scope", "zm_grade", "zm_face", "zm_risk"]
 
 
-def account_credit_profile(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
+def account_credit_profile(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False,
+                           first_only: bool = False) -> DataFrame:
     """Section 9: credit-partner snapshots of the ordering account only, newest first."""
     subj = subjects(src, requests) if subj is None else subj
     ac = src.account_credit.select("user_id", *ACCOUNT_CREDIT_COLUMNS)
-    return _attach_finish(subj, ac, "user_id", "user_id", ACCOUNT_CREDIT_COLUMNS, [desc("dt_created")], small)
+    return _attach_finish(subj, ac, "user_id", "user_id", ACCOUNT_CREDIT_COLUMNS, [desc("dt_created")], small, first_only)
 
 
 BUREAU_A_COLUMNS = ["dt_created", "dt_expired", "score", "risk_rank", "probability", "consumer", "device",
@@ -302,9 +341,12 @@ def bureau_b_scores(src: Sources, requests=None, subj: DataFrame | None = None,
 RISK_PROFILE_COLUMNS = ["dt_created", *FIELD_NAMES]
 
 
-def risk_profile(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
+def risk_profile(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False,
+                 first_only: bool = False) -> DataFrame:
     """Section 12: the person's JSON risk profiles as 55 text fields, newest first.
 
+    With ``first_only``, only each person's newest profile is parsed, which holds each request's first row.
+
     Each stored profile is parsed once, before the join: for a large request set the profiles
     are hash-partitioned by person first, so the parse runs in parallel and the join on the
     person key reuses that partitioning instead of shuffling again.
@@ -314,13 +356,15 @@ def risk_profile(src: Sources, requests=None, subj: DataFrame | None = None, sma
     keys = _keys(small, "risk_user_id")
     if keys is not None:
         rp = rp.where(F.col("uid").isin(keys))
-    elif not small:
+    elif not small and not first_only:
         rp = rp.repartition("uid")
+    if first_only:
+        rp = first_rows(rp.where("uid IS NOT NULL"), ["uid"], [desc("dt_created"), asc("content")])
     flat = with_profile_fields(rp, "content", ["uid", "dt_created", "content"])
     s = subj.select(REQ, F.col("risk_user_id").alias("_s_key"))
     numbered = attach_numbered(s, flat, "_s_key", "uid", lambda j: j.select(REQ, *RISK_PROFILE_COLUMNS, "content"),
                                [desc("dt_created"), asc("content")] + [asc(c) for c in FIELD_NAMES], small,
-                               keys=keys)
+                               keys=keys, hot=[] if first_only else None)
     return numbered.select(REQ, "row_no", *RISK_PROFILE_COLUMNS)
 
 
@@ -344,13 +388,14 @@ def address_book_entries(src: Sources, requests=None, subj: DataFrame | None = N
 DECLARED_COLUMNS = ["dt_created", "user_id", "contact_name", "contact_phone"]
 
 
-def declared_contacts(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False) -> DataFrame:
+def declared_contacts(src: Sources, requests=None, subj: DataFrame | None = None, small: bool = False,
+                      first_only: bool = False) -> DataFrame:
     """Section 2: contacts the person declared, newest first (``user_id`` is the person key)."""
     subj = subjects(src, requests) if subj is None else subj
     pc = src.phone_contacts.where(F.col("source") == "declared").select(
         F.col("risk_user_id").alias("c_person"), F.col("dt_recorded").alias("dt_created"),
         F.col("risk_user_id").alias("user_id"), "contact_name", "contact_phone")
-    return _attach_finish(subj, pc, "risk_user_id", "c_person", DECLARED_COLUMNS, [desc("dt_created")], small)
+    return _attach_finish(subj, pc, "risk_user_id", "c_person", DECLARED_COLUMNS, [desc("dt_created")], small, first_only)
 
 
 LOGIN_COLUMNS = ["dt_created", "model_type", "android_id", "imei", "idfa", "ip", "country", "province", "city",
