@@ -161,7 +161,7 @@ def dossier_single_order(spark: SparkSession, tables_dir: str, trade_no: str | N
     src = _src(spark, tables_dir)
     cells = D.build_cells(src, [t]).persist()
     folder = documents_dir or scratch_path(spark, "dossier-documents")
-    DOC.write_document_files(DOC.render_documents(cells), folder)
+    DOC.write_documents(cells, folder)
     return cells
 
 
@@ -171,12 +171,9 @@ def dossier_documents(spark: SparkSession, tables_dir: str, requests=None,
     src = _src(spark, tables_dir)
     cells_path = scratch_path(spark, "dossier-cells")
     D.write_cells(D.build_cells(src, requests), cells_path)
-    docs = DOC.render_documents(D.read_cells(spark, cells_path))
-    docs_path = scratch_path(spark, "dossier-documents-table")
-    docs.write.parquet(docs_path)
-    stored = spark.read.parquet(docs_path)
-    DOC.write_document_files(stored, documents_dir or scratch_path(spark, "dossier-documents"))
-    return stored
+    cells, folder = D.read_cells(spark, cells_path), documents_dir or scratch_path(spark, "dossier-documents")
+    DOC.write_documents(cells, folder)
+    return DOC.read_documents(cells, folder)
 
 
 def dossier_book_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -408,6 +405,6 @@ def dossier_label_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_dossier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order's dossier assembled into one JSON record (title and sections in order)."""
+    """Every order's dossier assembled into JSON records: title and sections in order, large ones in parts."""
     shared_dir(spark)
     return D.dossier_json(D.build_cells(_src(spark, tables_dir)))

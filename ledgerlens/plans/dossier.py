@@ -28,6 +28,7 @@ CELL_COLUMNS = ["request_trade_no", "section_no", "row_no", "col_no", "label", "
 # Request sets resolving to at most this many subject rows are planned from a local table.
 LOCAL_SUBJECTS = 1_000
 PLANNING_THREADS = 8
+PART_ROWS = 1_000  # rows of each section in one part of an assembled dossier
 TITLE = "调查报告"  # report title: "investigation report"
 
 
@@ -233,31 +234,33 @@ def read_cells(spark, path: str) -> DataFrame:
 
 
 def assemble_dossiers(cells: DataFrame) -> DataFrame:
-    """One record per order: the title and its sections in report order, each with its cells.
+    """Each order's title and sections in report order, with their cells, in parts of bounded size.
 
-    ``(request_trade_no, title, sections: array<struct<section_no, heading, form, cells:
-    array<struct<row_no, col_no, label, value>>>>)``.  One order's cells are gathered into one
-    row, so a dossier must fit in a task; sections absent from the cells (an empty bullet
-    section) still appear with no cells.
+    ``(request_trade_no, part_no, title, sections: array<struct<section_no, heading, form, cells:
+    array<struct<row_no, col_no, label, value>>>>)``.  Part ``n`` holds the ``n``-th ``PART_ROWS`` rows of every
+    section, so most orders have one part, and a busy account's logins spread over many.  The first part
+    has all sections, also those without cells.
     """
     headings = F.create_map(*[x for s in LAYOUT for x in (F.lit(s.number), F.lit(s.heading))])
     forms = F.create_map(*[x for s in LAYOUT for x in (F.lit(s.number), F.lit(s.form))])
-    per_section = cells.groupBy(REQ, "section_no").agg(
+    part_no = (F.greatest(F.col("row_no") - 1, F.lit(0)) / PART_ROWS).cast("int") + 1
+    key = [REQ, "part_no", "section_no"]
+    per_section = cells.withColumn("part_no", part_no).groupBy(*key).agg(
         F.sort_array(F.collect_list(F.struct("row_no", "col_no", "label", "value"))).alias("cells"))
-    requests = cells.select(REQ).distinct()
-    grid = requests.select(REQ, F.explode(F.sequence(F.lit(1), F.lit(len(LAYOUT)))).alias("section_no"))
-    full = grid.join(per_section, [REQ, "section_no"], "left").select(
-        REQ, F.struct(F.col("section_no").cast("int").alias("section_no"),
-                      F.element_at(headings, F.col("section_no")).alias("heading"),
-                      F.element_at(forms, F.col("section_no")).alias("form"),
-                      F.coalesce("cells", F.array().cast(per_section.schema["cells"].dataType)).alias("cells")).alias("s"))
-    return full.groupBy(REQ).agg(F.sort_array(F.collect_list("s")).alias("sections")).select(
-        REQ, F.lit(TITLE).alias("title"), "sections")
+    every = cells.select(REQ).distinct().select(
+        REQ, F.lit(1).alias("part_no"), F.explode(F.sequence(F.lit(1), F.lit(len(LAYOUT)))).alias("section_no"))
+    section = F.struct(F.col("section_no").cast("int").alias("section_no"),
+                       F.element_at(headings, F.col("section_no")).alias("heading"),
+                       F.element_at(forms, F.col("section_no")).alias("form"),
+                       F.coalesce("cells", F.array().cast(per_section.schema["cells"].dataType)).alias("cells"))
+    return (every.join(per_section, key, "full").groupBy(REQ, "part_no")
+            .agg(F.sort_array(F.collect_list(section)).alias("sections"))
+            .select(REQ, "part_no", F.lit(TITLE).alias("title"), "sections"))
 
 
 def dossier_json(cells: DataFrame) -> DataFrame:
-    """``(request_trade_no, title, n_cells, content)``: each assembled dossier as one JSON text."""
-    records = assemble_dossiers(cells)
+    """``(request_trade_no, part_no, title, n_cells, content)``: each part of the assembled dossiers as JSON text."""
     n_cells = F.aggregate("sections", F.lit(0), lambda acc, s: acc + F.size(s["cells"]))
-    return records.select(REQ, "title", n_cells.cast("bigint").alias("n_cells"),
-                          F.to_json(F.struct("title", "sections"), {"ignoreNullFields": "false"}).alias("content"))
+    return assemble_dossiers(cells).select(
+        REQ, "part_no", "title", n_cells.cast("bigint").alias("n_cells"),
+        F.to_json(F.struct("title", "sections"), {"ignoreNullFields": "false"}).alias("content"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import hashlib
+import io
+import json
 import os
 
 import pytest
@@ -118,22 +121,49 @@ def test_documents_round_trip_and_are_deterministic(spark, odd_dir, tmp_dir):
             else:
                 flat = [v for row in got["table"] for v in row]
                 assert flat == [DOC.clean_text(c.value) for c in mine]
-    DOC.write_document_files(DOC.render_documents(cells), tmp_dir)
+    DOC.write_documents(cells, tmp_dir)
     assert sorted(os.listdir(tmp_dir)) == sorted(DOC.safe_file_name(t) for t in known)
+    DOC.write_documents(cells, f"file://{tmp_dir}")  # replaces them
+    assert {r.request_trade_no: bytes(r.content) for r in DOC.read_documents(cells, tmp_dir).collect()} == docs
 
 
-def test_document_text_survives_markup_newlines_and_control_characters():
-    import pandas as pd
+def test_failed_document_writes_leave_nothing(spark, tmp_dir):
+    columns = "request_trade_no string, section_no int, row_no int, col_no int, label string, value string"
+    # Made-up cells; there is no section 99.
+    cells = spark.createDataFrame([("1", 14, 0, 1, "ip", "ip"), ("2", 99, 0, 1, "ip", "ip")], columns)
+    with pytest.raises(Exception, match="99"):
+        DOC.write_documents(cells.coalesce(1), tmp_dir)
+    assert os.listdir(tmp_dir) == []
+
+
+def test_a_document_is_streamed():
+    written, at_row = [], []
+
+    class Out:
+        def write(self, data):
+            written.append(len(data))
+
+    def cells():
+        yield 14, 0, 1, "ip", "ip"
+        for row in range(1, 200_001):
+            at_row.append(sum(written)) if row % 50_000 == 0 else None
+            yield 14, row, 1, "ip", hashlib.sha256(str(row).encode()).hexdigest()
 
+    DOC.write_docx(Out(), cells())
+    assert at_row == sorted(set(at_row)) and at_row[0] > 1_000_000
+    assert max(written) < 1_000_000
+
+
+def test_document_text_survives_markup_newlines_and_control_characters():
     # Made-up remark text for the test: markup, a newline, Chinese text and a control character.
     remark = "note <b> & more\n第二行\x01end"
-    cells = pd.DataFrame({"request_trade_no": ["1"] * 4, "section_no": [5, 5, 5, 5], "row_no": [0, 0, 1, 1],
-                          "col_no": [1, 2, 1, 2], "label": ["approver_name", "remark", "approver_name", "remark"],
-                          "value": ["approver_name", "remark", None, remark]})
-    parsed = DOC.read_docx_cells(DOC.docx_bytes(cells))
+    out = io.BytesIO()
+    DOC.write_docx(out, [(5, 0, 1, "approver_name", "approver_name"), (5, 0, 2, "remark", "remark"),
+                         (5, 1, 1, "approver_name", None), (5, 1, 2, "remark", remark)])
+    parsed = DOC.read_docx_cells(out.getvalue())
+    assert len(parsed["sections"]) == 14
     table = parsed["sections"][4]["table"]
     assert table == [["approver_name", "remark"], ["", "note <b> & more\n第二行end"]]
-    assert DOC.docx_bytes(cells) == DOC.docx_bytes(cells.iloc[::-1])
 
 
 def test_safe_file_names():
@@ -180,29 +210,31 @@ def test_label_cells_relabel_and_keep_values(spark, odd_dir):
         assert (c.label, c.value) == (base.label, base.value)
 
 
-def test_document_folders_resolve_file_uris():
-    assert DOC.local_folder("file:/shared/docs") == "/shared/docs"
-    assert DOC.local_folder("/shared/docs") == "/shared/docs"
-    for bad in ("hdfs://nn/docs", "relative/docs"):
-        with pytest.raises(ValueError):
-            DOC.local_folder(bad)
+def test_document_folders_are_paths_or_uris():
+    assert DOC.storage("file:/shared/docs")[1] == DOC.storage("/shared/docs/")[1] == "/shared/docs"
+    store, path = DOC.storage("mock://shared/docs")
+    assert (store.type_name, path) == ("mock", "docs")
+    with pytest.raises(ValueError):
+        DOC.storage("relative/docs")
 
 
-def test_assembled_dossier_round_trips_cells(spark, odd_dir):
-    import json
-
+@pytest.mark.parametrize("part_rows", [1000, 2])
+def test_assembled_dossier_round_trips_cells(spark, odd_dir, monkeypatch, part_rows):
+    monkeypatch.setattr(D, "PART_ROWS", part_rows)
     src = load_sources(spark, odd_dir)
     known = _known(src, 3)
     cells = D.build_cells(src, known).persist()
-    docs = {r.request_trade_no: r for r in D.dossier_json(cells).collect()}
-    assert set(docs) == set(known)
-    for t, r in docs.items():
+    parts = {(r.request_trade_no, r.part_no): r for r in D.dossier_json(cells).collect()}
+    assert {t for t, _ in parts} == set(known)
+    found = []
+    for (t, part_no), r in parts.items():
         doc = json.loads(r.content)
         assert doc["title"] == D.TITLE
-        assert [s["section_no"] for s in doc["sections"]] == list(range(1, 15))
-        assert [s["heading"] for s in doc["sections"]] == [s.heading for s in D.LAYOUT]
-        flat = sorted((s["section_no"], c["row_no"], c["col_no"], c["label"], c["value"])
-                      for s in doc["sections"] for c in s["cells"])
-        mine = sorted((c.section_no, c.row_no, c.col_no, c.label, c.value)
-                      for c in cells.where(F.col("request_trade_no") == t).collect())
-        assert flat == mine and r.n_cells == len(mine)
+        numbers = [s["section_no"] for s in doc["sections"]]
+        assert numbers == list(range(1, 15)) if part_no == 1 else numbers == sorted(set(numbers))
+        assert all(s["heading"] == D.HEADINGS[s["section_no"]] for s in doc["sections"])
+        assert all(len({c["row_no"] for c in s["cells"]} - {0}) <= part_rows for s in doc["sections"])
+        assert r.n_cells == sum(len(s["cells"]) for s in doc["sections"])
+        found += [(t, s["section_no"], c["row_no"], c["col_no"], c["label"], c["value"]) for s in doc["sections"] for c in s["cells"]]
+    assert sorted(found, key=str) == sorted(map(tuple, cells.collect()), key=str)
+    assert len(parts) == len(known) if part_rows == 1000 else len(parts) > len(known)
