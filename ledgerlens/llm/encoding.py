@@ -8,7 +8,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-MEMORY_ENTRIES = 900_000  # per Python worker, about 200 MB; a full memory starts afresh
+MEMORY_ENTRIES = 450_000  # in each of the two generations a Python worker remembers, about 100 MB
 _MARK = "\x01"
 # Between a letter or digit and a sign after it, and before white space.
 _CUTS = re.compile(r"(?<=[^\W_])(?=[^\w\s]|_)|(?<=\S)(?=\s)")
@@ -31,20 +31,26 @@ class Encoder:
 
     For tokenizers that split words as byte-level BPE does: no token spans the start of a run of
     white space, nor the place between a letter or digit and a sign after it.  So a text may be cut
-    there, and each distinct piece needs encoding only once.  Strings of special tokens count as
-    ordinary text.
+    there, and each distinct piece needs encoding only once.  Strings of special tokens become those
+    tokens, or with ``plain_specials`` count as ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, plain_specials: bool = False):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_specials
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.whole = [] if plain_specials else [token.content for token in added]  # texts with these are not cut
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > MEMORY_ENTRIES:
-            self.known.clear()
-        pieces = [cut(text) for text in texts]
-        new = list(set().union(*pieces).difference(self.known))
+            self.known, self.older = {}, self.known  # pieces still in use come back from there
+        pieces = [[text] if any(token in text for token in self.whole) else cut(text) for text in texts]
+        missing = set().union(*pieces).difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((piece, self.older[piece]) for piece in again)
+        new = list(missing - again)
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[piece] = array("I", found.ids).tobytes()
         look_up = self.known.__getitem__

@@ -23,7 +23,7 @@ class DigestIndex:
 
     The files lie in ``folder`` and outlive the session; a later session opens them under any table
     ``name``, with the same number of ``buckets``.  Looking up new digests reads the index bucket by
-    bucket in order: it is neither shuffled nor sorted again.
+    bucket, without a shuffle.  Buckets of several files are sorted again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str = "text_digests", buckets: int = 64):
@@ -35,8 +35,8 @@ class DigestIndex:
         """Deduplicate ``docs`` (``doc_id``, ``text``; other columns are ignored) and remember them.
 
         Texts are equal when identical after lower-casing A-Z; a null text counts as empty.  If the
-        index knows a text, all its new copies are dropped; else the copy with the largest
-        ``doc_id`` stays.  Returns one row per row of ``docs``: ``doc_id``, ``keep_id`` (the document
+        index knows a text, only the document that it names stays, which is there if a batch is added
+        again; else the copy with the largest ``doc_id`` stays.  Returns one row per row of ``docs``: ``doc_id``, ``keep_id`` (the document
         that stays), ``group_size`` (rows of ``docs`` with the text), ``kept`` and ``text_sha256``.
         Of rows repeated under one ``doc_id`` all count as kept.
         """
@@ -48,8 +48,8 @@ class DigestIndex:
         old = (groups.join(new.select("text_sha256"), "text_sha256", "left_anti")
                .join(known, "text_sha256").select("text_sha256", "group_size", "keep_id"))
         fresh = new.select("text_sha256", "group_size", F.col("last").alias("keep_id"))
-        decided = stored(old.withColumn("new", F.lit(False)).union(fresh.withColumn("new", F.lit(True))), "decisions")
+        decided = stored(old.union(fresh), "decisions")
         new.select("text_sha256", F.col("last").alias("keep_id")).write.insertInto(self.name)
         return (digests.join(decided, "text_sha256")
                 .select("doc_id", "keep_id", "group_size",
-                        (F.col("new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256"))
+                        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))

@@ -61,7 +61,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
             for first, last in text_groups(texts.to_pylist()):
                 ids = [x + end for x in encode([t or "" for t in texts.slice(first, last - first).to_pylist()])]
                 sizes.append(np.array([len(x) // 4 for x in ids], np.int64))
-                ids_file.write(np.frombuffer(b"".join(ids), "<u4").astype(kind).tobytes())
+                numbers = np.frombuffer(b"".join(ids), "<u4")
+                if numbers.max() > np.iinfo(kind).max:
+                    raise ValueError("the vocabulary needs wide ids")
+                ids_file.write(numbers.astype(kind).tobytes())
         if ids_file is None:
             return
         ids_file.close()

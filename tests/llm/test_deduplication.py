@@ -84,6 +84,9 @@ def test_digest_index_keeps_the_last_copy_and_remembers(spark):
     later = {r.doc_id: (r.keep_id, r.kept) for r in again.add(_frame(spark, [(10, "SAME"), (11, "new")])).collect()}
     assert later == {10: (2, False), 11: (11, True)}
     assert index.add(_frame(spark, [])).count() == 0
+    # A job that failed after adding a batch adds it again, and keeps the same documents.
+    repeated = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in index.add(_frame(spark, first)).collect()}
+    assert repeated == {i: (r.keep_id, r.group_size, r.kept) for i, r in found.items()}
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.encoding import encoder
+from ledgerlens.llm.encoding import Encoder, encoder
 from ledgerlens.llm.jobs import tokenizer_json
 from ledgerlens.llm.packing import SEQUENCE, choose_cuts, pack_documents
 from ledgerlens.llm.token_files import read_token_files, write_token_files
@@ -24,9 +24,7 @@ TEXTS = [(3, "A first text. With two sentences.\n\nAnd more"), (1, None), (2, ""
 
 @cache
 def _plain() -> Tokenizer:
-    tokenizer = Tokenizer.from_str(tokenizer_json())
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_str(tokenizer_json())
 
 
 def _ids(text, end):
@@ -35,11 +33,22 @@ def _ids(text, end):
 
 def test_encoder_equals_the_tokenizer():
     chosen = random.Random(3)
-    parts = ["a", "B", "é", "9", "_", ".", ",", "'s", "'t", " ", "  ", "\n", "\n\n", "\t", "!", "|", "can't", "\x01", "中", "😀"]
+    parts = ["a", "B", "é", "9", "_", ".", ",", "'s", "'t", " ", "  ", "\n", "\n\n", "\t", "!", "|", "can't", "\x01", "中", "😀", "<|endoftext|>"]
     texts = ["".join(chosen.choice(parts) for _ in range(chosen.randrange(12))) for _ in range(3000)]
     assert [np.frombuffer(x, "<u4").tolist() + [0] for x in encoder(tokenizer_json()).encode(texts)] == [_ids(t, 0) for t in texts]
 
 
+def test_encoder_can_take_special_tokens_as_text():
+    assert len(Encoder(tokenizer_json(), plain_specials=True).encode(["<|endoftext|>"])[0]) > 4
+    assert len(encoder(tokenizer_json()).encode(["<|endoftext|>"])[0]) == 4
+
+
+def test_ids_too_large_for_16_bits_are_refused(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    with pytest.raises(Exception, match="wide ids"):
+        write_token_files(docs, scratch_path(spark, "tokens-test"), tokenizer_json(), end_id=70_000)
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_token_files_round_trip(spark, wide):
     folder, start = scratch_path(spark, "tokens-test"), 0
