@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,7 +90,8 @@ def read_device_sightings(spark: SparkSession, table_path: str) -> DataFrame:
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("province", T.StringType()),
-    T.StructField("n_logins", T.LongType()), T.StructField("max_etl_time", T.TimestampNTZType())])
+    T.StructField("n_logins", T.LongType())])
+CLOCK_SCHEMA = T.StructType([T.StructField("etl_time", T.TimestampNTZType())])
 LATENESS = "3 hours"  # an hour's window closes two hours after the hour ends
 
 
@@ -102,35 +103,56 @@ def on_time(events: DataFrame) -> DataFrame:
 
 def login_hourly_province_counts(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                                  glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Counts of on-time, de-duplicated login events per hour and province; returns closed and
-    still-open windows merged (the final result once the stream is drained)."""
+    """Counts of on-time, de-duplicated login events per hour and province.
+
+    Logins arrive in the order of ``etl_time``.  The batch in which that time passes a window's close
+    emits the window, once, to the table of closed windows; a replayed batch emits the same ones.
+    Returns the closed windows and, as the stream is drained, those still open.
+    """
     events = BatchTable(spark, f"{table_path}/events", LOGIN_TABLE_SCHEMA)
     counts = BatchTable(spark, f"{table_path}/counts", HOURLY_SCHEMA)
+    clock = BatchTable(spark, f"{table_path}/clock", CLOCK_SCHEMA)
+    closed = BatchTable(spark, f"{table_path}/closed", HOURLY_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_login_events(batch, events, batch_id)
         fresh = fresh.checkpoint(eager=True)
         events.write(fresh, batch_id, partition_by=["login_date"])
-        c = on_time(fresh).groupBy(F.date_trunc("hour", "dt_created").alias("window_start"),
-                                   trimmed_text("province").alias("province")).agg(
-            F.count(F.lit(1)).alias("n_logins"), F.max("etl_time").alias("max_etl_time"))
-        counts.write(c, batch_id)
+        counts.write(on_time(fresh).groupBy(F.date_trunc("hour", "dt_created").alias("window_start"),
+                                            trimmed_text("province").alias("province"))
+                     .agg(F.count(F.lit(1)).alias("n_logins")), batch_id)
+        before = _latest_arrival(clock, exclude_batch=batch_id)
+        clock.write(batch.agg(F.max("etl_time").alias("etl_time")), batch_id)
+        now = _latest_arrival(clock)
+        closing = _is_closed(now) if before is None else _is_closed(now) & ~_is_closed(before)
+        closed.write(_hourly_totals(counts.read().where(closing)), batch_id)
 
     run_stream(stream_table(spark, source_dir, "logins", glob, max_files_per_trigger), handle, checkpoint,
                "login_hourly_province_counts")
     return read_hourly_counts(spark, table_path)
 
 
+def _latest_arrival(clock: BatchTable, exclude_batch: int | None = None) -> dt.datetime | None:
+    return clock.read(exclude_batch).agg(F.max("etl_time")).first()[0]
+
+
+def _is_closed(now: dt.datetime | None) -> Column:
+    """Whether no event that still counts for a window can arrive after ``now``."""
+    return F.col("window_start") + F.expr(f"INTERVAL {LATENESS}") < F.lit(now).cast("timestamp_ntz")
+
+
+def _hourly_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "province").agg(F.sum("n_logins").alias("n_logins"))
+
+
 def read_hourly_counts(spark: SparkSession, table_path: str, closed_only: bool = False) -> DataFrame:
-    """Merged counts; with ``closed_only`` just the windows whose closing time the stream has passed."""
-    t = BatchTable(spark, f"{table_path}/counts", HOURLY_SCHEMA).read()
-    merged = t.groupBy("window_start", "province").agg(F.sum("n_logins").alias("n_logins"))
-    if closed_only:
-        horizon = t.agg(F.max("max_etl_time")).first()[0]  # one scalar: the latest arrival seen
-        if horizon is None:
-            return merged.where(F.lit(False))
-        merged = merged.where(F.col("window_start") + F.expr(f"INTERVAL {LATENESS}") < F.lit(horizon))
-    return merged
+    """The closed windows and, unless ``closed_only``, what the open ones have counted so far."""
+    closed = BatchTable(spark, f"{table_path}/closed", HOURLY_SCHEMA).read().drop("batch_id")
+    now = _latest_arrival(BatchTable(spark, f"{table_path}/clock", CLOCK_SCHEMA))
+    if closed_only or now is None:
+        return closed
+    counts = BatchTable(spark, f"{table_path}/counts", HOURLY_SCHEMA).read()
+    return closed.union(_hourly_totals(counts.where(~_is_closed(now))))
 
 
 ORDER_SEEN_SCHEMA = T.StructType([

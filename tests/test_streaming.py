@@ -70,3 +70,21 @@ def test_stream_restart_equals_batch(spark, odd_dir, tmp_dir, name):
     result = fn(spark, landing, table, ckpt, glob=glob, max_files_per_trigger=2)
     want = duck_rows(duck(odd_dir), reference_sql(name), result.columns)
     assert_same(spark_rows(result), want, name)
+
+
+def test_each_window_is_emitted_once_when_it_closes(spark, odd_dir, tmp_dir):
+    landing, table, ckpt = (os.path.join(tmp_dir, name) for name in ("landing", "table", "ckpt"))
+    files, emitted = _land(odd_dir, "logins", "etl_time", 4, landing, first=2), {}
+    for run in range(2):
+        ST.login_hourly_province_counts(spark, landing, table, ckpt, glob="logins-*.parquet", max_files_per_trigger=1)
+        now = max(pq.read_table(path)["etl_time"].to_pylist()[-1] for path, _ in files if os.path.exists(path))
+        rows = ST.read_hourly_counts(spark, table, closed_only=True).collect()
+        found = {(r.window_start, r.province): r.n_logins for r in rows}
+        assert len(found) == len(rows) and emitted.items() <= found.items()
+        final = duck_rows(duck(odd_dir), f"SELECT * FROM ({reference_sql('login_hourly_province_counts')}) "
+                                         f"WHERE window_start + INTERVAL 3 HOUR < TIMESTAMP '{now}'")
+        assert len(final) == len(found) > len(emitted)
+        emitted = found
+        if run == 0:
+            _drop_last_commit(ckpt)
+            _finish(files)
