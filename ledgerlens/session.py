@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +35,23 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlens",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python processes import it; once per application.
+
+    ``build_session`` does so.  Call it for a session made otherwise, unless the package is installed on
+    all machines.
+    """
+    package = Path(__file__).parent
+    archive = f"{package.name}.zip"
+    if archive not in spark.sparkContext._python_includes:
+        made = shutil.make_archive(f"{tempfile.mkdtemp(prefix='ledgerlens-')}/{package.name}", "zip", package.parent, package.name)
+        spark.sparkContext.addPyFile(made)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
@@ -51,7 +67,7 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
-    if not spark.sparkContext.master.startswith("local["):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ledgerlens-")
     spark.sparkContext.setCheckpointDir(local)
