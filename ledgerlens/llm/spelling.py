@@ -3,8 +3,8 @@
 Grams have varying length.  A run of letters that very many words share says little, so it is
 extended by the letters after it until it is rare enough or ``LONGEST`` letters long.  One edit changes
 only the grams that cover its place.  If it can change ``k`` grams of a word, then any ``k + 1`` of the
-word's grams include one that the other word has too, as far from its start or from its end.  So each
-word looks up its ``k + 1`` shortest lists of that index, and what it finds there is verified.
+word's grams include one that the other word has too, with the same letters before it or the same
+after it.  So each word looks up the shortest lists of ``k + 1`` grams, and what it finds is verified.
 """
 
 from __future__ import annotations
@@ -94,9 +94,11 @@ def near_words(words: DataFrame) -> DataFrame:
                  pa.array([k for _, k in found], pa.int32())], ["word", "n", "grams", "changed"])
 
     indexed = words.select("word", "n").mapInArrow(index, "word string, n long, grams array<string>, changed int")
-    # A gram's list holds words that have it at one distance from the start, or from the end.
     places = indexed.select("word", "n", "changed", F.posexplode("grams").alias("place", "gram"))
-    keys = F.array(F.concat("gram", F.lit(">"), "place"), F.concat("gram", F.lit("<"), F.length("word") - F.col("place")))
+    # A gram has two kinds of lists: of words with the same letters before it, and the same after it.
+    # Texts with equal hashes share a list, which only adds words to verify.
+    keys = F.array(F.xxhash64(F.lit("before"), F.concat(F.expr("left(word, place)"), "gram")),
+                   F.xxhash64(F.lit("after"), F.expr(f"substring(concat(word, '{END}'), place + 1)")))
     entries = stored(places.select("word", "n", "changed", "place", F.explode(keys).alias("list")), "gram-index")
     sizes = entries.groupBy("list").agg(F.count("*").alias("size")).where("size > 1")
     cheapest = Window.partitionBy("word").orderBy("size", "place")
