@@ -8,7 +8,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-MEMORY_ENTRIES = 450_000  # in each of the two generations a Python worker remembers, about 100 MB
+MEMORY_ENTRIES = 700_000  # in each of the two generations a Python worker remembers, about 150 MB
 _MARK = "\x01"
 # Between a letter or digit and a sign after it, and before white space.
 _CUTS = re.compile(r"(?<=[^\W_])(?=[^\w\s]|_)|(?<=\S)(?=\s)")
