@@ -47,7 +47,8 @@ def components(links: DataFrame) -> DataFrame:
     return stars.union(stars.select("component", "component")).distinct()
 
 
-def group_by_buckets(entries: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def group_by_buckets(entries: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+                     search: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Groups of items that share buckets and pass a test, as ``components`` returns them.
 
     ``entries``: stored rows (``bucket``, ``id``), several per item.  ``confirm`` takes pairs
@@ -57,6 +58,9 @@ def group_by_buckets(entries: DataFrame, confirm: Callable[[DataFrame], DataFram
     Then, in buckets whose items are still in several groups, the items outside the largest group
     are tested against those of the other groups.  So no link that would join two groups is missed,
     and pairs inside a group are never formed.
+    ``search`` makes this second comparison: it takes the items of such buckets (``bucket``, ``id``
+    and ``own``, the item's group) and returns links that join all groups with a link between them.
+    Without it, every pair becomes a row for ``confirm``, which suits small buckets only.
     """
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(entries.join(sizes, "bucket"), "shared-buckets")
@@ -76,9 +80,13 @@ def group_by_buckets(entries: DataFrame, confirm: Callable[[DataFrame], DataFram
                .groupBy("bucket").agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.count("*").alias("groups"))
                .where("groups > 1").select("bucket", "main"))
     mixed = members.join(largest, "bucket")
-    outside = mixed.where("own != main").select("bucket", F.col("id").alias("x"), F.col("own").alias("x_own"))
-    rest = (outside.join(mixed, "bucket").where("x_own != own AND (own = main OR x < id)")
-            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    more = stored(confirm(stored(rest, "pairs")), "links")
+
+    def test_pairs(mixed: DataFrame) -> DataFrame:
+        outside = mixed.where("own != main").select("bucket", F.col("id").alias("x"), F.col("own").alias("x_own"))
+        rest = (outside.join(mixed, "bucket").where("x_own != own AND (own = main OR x < id)")
+                .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+                .join(stars, ["a", "b"], "left_anti"))
+        return confirm(stored(rest, "pairs"))
+
+    more = stored(search(stored(mixed.drop("main"), "mixed")) if search else test_pairs(mixed), "links")
     return components(links.union(more)) if not more.isEmpty() else groups

@@ -17,6 +17,7 @@ from ledgerlens.llm.textstats import Slice, slices, windows, words
 # fewer than LEAST_EQUAL minima once in ten million times.
 BANDS, ROWS = 32, 4
 LEAST_EQUAL = 70
+CELL_SHINGLES = 1 << 20  # a task compares about twice as many at a time
 BROADCAST_BYTES = 16 << 20  # signatures or sets up to this size are sent to all tasks, larger ones shuffled
 _RANDOM = np.random.default_rng(4)
 _FACTORS = _RANDOM.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -66,6 +67,33 @@ def _light(frame: DataFrame, size: Column) -> DataFrame:
     return F.broadcast(frame) if total <= BROADCAST_BYTES else frame
 
 
+def _joining_links(cell: pa.Table, percent: int) -> pa.Table:
+    """Links that join the groups (``own``) of a cell's documents, found by comparing their full sets.
+
+    Every document outside the largest group is compared with all others at once.  A link is returned
+    only if it joins two groups, so there are fewer links than groups.
+    """
+    ids, group = cell["id"].to_numpy(), cell["own"].to_numpy().copy()
+    sets = cell["shingles"].combine_chunks()
+    size = sets.value_lengths().to_numpy().astype(np.int64)
+    first = np.cumsum(size) - size
+    names, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    marked = np.zeros(len(names), bool)
+    groups, members = np.unique(group, return_counts=True)
+    links = []
+    for x in np.flatnonzero(group != groups[members.argmax()]):
+        own = codes[first[x]:first[x] + size[x]]
+        marked[own] = True
+        both = np.add.reduceat(marked[codes], first, dtype=np.int64)
+        marked[own] = False
+        for y in np.flatnonzero((100 * both >= percent * (size + size[x] - both)) & (group != group[x])):
+            if group[y] != group[x]:
+                links.append((ids[x], ids[y]))
+                group[group == group[x]] = group[y]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``; other columns are ignored) by shared word shingles.
 
@@ -103,8 +131,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         return (likely.join(side("a"), "a").join(side("b"), "b")
                 .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
 
+    def search(mixed: DataFrame) -> DataFrame:
+        asked = mixed.select(F.col("id").alias("doc_id")).distinct()
+        sets = stored(texts.join(asked, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
+                      .where("size(shingles) > 0").withColumnRenamed("doc_id", "id"), "sets")
+        # A large bucket is dealt into parts, and each pair of parts is a cell of its own.
+        sizes = mixed.join(heads.select("id", "n_shingles"), "id").groupBy("bucket").agg(
+            F.ceil(F.sum("n_shingles") / CELL_SHINGLES).alias("parts"))
+        part = F.pmod(F.xxhash64("id"), "parts")
+        cells = mixed.join(sizes, "bucket").select("id", "own", "bucket", F.explode(F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+            lambda other: F.struct(F.least(part, other).alias("i"), F.greatest(part, other).alias("j")))).alias("cell"))
+        return (cells.join(_light(sets, 8 * F.size("shingles") + 32), "id").groupBy("bucket", "cell")
+                .applyInArrow(lambda cell: _joining_links(cell, percent), "a long, b long"))
+
     entries = stored(heads.select("id", F.explode("bands").alias("bucket")), "bands")
-    groups = group_by_buckets(entries, confirm)
+    groups = group_by_buckets(entries, confirm, search)
     labels = (classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("digest", F.coalesce("component", "id").alias("component_id")))
     found = (signed.select("doc_id", "n_shingles", "digest").join(labels, "digest")

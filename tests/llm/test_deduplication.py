@@ -7,8 +7,10 @@ import random
 import re
 import uuid
 
+import pyarrow as pa
 import pytest
 
+from ledgerlens.llm import near_dedup
 from ledgerlens.llm.exact_dedup import DigestIndex
 from ledgerlens.llm.line_dedup import duplicate_lines, without_duplicate_lines
 from ledgerlens.llm.linking import components
@@ -67,6 +69,26 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(tuple(r) for r in found) == sorted((i, len(s), label[i], label[i] == i) for i, s in sets.items())
 
 
+def test_large_buckets_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CELL_SHINGLES", 500)
+    chosen, base, texts = random.Random(6), _prose(50, 80), []
+    for i in range(120):  # most pairs are just below the limit, some above it
+        words = list(base)
+        for at in chosen.sample(range(80), 2):
+            words[at] = f"changed{i % 40}"
+        texts.append((i, " ".join(words)))
+    sets = {i: _shingles(t) for i, t in texts}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert {r.doc_id: r.component_id for r in near_duplicates(_frame(spark, texts)).collect()} == _groups(sets, linked)
+
+
+def test_links_found_in_a_cell_join_all_its_groups():
+    sets = [[1, 2, 3, 4], [1, 2, 3, 4, 5], [1, 2, 3, 5], [7, 8], [7, 8], [9]]
+    cell = pa.table({"id": [10, 11, 12, 13, 14, 15], "own": [10, 10, 12, 13, 14, 15], "shingles": sets})
+    found = near_dedup._joining_links(cell, 75)
+    assert {frozenset(link.values()) for link in found.to_pylist()} == {frozenset((11, 12)), frozenset((13, 14))}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(_frame(spark, [])).count() == 0
 
