@@ -47,29 +47,36 @@ def components(links: DataFrame) -> DataFrame:
     return stars.union(stars.select("component", "component")).distinct()
 
 
-def group_by_buckets(entries: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+def group_by_buckets(entries: DataFrame, confirm: Callable[[DataFrame], DataFrame] | None = None,
                      search: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Groups of items that share buckets and pass a test, as ``components`` returns them.
 
-    ``entries``: stored rows (``bucket``, ``id``), several per item.  ``confirm`` takes pairs
-    (``a``, ``b``) and returns those that are links.  First every item is tested against the most
-    central item of each of its buckets, the one that shares its buckets with most others, which joins
-    a large group of like items with a few tests for each.
+    ``entries``: stored rows (``bucket``, ``id``), several per item.  First every item is tested
+    against the most central item of each of its buckets, the one that shares its buckets with most
+    others, which joins a large group of like items with a few tests for each.
     Then, in buckets whose items are still in several groups, the items outside the largest group
-    are tested against those of the other groups.  So no link that would join two groups is missed,
-    and pairs inside a group are never formed.
-    ``search`` makes this second comparison: it takes the items of such buckets (``bucket``, ``id``
-    and ``own``, the item's group) and returns links that join all groups with a link between them.
-    Without it, every pair becomes a row for ``confirm``, which suits small buckets only.
+    are tested against those of the other groups.  So no link that would join two groups is missed.
+
+    Give one of two tests.  ``confirm`` takes pairs (``a``, ``b``) and returns those that are links.
+    ``search`` makes no row per pair, so it suits large buckets: it takes rows (``bucket``, ``id``,
+    ``own``, the item's group, and ``asks``), compares each item that asks with all others of its
+    bucket, and returns links enough to join all groups that have a link between them.
     """
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(entries.join(sizes, "bucket"), "shared-buckets")
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
-    buckets = stored(shared.join(company, "id").groupBy("bucket").agg(
-        F.max_by("id", F.struct("company", "id")).alias("centre"), F.count("*").alias("n")), "buckets")
-    stars = stored(shared.join(buckets.drop("n"), "bucket").where("id != centre")
-                   .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), "stars")
-    links = stored(confirm(stars), "links")
+    centres = stored(shared.join(company, "id").groupBy("bucket").agg(
+        F.max_by("id", F.struct("company", "id")).alias("centre")), "centres")
+    stars = stored(shared.join(centres, "bucket").where("id != centre")
+                   .select("centre", "id", F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
+                   .dropDuplicates(["a", "b"]), "stars")
+    if search:
+        rays = stars.select(F.col("centre").alias("bucket"), "id", F.col("id").alias("own"), F.lit(False).alias("asks"))
+        hubs = stars.select(F.col("centre").alias("bucket"), F.col("centre").alias("id"), F.col("centre").alias("own"),
+                            F.lit(True).alias("asks")).distinct()
+        links = stored(search(stored(rays.union(hubs), "star-members")), "links")
+    else:
+        links = stored(confirm(stars.select("a", "b")), "links")
     groups = components(links)
 
     members = (shared.where("n > 2").select("bucket", "id")
@@ -79,14 +86,13 @@ def group_by_buckets(entries: DataFrame, confirm: Callable[[DataFrame], DataFram
     largest = (members.groupBy("bucket", "own").agg(F.count("*").alias("n"))
                .groupBy("bucket").agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.count("*").alias("groups"))
                .where("groups > 1").select("bucket", "main"))
-    mixed = members.join(largest, "bucket")
-
-    def test_pairs(mixed: DataFrame) -> DataFrame:
-        outside = mixed.where("own != main").select("bucket", F.col("id").alias("x"), F.col("own").alias("x_own"))
-        rest = (outside.join(mixed, "bucket").where("x_own != own AND (own = main OR x < id)")
+    mixed = members.join(largest, "bucket").select("bucket", "id", "own", (F.col("own") != F.col("main")).alias("asks"))
+    if search:
+        more = stored(search(stored(mixed, "mixed")), "links")
+    else:
+        outside = mixed.where("asks").select("bucket", F.col("id").alias("x"), F.col("own").alias("x_own"))
+        rest = (outside.join(mixed, "bucket").where("x_own != own AND (NOT asks OR x < id)")
                 .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
                 .join(stars, ["a", "b"], "left_anti"))
-        return confirm(stored(rest, "pairs"))
-
-    more = stored(search(stored(mixed.drop("main"), "mixed")) if search else test_pairs(mixed), "links")
+        more = stored(confirm(stored(rest, "pairs")), "links")
     return components(links.union(more)) if not more.isEmpty() else groups

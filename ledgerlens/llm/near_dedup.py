@@ -18,7 +18,7 @@ from ledgerlens.llm.textstats import Slice, slices, windows, words
 BANDS, ROWS = 32, 4
 LEAST_EQUAL = 70
 CELL_SHINGLES = 1 << 20  # a task compares about twice as many at a time
-BROADCAST_BYTES = 16 << 20  # signatures or sets up to this size are sent to all tasks, larger ones shuffled
+BROADCAST_BYTES = 16 << 20  # ids up to this size are sent to all tasks, so that texts need no shuffle
 _RANDOM = np.random.default_rng(4)
 _FACTORS = _RANDOM.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _RANDOM.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
@@ -28,16 +28,22 @@ def _shingles(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return windows(words(part, fold_case=True))
 
 
+def _minima(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The smallest value of each hash function over the runs of ``hashes`` that start at ``first``."""
+    minima = np.zeros((len(first), BANDS * ROWS), np.uint64)
+    if len(first):
+        for k, (factor, term) in enumerate(zip(_FACTORS, _TERMS, strict=True)):
+            minima[:, k] = np.minimum.reduceat(hashes * factor + term, first)
+    return minima
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: the size and digest of its shingle set, its minima, and a bucket per band."""
+    """Per document with words: the size and digest of its shingle set, and a bucket per band of minima."""
     for batch in batches:
         for part in slices(batch.column(1)):
             hashes, first, last = _shingles(part)
             full = np.flatnonzero(last > first)
-            minima = np.zeros((len(full), BANDS * ROWS), np.uint64)
-            if len(full):
-                for k, (factor, term) in enumerate(zip(_FACTORS, _TERMS, strict=True)):
-                    minima[:, k] = np.minimum.reduceat(hashes * factor + term, first[full])
+            minima = _minima(hashes, first[full])
             bands = np.full((len(full), BANDS), 7, np.uint64) * np.arange(1, BANDS + 1, dtype=np.uint64)
             for k in range(ROWS):
                 bands = (bands ^ minima[:, k::ROWS]) * _FACTORS[k]
@@ -47,18 +53,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column(0).slice(part.first, len(first)).take(pa.array(full)),
                  pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                 pa.array(list((minima >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.list_(pa.int32())),
                  pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "minima", "bands"])
+                ["doc_id", "n_shingles", "digest", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document with words: its shingle set and its signature, the upper half of every minimum."""
     for batch in batches:
         for part in slices(batch.column(1)):
             hashes, first, last = _shingles(part)
-            sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first, last, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(first)),
-                                              pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+            full = np.flatnonzero(last > first)
+            signatures = (_minima(hashes, first[full]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            sets = [np.unique(hashes[first[i]:last[i]]).view(np.int64) for i in full]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(part.first, len(first)).take(pa.array(full)),
+                 pa.array(sets, pa.list_(pa.int64())), pa.array(list(signatures), pa.list_(pa.int32()))],
+                ["id", "shingles", "signature"])
 
 
 def _light(frame: DataFrame, size: Column) -> DataFrame:
@@ -68,25 +78,28 @@ def _light(frame: DataFrame, size: Column) -> DataFrame:
 
 
 def _joining_links(cell: pa.Table, percent: int) -> pa.Table:
-    """Links that join the groups (``own``) of a cell's documents, found by comparing their full sets.
+    """Links that join the groups (``own``) of a cell's documents.
 
-    Every document outside the largest group is compared with all others at once.  A link is returned
-    only if it joins two groups, so there are fewer links than groups.
+    Each document that asks is compared with all others at once: by signature, then, if any is alike,
+    on the full sets.  A link is returned only if it joins two groups, so there are fewer links than groups.
     """
     ids, group = cell["id"].to_numpy(), cell["own"].to_numpy().copy()
+    signatures = cell["signature"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     sets = cell["shingles"].combine_chunks()
     size = sets.value_lengths().to_numpy().astype(np.int64)
     first = np.cumsum(size) - size
     names, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
     marked = np.zeros(len(names), bool)
-    groups, members = np.unique(group, return_counts=True)
     links = []
-    for x in np.flatnonzero(group != groups[members.argmax()]):
+    for x in np.flatnonzero(cell["asks"].to_numpy()):
+        likely = (group != group[x]) & ((signatures == signatures[x]).sum(axis=1) >= LEAST_EQUAL)
+        if not likely.any():
+            continue
         own = codes[first[x]:first[x] + size[x]]
         marked[own] = True
         both = np.add.reduceat(marked[codes], first, dtype=np.int64)
         marked[own] = False
-        for y in np.flatnonzero((100 * both >= percent * (size + size[x] - both)) & (group != group[x])):
+        for y in np.flatnonzero(likely & (100 * both >= percent * (size + size[x] - both))):
             if group[y] != group[x]:
                 links.append((ids[x], ids[y]))
                 group[group == group[x]] = group[y]
@@ -106,47 +119,32 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     signed = stored(texts.mapInArrow(
-        _sign, "doc_id long, n_shingles long, digest binary, minima array<int>, bands array<long>"), "signatures")
+        _sign, "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures")
     # Documents with equal sets count as one from here on.
     classes = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("id")), "classes")
     heads = stored(signed.join(classes, "digest").where("doc_id = id").dropDuplicates(["digest"])
-                   .select("id", "n_shingles", "minima", "bands"), "heads")
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        asked = stored(heads.drop("bands").join(ends, "id", "left_semi"), "asked")
-        side = lambda name: _light(asked.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                                                F.col("minima").alias(f"minima_{name}")), F.lit(8 * BANDS * ROWS))
-        equal = F.aggregate(F.zip_with("minima_a", "minima_b", lambda x, y: (x == y).cast("int")), F.lit(0),
-                            lambda total, x: total + x)
-        likely = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                        .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-                        .where(equal >= LEAST_EQUAL).select("a", "b"), "likely")
-        asked = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stored(texts.join(asked, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"),
-                      "sets")
-        side = lambda name: _light(sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}")),
-                                   8 * F.size(f"set_{name}") + 32)
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        return (likely.join(side("a"), "a").join(side("b"), "b")
-                .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
-
-    def search(mixed: DataFrame) -> DataFrame:
-        asked = mixed.select(F.col("id").alias("doc_id")).distinct()
-        sets = stored(texts.join(asked, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
-                      .where("size(shingles) > 0").withColumnRenamed("doc_id", "id"), "sets")
-        # A large bucket is dealt into parts, and each pair of parts is a cell of its own.
-        sizes = mixed.join(heads.select("id", "n_shingles"), "id").groupBy("bucket").agg(
-            F.ceil(F.sum("n_shingles") / CELL_SHINGLES).alias("parts"))
-        part = F.pmod(F.xxhash64("id"), "parts")
-        cells = mixed.join(sizes, "bucket").select("id", "own", "bucket", F.explode(F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
-            lambda other: F.struct(F.least(part, other).alias("i"), F.greatest(part, other).alias("j")))).alias("cell"))
-        return (cells.join(_light(sets, 8 * F.size("shingles") + 32), "id").groupBy("bucket", "cell")
+                   .select("id", "n_shingles", "bands"), "heads")
+
+    def search(members: DataFrame) -> DataFrame:
+        asked = stored(members.select(F.col("id").alias("doc_id")).distinct(), "asked")
+        sets = stored(texts.join(_light(asked, F.lit(16)), "doc_id", "left_semi").mapInArrow(
+            _sets, "id long, shingles array<long>, signature array<int>"), "sets")
+        # A large bucket is dealt into parts, and so are its documents that ask: a cell is one part of each.
+        parts = lambda size: F.greatest(F.ceil(F.sum(size) / CELL_SHINGLES), F.lit(1).cast("long"))
+        sizes = members.join(heads.select("id", "n_shingles"), "id").groupBy("bucket").agg(
+            parts(F.col("n_shingles")).alias("parts"),
+            parts(F.when(F.col("asks"), F.col("n_shingles")).otherwise(0)).alias("asking"))
+        part = lambda of: F.pmod(F.xxhash64("id"), of)
+        each = lambda of, cell: F.transform(F.sequence(F.lit(0).cast("long"), F.col(of) - 1), cell)
+        asked_in = each("asking", lambda i: F.struct(i.alias("i"), part("parts").alias("j")))
+        asks_in = each("parts", lambda j: F.struct(part("asking").alias("i"), j.alias("j")))
+        cells = members.join(sizes, "bucket").select("bucket", "id", "own", "asks", F.explode(
+            F.when(F.col("asks"), F.array_union(asked_in, asks_in)).otherwise(asked_in)).alias("cell"))
+        return (cells.join(sets, "id").groupBy("bucket", "cell")
                 .applyInArrow(lambda cell: _joining_links(cell, percent), "a long, b long"))
 
     entries = stored(heads.select("id", F.explode("bands").alias("bucket")), "bands")
-    groups = group_by_buckets(entries, confirm, search)
+    groups = group_by_buckets(entries, search=search)
     labels = (classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("digest", F.coalesce("component", "id").alias("component_id")))
     found = (signed.select("doc_id", "n_shingles", "digest").join(labels, "digest")

@@ -84,7 +84,8 @@ def test_large_buckets_are_compared_in_parts(spark, monkeypatch):
 
 def test_links_found_in_a_cell_join_all_its_groups():
     sets = [[1, 2, 3, 4], [1, 2, 3, 4, 5], [1, 2, 3, 5], [7, 8], [7, 8], [9]]
-    cell = pa.table({"id": [10, 11, 12, 13, 14, 15], "own": [10, 10, 12, 13, 14, 15], "shingles": sets})
+    cell = pa.table({"id": [10, 11, 12, 13, 14, 15], "own": [10, 10, 12, 13, 14, 15], "shingles": sets,
+                     "signature": [[0] * 128] * 6, "asks": [False, False, True, True, True, True]})
     found = near_dedup._joining_links(cell, 75)
     assert {frozenset(link.values()) for link in found.to_pylist()} == {frozenset((11, 12)), frozenset((13, 14))}
 
