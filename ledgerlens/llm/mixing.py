@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.linking import stored
 
 KEY_BITS, BUCKET_BITS = 63, 12
+BYTES_PER_TOKEN = 2.5  # of a byte-level vocabulary of 50,000 tokens, on prose in European languages
 
 
 def _weight(level: str, weights: dict[str, float]) -> Column:
@@ -44,25 +45,29 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
 
 
 def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], budget: float | None = None,
-        most_epochs: int = 4, seed: int = 0) -> DataFrame:
+        most_epochs: int = 4, seed: int = 0, n_tokens: Column | None = None) -> DataFrame:
     """Choose documents so that the corpus has the target weights.
 
     ``levels`` names the levels of the tree from the top, with the expression that gives a document's
     place in each (null counts as ``''``); ``weights`` holds the weights of a level's values, ``'*'`` for
-    all others, 1 by default, 0 for none of it.  ``budget`` is in words, that of all ``docs`` by default.
+    all others, 1 by default, 0 for none of it.  ``budget`` is in tokens, that of all ``docs`` by default.
+    ``n_tokens`` gives a document's tokens where they have been counted; by default they are estimated from the
+    bytes of its text, which follow token counts more closely than words do and also hold without spaces.
     A leaf short of its budget repeats its documents in up to ``most_epochs`` epochs.  Each epoch has a
     seeded order of its own, and the last one ends before the document that would exceed the budget.
 
     Returns all columns of ``docs`` for the chosen documents, once for each epoch, and ``mix``, a struct of
-    the levels, ``n_words`` and ``epoch``, which replaces any column of that name.  Leaves without a word give nothing.  Copies of a row are
+    the levels, ``n_tokens`` and ``epoch``, which replaces any column of that name.  Leaves without a token give nothing.  Copies of a row are
     chosen together.
     """
     names = list(levels)
-    n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    if n_tokens is None:
+        n_tokens = F.ceil(F.octet_length("text") / BYTES_PER_TOKEN)
+    n_tokens = F.coalesce(n_tokens, F.lit(0)).cast("long")
     place = F.struct(*(F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in levels.items()),
-                     n_words.alias("n_words"))
+                     n_tokens.alias("n_tokens"))
     sizes = stored(docs.select("doc_id", place.alias("mix")).select("doc_id", "mix.*"), "mix-sizes")
-    supply = sizes.groupBy(*names).agg(F.sum("n_words").alias("supply")).where("supply > 0")
+    supply = sizes.groupBy(*names).agg(F.sum("n_tokens").alias("supply")).where("supply > 0")
     supply = stored(supply.withColumn("capacity", F.col("supply") * float(most_epochs)), "mix-supply")
     if budget is None:
         budget = supply.agg(F.sum("supply")).first()[0] or 0
@@ -75,15 +80,15 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     # the range with the cut, and only that range's documents are then summed one by one.
     key = lambda whole: F.shiftrightunsigned(F.xxhash64("doc_id", F.col(whole) + F.lit(seed).cast("long")), 64 - KEY_BITS)
     width = KEY_BITS - BUCKET_BITS
-    keyed = sizes.join(plan, names).select(*names, "rest", "n_words", key("whole").alias("key")).withColumn(
+    keyed = sizes.join(plan, names).select(*names, "rest", "n_tokens", key("whole").alias("key")).withColumn(
         "range", F.shiftright("key", width))
     upto = Window.partitionBy(*names).orderBy("range")
-    ranges = (keyed.groupBy(*names, "rest", "range").agg(F.sum("n_words").alias("n"))
+    ranges = (keyed.groupBy(*names, "rest", "range").agg(F.sum("n_tokens").alias("n"))
               .withColumn("upto", F.sum("n").over(upto)).where("upto > rest").groupBy(*names)
               .agg(F.min(F.struct("range", (F.col("upto") - F.col("n")).alias("before"))).alias("cut")))
     ranges = stored(ranges.select(*names, "cut.*"), "mix-ranges")
     inside = keyed.join(ranges, [*names, "range"]).withColumn(
-        "upto", F.col("before") + F.sum("n_words").over(Window.partitionBy(*names).orderBy("key")))
+        "upto", F.col("before") + F.sum("n_tokens").over(Window.partitionBy(*names).orderBy("key")))
     last = inside.groupBy(*names, "range").agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("key"))).alias("last"))
     cuts = last.select(*names, F.coalesce("last", F.shiftleft("range", width) - 1).alias("cut"))
     plan = stored(plan.join(cuts, names, "left").select(F.struct(*names).alias("leaf"), "whole", F.coalesce(

@@ -79,6 +79,39 @@ def test_official_licence_notices_are_found_inside_a_text(spark):
     assert not any(r.unclear for r in found)
 
 
+def test_short_names_tags_and_denials(spark):
+    texts = {
+        "# SPDX-License-Identifier: MIT": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0+ WITH Bison-exception-2.2 OR BSD-3-Clause) */ int x;": ["GPL-2.0-or-later", "BSD-3-Clause"],
+        "Photo: A. Writer, CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "Creative Commons Attribution-ShareAlike License 4.0": ["CC-BY-SA-4.0"],
+        "Creative Commons Attribution-NonCommercial 2.5 Generic": ["CC-BY-NC-2.5"],
+        "Released under GPLv3.": ["GPL-3.0-only"],
+        "Released under the GPLv2+.": ["GPL-2.0-or-later"],
+        "Released under version 2 of the GNU General Public License.": ["GPL-2.0-only"],
+        "You may use it under the GNU LGPL.": ["LGPL-2.0-or-later"],
+        "Use is subject to the 3-clause BSD license.": ["BSD-3-Clause"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "Available under the terms of the Eclipse Public License v2.0": ["EPL-2.0"],
+        "Available under EPL 2.0": ["EPL-2.0"],
+        "Name: x\nLicense: MIT\nVersion: 2": ["MIT"],
+        "License: Apache 2.0": ["Apache-2.0"],
+        "This is not released under the MIT License": [],
+        "It isn't available under the GPLv3, but under the MIT licence.": ["MIT"],
+        "It does not break. Released under the MIT License.": ["MIT"],
+        "Not only under the MIT License": ["MIT"],
+        "The server runs under Apache 2.0 and was tested under Eclipse 2.0.": [],
+        "The committee gave its permission, and the licence fee rose.": [],
+        "word " * 200_000 + "released under the ISC license": ["ISC"],
+    }
+    rows = [(1, text, "x") for text in texts]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, licences string")
+    found = scan_licences(docs.coalesce(1)).collect()
+    assert {t: r.licences for t, r in zip(texts, found)} == texts
+    assert not any(r.unclear for r in found)
+    assert scan_licences(docs.limit(0)).count() == 0
+
+
 def test_urls_are_judged_as_of_their_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     changes = [("bad.example", day(5), True), ("bad.example", day(10), False), ("ok.example/ads/", day(1), True), (None, day(1), True)]
@@ -100,8 +133,19 @@ def test_a_host_with_a_slash_covers_all_its_pages(spark):
 def test_mix_reaches_its_weights_and_passes_shortages_on(spark):
     rows = [(i, "w " * 10, "a" if i < 600 else "b", "x" if i % 2 else None, 1, 2, 3, 4) for i in range(700)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, mix int, epoch int, whole int, cut int")
-    chosen = mix(docs, {"lang": F.col("lang"), "source": F.col("source")}, {"lang": {"a": 1, "b": 1}}, budget=6000, most_epochs=2)
+    chosen = mix(docs, {"lang": F.col("lang"), "source": F.col("source")}, {"lang": {"a": 1, "b": 1}}, budget=6000, most_epochs=2,
+                 n_tokens=F.size(F.split("text", " ")) - 1)
     assert chosen.columns == ["doc_id", "text", "lang", "source", "epoch", "whole", "cut", "mix"]
-    words = {r.lang: r.n for r in chosen.groupBy("lang").agg(F.sum("mix.n_words").alias("n")).collect()}
-    assert words["b"] == 2000 and 3900 <= words["a"] <= 4000
+    tokens = {r.lang: r.n for r in chosen.groupBy("lang").agg(F.sum("mix.n_tokens").alias("n")).collect()}
+    assert tokens["b"] == 2000 and 3900 <= tokens["a"] <= 4000
     assert mix(docs.limit(0), {"lang": F.col("lang")}, {}).count() == 0
+
+
+def test_budgets_hold_for_texts_without_spaces_and_long_or_missing_ones(spark):
+    rows = [(i, "\u6587\u5b57" * 50 if i % 2 else "ab cd " * 50, "zh" if i % 2 else "en") for i in range(400)]
+    rows += [(400, None, "en"), (401, "", "en"), (402, "long " * 100_000, "de"), (403, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    chosen = mix(docs, {"lang": F.col("lang")}, {"lang": {"en": 1, "zh": 1, "de": 1}}, budget=30_000, most_epochs=1).select("text", "mix.*")
+    tokens = {r.lang: r.n for r in chosen.where("n_tokens > 0").groupBy("lang").agg(F.sum("n_tokens").alias("n")).collect()}
+    # The only German text is larger than its budget, so it is left out; the others reach theirs to within a document.
+    assert set(tokens) == {"en", "zh"} and all(10_000 - 120 <= n <= 10_000 for n in tokens.values())
