@@ -1,7 +1,7 @@
 """The streaming jobs.
 
 All of them read a table as a file stream and write through ``foreachBatch`` into a
-``BatchTable`` (one folder per micro-batch, replaced on replay), so stopping and restarting from
+``BatchTable`` (one folder per micro-batch, replaced on replay, merged later), so stopping and restarting from
 the checkpoint neither loses nor repeats work.  Cross-batch de-duplication of login events is an
 anti join against the stored events of the same days (the table is partitioned by login date,
 so only those days are read); it needs no unbounded streaming state.
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.normalize import trimmed_text
 from ledgerlens.plans.analytics import login_devices
+from ledgerlens.plans.intake import latest_versions
 from ledgerlens.sources.tables import SCHEMAS
 from ledgerlens.streaming.batch_table import BatchTable, run_stream, stream_table
 
@@ -24,6 +25,10 @@ LOGIN_EVENT_KEY = [f.name for f in SCHEMAS["logins"].fields if f.name != "etl_ti
 LOGIN_TABLE_SCHEMA = T.StructType(list(SCHEMAS["logins"].fields) + [T.StructField("login_date", T.DateType())])
 
 
+def _login_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, LOGIN_TABLE_SCHEMA, partition_by=["login_date"])
+
+
 def _null_safe_key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     cond = None
     for k in keys:
@@ -38,7 +43,7 @@ def _new_login_events(batch: DataFrame, table: BatchTable, batch_id: int) -> Dat
              .withColumn("login_date", F.to_date("dt_created")))
     first = first.checkpoint(eager=True)
     dates = [r[0] for r in first.select("login_date").distinct().collect()]  # days touched by this batch
-    stored = table.read(exclude_batch=batch_id)
+    stored = table.read(before=batch_id)
     stored = stored.where(F.col("login_date").isin(dates) if dates else F.lit(False)).select(*LOGIN_EVENT_KEY)
     return _null_safe_key_join(first, stored, LOGIN_EVENT_KEY, "left_anti")
 
@@ -46,10 +51,10 @@ def _new_login_events(batch: DataFrame, table: BatchTable, batch_id: int) -> Dat
 def login_stream_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                         glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each login event once (earliest delivery) to the login table; returns the table."""
-    table = BatchTable(spark, table_path, LOGIN_TABLE_SCHEMA)
+    table = _login_table(spark, table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(_new_login_events(batch, table, batch_id), batch_id, partition_by=["login_date"])
+        table.write(_new_login_events(batch, table, batch_id), batch_id)
 
     run_stream(stream_table(spark, source_dir, "logins", glob, max_files_per_trigger), handle, checkpoint,
                "login_stream_ingest")
@@ -58,7 +63,7 @@ def login_stream_ingest(spark: SparkSession, source_dir: str, table_path: str, c
 
 def read_login_table(spark: SparkSession, table_path: str) -> DataFrame:
     cols = [f.name for f in SCHEMAS["logins"].fields]
-    return BatchTable(spark, table_path, LOGIN_TABLE_SCHEMA).read().select(*cols)
+    return _login_table(spark, table_path).read().select(*cols)
 
 
 DEVICE_SCHEMA = T.StructType([
@@ -70,7 +75,7 @@ DEVICE_SCHEMA = T.StructType([
 def new_device_logins(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                       glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Device sightings per account: first login time on each device and the login count."""
-    table = BatchTable(spark, table_path, DEVICE_SCHEMA)
+    table = BatchTable(spark, table_path, DEVICE_SCHEMA, _device_totals)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         d = login_devices(batch).groupBy("user_id", "device_kind", "device_id").agg(
@@ -82,12 +87,15 @@ def new_device_logins(spark: SparkSession, source_dir: str, table_path: str, che
     return read_device_sightings(spark, table_path)
 
 
-def read_device_sightings(spark: SparkSession, table_path: str) -> DataFrame:
-    t = BatchTable(spark, table_path, DEVICE_SCHEMA).read()
-    return t.groupBy("user_id", "device_kind", "device_id").agg(
+def _device_totals(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("user_id", "device_kind", "device_id").agg(
         F.min("first_seen").alias("first_seen"), F.sum("n_logins").alias("n_logins"))
 
 
+def read_device_sightings(spark: SparkSession, table_path: str) -> DataFrame:
+    return _device_totals(BatchTable(spark, table_path, DEVICE_SCHEMA).read())
+
+
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("province", T.StringType()),
     T.StructField("n_logins", T.LongType())])
@@ -109,19 +117,19 @@ def login_hourly_province_counts(spark: SparkSession, source_dir: str, table_pat
     emits the window, once, to the table of closed windows; a replayed batch emits the same ones.
     Returns the closed windows and, as the stream is drained, those still open.
     """
-    events = BatchTable(spark, f"{table_path}/events", LOGIN_TABLE_SCHEMA)
-    counts = BatchTable(spark, f"{table_path}/counts", HOURLY_SCHEMA)
-    clock = BatchTable(spark, f"{table_path}/clock", CLOCK_SCHEMA)
+    events = _login_table(spark, f"{table_path}/events")
+    counts = BatchTable(spark, f"{table_path}/counts", HOURLY_SCHEMA, _hourly_totals)
+    clock = BatchTable(spark, f"{table_path}/clock", CLOCK_SCHEMA, lambda times: times.agg(F.max("etl_time").alias("etl_time")))
     closed = BatchTable(spark, f"{table_path}/closed", HOURLY_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_login_events(batch, events, batch_id)
         fresh = fresh.checkpoint(eager=True)
-        events.write(fresh, batch_id, partition_by=["login_date"])
+        events.write(fresh, batch_id)
         counts.write(on_time(fresh).groupBy(F.date_trunc("hour", "dt_created").alias("window_start"),
                                             trimmed_text("province").alias("province"))
                      .agg(F.count(F.lit(1)).alias("n_logins")), batch_id)
-        before = _latest_arrival(clock, exclude_batch=batch_id)
+        before = _latest_arrival(clock, before=batch_id)
         clock.write(batch.agg(F.max("etl_time").alias("etl_time")), batch_id)
         now = _latest_arrival(clock)
         closing = _is_closed(now) if before is None else _is_closed(now) & ~_is_closed(before)
@@ -132,8 +140,8 @@ def login_hourly_province_counts(spark: SparkSession, source_dir: str, table_pat
     return read_hourly_counts(spark, table_path)
 
 
-def _latest_arrival(clock: BatchTable, exclude_batch: int | None = None) -> dt.datetime | None:
-    return clock.read(exclude_batch).agg(F.max("etl_time")).first()[0]
+def _latest_arrival(clock: BatchTable, before: int | None = None) -> dt.datetime | None:
+    return clock.read(before).agg(F.max("etl_time")).first()[0]
 
 
 def _is_closed(now: dt.datetime | None) -> Column:
@@ -175,8 +183,8 @@ def order_velocity_alerts(spark: SparkSession, source_dir: str, identity_map: Da
     orders can change, and upserts alerts by (order, person); counts only grow, so an alert is
     never withdrawn and a replayed batch rewrites the same rows.
     """
-    seen = BatchTable(spark, f"{table_path}/orders", ORDER_SEEN_SCHEMA)
-    alerts = BatchTable(spark, f"{table_path}/alerts", ALERT_SCHEMA)
+    seen = BatchTable(spark, f"{table_path}/orders", ORDER_SEEN_SCHEMA, partition_by=["order_date"])
+    alerts = BatchTable(spark, f"{table_path}/alerts", ALERT_SCHEMA, _latest_alerts)
     bridge = identity_map.select("user_id", "risk_user_id").distinct()
     span = F.expr(f"INTERVAL {VELOCITY_DAYS} DAYS")
 
@@ -185,12 +193,14 @@ def order_velocity_alerts(spark: SparkSession, source_dir: str, identity_map: Da
                .join(bridge, "user_id").select("risk_user_id", "trade_no", "dt_created")).checkpoint(eager=True)
         span_rows = new.agg(F.min("dt_created"), F.max("dt_created")).first()  # one row: the batch's time span
         if span_rows[0] is None:
+            alerts.write(spark.createDataFrame([], ALERT_SCHEMA), batch_id)
+            seen.write(spark.createDataFrame([], ORDER_SEEN_SCHEMA), batch_id)
             return
         # Stored orders are partitioned by day; only days within the span of this batch's orders
         # (widened by the window length) can interact with them.
         first_day = (span_rows[0] - dt.timedelta(days=VELOCITY_DAYS + 1)).date()
         last_day = (span_rows[1] + dt.timedelta(days=VELOCITY_DAYS + 1)).date()
-        old = (seen.read(exclude_batch=batch_id)
+        old = (seen.read(before=batch_id)
                .where((F.col("order_date") >= F.lit(first_day)) & (F.col("order_date") <= F.lit(last_day)))
                .select("risk_user_id", "trade_no", "dt_created"))
         new = new.join(old, ["risk_user_id", "trade_no"], "left_anti").checkpoint(eager=True)
@@ -206,17 +216,20 @@ def order_velocity_alerts(spark: SparkSession, source_dir: str, identity_map: Da
         changed = counted.join(bounds, "risk_user_id").where(
             (F.col("dt_created") >= F.col("lo")) & (F.col("dt_created") < F.col("hi") + span))
         alerts.write(changed.where(F.col("n_orders_7d") >= VELOCITY_MIN_ORDERS), batch_id)
-        seen.write(new.withColumn("order_date", F.to_date("dt_created")), batch_id, partition_by=["order_date"])
+        seen.write(new.withColumn("order_date", F.to_date("dt_created")), batch_id)
 
     run_stream(stream_table(spark, source_dir, "rental_orders", glob, max_files_per_trigger), handle, checkpoint,
                "order_velocity_alerts")
     return read_alerts(spark, table_path)
 
 
-def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
-    t = BatchTable(spark, f"{table_path}/alerts", ALERT_SCHEMA).read()
+def _latest_alerts(alerts: DataFrame) -> DataFrame:
     w = Window.partitionBy("trade_no", "risk_user_id").orderBy(F.col("n_orders_7d").desc(), F.col("batch_id").desc())
-    return t.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*[f.name for f in ALERT_SCHEMA.fields])
+    return alerts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*[f.name for f in ALERT_SCHEMA.fields])
+
+
+def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    return _latest_alerts(BatchTable(spark, f"{table_path}/alerts", ALERT_SCHEMA).read())
 
 
 NOTE_SCHEMA = T.StructType(list(SCHEMAS["order_notes"].fields) + [T.StructField("n_notes", T.LongType())])
@@ -247,16 +260,20 @@ def latest_note_per_order(spark: SparkSession, source_dir: str, table_path: str,
     Exact repeats are dropped by the stream's de-duplication state, so each distinct note is
     counted in exactly one batch; each batch stores its per-order best note and count.
     """
-    table = BatchTable(spark, table_path, NOTE_SCHEMA)
-    # The de-duplication state holds every distinct note; keep it in RocksDB on local disk.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    table = BatchTable(spark, table_path, NOTE_SCHEMA, lambda notes: _best_note(notes, F.sum("n_notes")))
     notes = stream_table(spark, source_dir, "order_notes", glob, max_files_per_trigger).dropDuplicates()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write(_best_note(batch, F.count(F.lit(1))), batch_id)
 
-    run_stream(notes, handle, checkpoint, "latest_note_per_order")
+    # The de-duplication state holds every distinct note; keep it in RocksDB on local disk, for this stream only.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        run_stream(notes, handle, checkpoint, "latest_note_per_order")
+    finally:
+        spark.conf.set(setting, usual)
     return read_latest_notes(spark, table_path)
 
 
@@ -269,11 +286,9 @@ def read_latest_notes(spark: SparkSession, table_path: str) -> DataFrame:
 def pay_plan_stream_merge(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                           glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Instalment versions applied as a stream: per id the version with the greatest dt_updated."""
-    table = BatchTable(spark, table_path, SCHEMAS["pay_plan"])
+    table = BatchTable(spark, table_path, SCHEMAS["pay_plan"], lambda rows: latest_versions(rows.drop("batch_id")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from ledgerlens.plans.intake import latest_versions
-
         table.write(latest_versions(batch), batch_id)
 
     run_stream(stream_table(spark, source_dir, "pay_plan", glob, max_files_per_trigger), handle, checkpoint,
@@ -282,6 +297,4 @@ def pay_plan_stream_merge(spark: SparkSession, source_dir: str, table_path: str,
 
 
 def read_pay_plan_state(spark: SparkSession, table_path: str) -> DataFrame:
-    from ledgerlens.plans.intake import latest_versions
-
     return latest_versions(BatchTable(spark, table_path, SCHEMAS["pay_plan"]).read().drop("batch_id"))

@@ -10,6 +10,7 @@ import pytest
 
 from ledgerlens.plans.reference_sql import reference_sql
 from ledgerlens.sources.tables import read_table
+from ledgerlens.streaming import batch_table
 from ledgerlens.streaming import jobs as ST
 from tests.helpers import assert_same, duck, duck_rows, spark_rows
 
@@ -53,7 +54,8 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", list(CASES))
-def test_stream_restart_equals_batch(spark, odd_dir, tmp_dir, name):
+def test_stream_restart_equals_batch(spark, odd_dir, tmp_dir, name, monkeypatch):
+    monkeypatch.setattr(batch_table, "FAN", 2)  # the five batches are merged into folders of two levels
     table_name, order_col, fn = CASES[name]
     landing = os.path.join(tmp_dir, "landing")
     files = _land(odd_dir, table_name, order_col, 6, landing, first=3)
@@ -88,3 +90,15 @@ def test_each_window_is_emitted_once_when_it_closes(spark, odd_dir, tmp_dir):
         if run == 0:
             _drop_last_commit(ckpt)
             _finish(files)
+
+
+def test_merged_batches_keep_reads_small_and_replays_harmless(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(batch_table, "FAN", 3)
+    totals = lambda rows: rows.groupBy("k").sum("n").toDF("k", "n")
+    schema = spark.createDataFrame([], "k long, n long").schema
+    table = batch_table.BatchTable(spark, os.path.join(tmp_dir, "table"), schema, totals)
+    assert table.read().count() == 0
+    for batch_id in [*range(10), 9, *range(10, 13), 12]:  # two batches are replayed
+        table.write(spark.createDataFrame([(batch_id % 2, 1), (7, batch_id)], "k long, n long").coalesce(1), batch_id)
+    assert table.folders() == [(2, 8), (1, 11), (0, 12)] and table.folders(before=12) == [(2, 8), (1, 11)]
+    assert {r.k: r.n for r in totals(table.read()).collect()} == {0: 7, 1: 6, 7: sum(range(13))}
