@@ -18,7 +18,9 @@ from ledgerlens.plans import defaulters as DF
 from ledgerlens.plans import documents as DOC
 from ledgerlens.plans import dossier as D
 from ledgerlens.plans import facts as FX
+from ledgerlens.plans import monitoring as MO
 from ledgerlens.plans import outcomes as OC
+from ledgerlens.plans import retention as RT
 from ledgerlens.plans import screening as SC
 from ledgerlens.plans import sections as S
 from ledgerlens.session import scratch_path, shared_dir
@@ -408,3 +410,21 @@ def assemble_dossier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order's dossier assembled into JSON records: title and sections in order, large ones in parts."""
     shared_dir(spark)
     return D.dossier_json(D.build_cells(_src(spark, tables_dir)))
+
+
+def store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MO.store_reconciliation(_src(spark, tables_dir))
+
+
+def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MO.score_drift(_src(spark, tables_dir))
+
+
+def reapplied_after_rejection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return MO.reapplied_after_rejection(_src(spark, tables_dir))
+
+
+def expired_customer_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all tables without expired customers to a new folder, and report what went."""
+    return RT.remove_expired_customers(_src(spark, tables_dir), scratch_path(spark, "retained-tables"))

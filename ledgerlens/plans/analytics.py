@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import decode_channel, decode_trade_status, order_month
@@ -237,11 +237,15 @@ def calls_after_payoff(src: Sources) -> DataFrame:
                                                           F.max("note_time").alias("last_call_time"))
 
 
+def approval() -> Column:
+    """The approval status without white space around it, in capitals; ``UNKNOWN`` where there is none."""
+    norm = F.upper(strip_ws("approve_status"))
+    return F.when(norm.isNull() | (norm == ""), "UNKNOWN").otherwise(norm)
+
+
 def approval_mix_by_channel(src: Sources) -> DataFrame:
     """Approval outcomes per sales channel, status text normalised, with each outcome's share."""
-    norm = F.upper(strip_ws("approve_status"))
-    o = distinct_orders(src).select(decode_channel("channel_id").alias("channel_name"),
-                                    F.when(norm.isNull() | (norm == ""), "UNKNOWN").otherwise(norm).alias("approval"))
+    o = distinct_orders(src).select(decode_channel("channel_id").alias("channel_name"), approval().alias("approval"))
     g = o.groupBy("channel_name", "approval").agg(F.count(F.lit(1)).alias("n_orders"))
     total = F.sum("n_orders").over(Window.partitionBy("channel_name"))
     return g.withColumn("share", (F.col("n_orders") / total).cast("double"))

@@ -15,6 +15,7 @@ ANALYTICS = [
     "status_by_month", "sku_demand_monthly", "deposit_coverage_by_channel", "bureau_score_at_order",
     "overdue_by_bureau_band", "credit_utilization_latest", "overdue_collection_queue",
     "delinquency_roll_rates", "collection_call_effect", "risk_score_comparison", "profile_identity_check",
+    "store_reconciliation", "score_drift",
 ]
 
 
