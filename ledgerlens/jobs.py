@@ -362,6 +362,11 @@ def latest_note_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.latest_note_per_order(spark, tables_dir, table, ckpt)
 
 
+def takeover_order_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, "takeover-alerts")
+    return ST.takeover_order_alerts(spark, tables_dir, table, ckpt)
+
+
 def pay_plan_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, ckpt = _stream_paths(spark, "pay-plan-stream")
     return ST.pay_plan_stream_merge(spark, tables_dir, table, ckpt)

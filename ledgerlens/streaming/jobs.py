@@ -298,3 +298,84 @@ def pay_plan_stream_merge(spark: SparkSession, source_dir: str, table_path: str,
 
 def read_pay_plan_state(spark: SparkSession, table_path: str) -> DataFrame:
     return latest_versions(BatchTable(spark, table_path, SCHEMAS["pay_plan"]).read().drop("batch_id"))
+
+
+SIGHT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("device", T.StringType()), T.StructField("seen_at", T.TimestampNTZType()),
+    T.StructField("devices", T.ArrayType(T.StringType()))])
+ACCOUNT_ORDER_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("trade_no", T.StringType()),
+    T.StructField("dt_created", T.TimestampNTZType())])
+TAKEOVER_SCHEMA = T.StructType([
+    *ACCOUNT_ORDER_SCHEMA.fields, T.StructField("login_time", T.TimestampNTZType()), T.StructField("n_logins", T.LongType())])
+TAKEOVER_DAYS = 7
+
+
+def _login_device_sets(logins: DataFrame) -> DataFrame:
+    """(user_id, seen_at, devices) of every distinct login that has a device."""
+    login = F.struct("user_id", "android_id", "imei", "idfa")
+    return (login_devices(logins.withColumn("user_id", login)).groupBy("user_id", "dt_created")
+            .agg(F.sort_array(F.collect_set(F.concat_ws(":", "device_kind", "device_id"))).alias("devices"))
+            .select("user_id.user_id", F.col("dt_created").alias("seen_at"), "devices").distinct())
+
+
+def _first_sights(sights: DataFrame) -> DataFrame:
+    """For each account and device, the logins (all devices of each) at the time it was first seen."""
+    at_once = sights.groupBy("user_id", "device", "seen_at").agg(F.collect_set("devices").alias("logins"))
+    first = at_once.groupBy("user_id", "device").agg(F.min(F.struct("seen_at", "logins")).alias("first"))
+    return first.select("user_id", "device", "first.seen_at", F.explode("first.logins").alias("devices"))
+
+
+def _orders_after_new_phones(first: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders with a login on a phone new to the account within the days before them.
+
+    A login is on a new phone when all its devices are first seen with it, and others were seen before.
+    """
+    new = (first.groupBy("user_id", "seen_at", "devices").agg(F.count(F.lit(1)).alias("n_first"))
+           .where(F.col("n_first") == F.size("devices"))
+           .join(first.groupBy("user_id").agg(F.min("seen_at").alias("since")), "user_id").where("seen_at > since")
+           .select("user_id", "seen_at").distinct())
+    return (orders.join(new, "user_id")
+            .where(F.col("seen_at").between(F.col("dt_created") - F.expr(f"INTERVAL {TAKEOVER_DAYS} DAYS"), F.col("dt_created")))
+            .groupBy("user_id", "trade_no", "dt_created")
+            .agg(F.max("seen_at").alias("login_time"), F.count(F.lit(1)).alias("n_logins")))
+
+
+def takeover_order_alerts(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, file_name: str = "{}.parquet",
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts for orders placed within seven days of a login on a phone new to the account.
+
+    Logins and orders arrive in one stream.  Of the logins only each device's first ones are kept, as a later
+    one can never be on a new phone.  A batch finds the alerts of its accounts anew and replaces them, so a
+    late login can add, change or withdraw an alert.  ``file_name`` is the pattern of a table's files.
+    """
+    sights = BatchTable(spark, f"{table_path}/sights", SIGHT_SCHEMA, _first_sights)
+    orders = BatchTable(spark, f"{table_path}/orders", ACCOUNT_ORDER_SCHEMA, lambda rows: rows.drop("batch_id").distinct())
+    alerts = BatchTable(spark, f"{table_path}/alerts", TAKEOVER_SCHEMA, _latest_of_account)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where("user_id IS NOT NULL").checkpoint()
+        logins = _login_device_sets(batch.where("trade_no IS NULL"))
+        sights.write(_first_sights(logins.withColumn("device", F.explode("devices"))), batch_id)
+        orders.write(batch.where("trade_no IS NOT NULL").select(ACCOUNT_ORDER_SCHEMA.names).distinct(), batch_id)
+        accounts = batch.select("user_id").distinct()
+        known = lambda table: table.read().drop("batch_id").join(accounts, "user_id", "left_semi")
+        found = _orders_after_new_phones(_first_sights(known(sights)), known(orders).distinct())
+        # An account without alerts gets a row without an order, which withdraws earlier ones.
+        alerts.write(accounts.join(found, "user_id", "left"), batch_id)
+
+    read = lambda name: stream_table(spark, source_dir, name, file_name.format(name), max_files_per_trigger)
+    events = read("logins").select("user_id", "dt_created", "android_id", "imei", "idfa").unionByName(
+        read("rental_orders").where("trade_no IS NOT NULL").select(ACCOUNT_ORDER_SCHEMA.names), allowMissingColumns=True)
+    run_stream(events, handle, checkpoint, "takeover_order_alerts")
+    return read_takeover_alerts(spark, table_path)
+
+
+def _latest_of_account(alerts: DataFrame) -> DataFrame:
+    latest = F.max("batch_id").over(Window.partitionBy("user_id"))
+    return alerts.withColumn("latest", latest).where("batch_id = latest").drop("latest")
+
+
+def read_takeover_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    alerts = _latest_of_account(BatchTable(spark, f"{table_path}/alerts", TAKEOVER_SCHEMA).read())
+    return alerts.where("trade_no IS NOT NULL").select("trade_no", "user_id", "dt_created", "login_time", "n_logins")

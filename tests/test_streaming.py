@@ -74,6 +74,21 @@ def test_stream_restart_equals_batch(spark, odd_dir, tmp_dir, name, monkeypatch)
     assert_same(spark_rows(result), want, name)
 
 
+def test_takeover_alerts_follow_late_logins(spark, odd_dir, tmp_dir, monkeypatch):
+    monkeypatch.setattr(batch_table, "FAN", 2)
+    landing, table, ckpt = (os.path.join(tmp_dir, name) for name in ("landing", "table", "ckpt"))
+    # Logins land in the order of their devices, so that many early ones come late.
+    files = _land(odd_dir, "logins", "android_id", 4, landing, first=2) + _land(odd_dir, "rental_orders", "trade_no", 2, landing)
+    run = lambda: ST.takeover_order_alerts(spark, landing, table, ckpt, "{}-*.parquet", max_files_per_trigger=1)
+    early = set(spark_rows(run()))
+    _drop_last_commit(ckpt)
+    _finish(files)
+    result = run()
+    want = duck_rows(duck(odd_dir), reference_sql("takeover_order_alerts"), result.columns)
+    assert_same(spark_rows(result), want, "takeover_order_alerts")
+    assert want and early - set(want)  # some early alerts changed or were withdrawn
+
+
 def test_each_window_is_emitted_once_when_it_closes(spark, odd_dir, tmp_dir):
     landing, table, ckpt = (os.path.join(tmp_dir, name) for name in ("landing", "table", "ckpt"))
     files, emitted = _land(odd_dir, "logins", "etl_time", 4, landing, first=2), {}
