@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -59,7 +60,11 @@ class Encoder:
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_json: str) -> Encoder:
-    """The process's encoder for a tokenizer, kept between the tasks of a reused Python worker."""
+    """The process's encoder for a tokenizer, kept between the tasks of a reused Python worker.
+
+    Spark fills the cores with tasks, so the tokenizer's own threads would only wait for one another.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(tokenizer_json)
 
 
