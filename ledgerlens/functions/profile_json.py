@@ -141,15 +141,18 @@ def with_profile_fields(df: DataFrame, content: str = "content", keep: list[str]
     Each JSON text is parsed exactly once: the top level into one struct column, then each group
     into its own struct column, and only then are the leaves projected.  Keeping the parses in
     separate projections stops the optimizer from inlining a parse into each of the 55 leaf
-    references.
+    references.  The parsed parts then pass through a list of one element: a filter on a field would
+    otherwise be moved below the projections, with copies of all parses before it.
     """
     keep = list(df.columns if keep is None else keep)
     top = df.select(*keep, strict_object(F.col(content)).alias("_top"))
     whole = lambda text: F.when(_is_object_text(text), text)
     groups = [_parse(whole(F.col("_top")[g]), [leaf for leaf, _ in leaves]).alias(f"_g_{g}") for g, leaves in GROUPS]
-    staged = top.select(*keep, *[F.col("_top")[n].alias(n) for n, _ in TOP_FIELDS], *groups)
-    leaves = []
+    staged = top.select(*keep, *[F.col("_top")[n].alias(f"_t_{n}") for n, _ in TOP_FIELDS], *groups)
+    parts = [c for c in staged.columns if c not in keep]
+    parsed = staged.select(*keep, F.explode(F.array(F.struct(*parts))).alias("_parsed"))
+    leaves = [F.col("_parsed")[f"_t_{n}"].alias(n) for n, _ in TOP_FIELDS]
     for group, names in GROUPS:
-        g = F.col(f"_g_{group}")
+        g = F.col("_parsed")[f"_g_{group}"]
         leaves.extend(F.when(g[_CORRUPT].isNull(), g[leaf]).alias(leaf) for leaf, _ in names)
-    return staged.select(*keep, *[n for n, _ in TOP_FIELDS], *leaves)
+    return parsed.select(*keep, *leaves)

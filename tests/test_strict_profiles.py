@@ -33,3 +33,15 @@ def test_rows_without_a_key_return_once(spark):
     right = spark.createDataFrame([(1, day, 5), (None, day, 6)], "k long, u timestamp, v int")
     found = as_of_latest(left, right, "k", "t", "u", ["v"]).select("k", F.col("asof.v")).collect()
     assert sorted((r.k or 0, r.v or 0) for r in found) == [(0, 0), (1, 5), (1, 5)]
+
+
+def _filters(df) -> list[str]:
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter " in line]
+
+
+def test_filter_on_fields_repeats_no_parse(spark):
+    # A made-up profile.
+    df = spark.createDataFrame([(1, '{"user_name":"n","user_basic":{"age":"30"}}')], "i int, content string").repartition(1)
+    found = with_profile_fields(df, keep=["i"]).where("age = '30' AND user_name = 'n'")
+    assert found.count() == 1
+    assert _filters(found) and not any("from_json" in line for line in _filters(found))
