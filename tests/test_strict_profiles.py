@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.profile_json import is_strict_object, with_profile_fields
 from ledgerlens.operators.asof import as_of_latest
+from ledgerlens.plans.monitoring import score_drift
+from ledgerlens.sources.tables import load_sources
 
 
 def test_text_after_the_object_is_rejected(spark):
@@ -45,3 +47,8 @@ def test_filter_on_fields_repeats_no_parse(spark):
     found = with_profile_fields(df, keep=["i"]).where("age = '30' AND user_name = 'n'")
     assert found.count() == 1
     assert _filters(found) and not any("from_json" in line for line in _filters(found))
+
+
+def test_score_drift_parses_before_it_filters(spark, sf_tiny):
+    found = _filters(score_drift(load_sources(spark, sf_tiny)))
+    assert found and not any("from_json" in line for line in found)
