@@ -198,35 +198,11 @@ def _copy_to_orders(subj: DataFrame, rows: DataFrame, columns: list[str], hot: l
                     absent: dict[str, Column]) -> DataFrame:
     """Each request's history from the ``rows`` of its persons (``h_person`` and ``columns``), oldest day first.
 
-    A person's rows are sorted and numbered once, and copied to all of their orders.  Only requests
-    with several subject rows, such as an account of two persons, are numbered on their own.
     Requests without a match keep one row, null but for the columns in ``absent``.
     """
-    order = order_spec([asc(F.to_date("dt_created"))], columns)
     s = subj.select(REQ, F.col("risk_user_id").alias("s_person"))
-    filled = [F.when(F.col("h_person").isNull(), absent[c]).otherwise(F.col(c)).alias(c) if c in absent else F.col(c)
-              for c in columns]
-    if small:
-        joined = left_join_small_left(s, rows, "s_person", "h_person", _keys(small, "risk_user_id"))
-        return number_rows(joined.select(REQ, *filled), [REQ], order).select(REQ, "row_no", *columns)
-
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        if not hot:
-            return left.join(right, F.col("s_person") == F.col("h_person"), "left")
-        return left_join_balanced(left, right, "s_person", "h_person", hot=hot_table(subj.sparkSession, hot))
-
-    s = s.withColumn("_subjects", F.count(F.lit(1)).over(Window.partitionBy(REQ)))
-    hot_persons = subj.sparkSession.createDataFrame([(p,) for p in hot], "h_person long") if hot else None
-    numbered = number_rows(rows, ["h_person"], order, hot_groups=hot_persons)
-    single = join(s.where("_subjects = 1"), numbered).select(REQ, F.coalesce("row_no", F.lit(1)).alias("row_no"), *filled)
-    several = join(s.where("_subjects > 1"), rows).select(REQ, "s_person", *filled)
-    if hot:
-        hot_requests = s.where(F.col("s_person").isin(hot)).select(REQ).distinct()
-        crowded = number_hot_groups(several.join(hot_requests, REQ, "left_semi").select(REQ, *columns), [REQ], order)
-        several = number_rows(several.join(hot_requests, REQ, "left_anti").select(REQ, *columns), [REQ], order).unionByName(crowded)
-    else:
-        several = number_rows(several.select(REQ, *columns), [REQ], order)
-    return single.unionByName(several).select(REQ, "row_no", *columns)
+    return attach_numbered(s, rows, "s_person", "h_person", columns, order_spec([asc(F.to_date("dt_created"))], columns),
+                           small, keys=_keys(small, "risk_user_id"), hot=hot, absent=absent)
 
 
 def application_history(src: Sources, requests=None, subj: DataFrame | None = None,
@@ -255,28 +231,46 @@ def _keys(small, column: str):
     return small.get(column) if isinstance(small, dict) else None
 
 
-def attach_numbered(s: DataFrame, r: DataFrame, s_key: str, r_key: str, project, order_by, small=False,
-                    name: str = "row_no", keys: list | None = None, hot: list | None = None) -> DataFrame:
-    """``s LEFT JOIN r`` on a key, projected by ``project`` and numbered per request.
+def attach_numbered(s: DataFrame, r: DataFrame, s_key: str, r_key: str, columns: list[str], order_by, small=False,
+                    name: str = "row_no", keys: list | None = None, hot: list | None = None,
+                    absent: dict[str, Column] | None = None) -> DataFrame:
+    """``s LEFT JOIN r`` on a key: each request's ``columns`` of ``r``, numbered per request.
+
+    A key's rows are sorted and numbered once, and copied to all of its requests, so what is
+    shuffled grows with ``r`` and not with the result.  Only requests with several subject rows,
+    such as an account of two persons, are numbered on their own.  Requests without a match keep
+    one row, null but for the columns in ``absent``.
 
-    Requests with a hot key on ``r`` (found by a partial count of ``r``'s keys) are split off before
-    the join: they take a salted join, which spreads the key's rows over many tasks, and their rows
-    are numbered with a distributed sort.  All other
-    requests take a plain shuffle join and a window per request.  A checked-small subject set
-    (``small``) takes the broadcast join and the window.
+    Hot keys of ``r`` (found by a partial count of its keys, unless given) are numbered with a
+    distributed sort and take a salted join, which spreads their rows over many tasks.  A
+    checked-small subject set (``small``) takes the broadcast join and a window per request.
     """
+    absent = absent or {}
+    filled = [F.when(F.col(r_key).isNull(), absent[c]).otherwise(F.col(c)).alias(c) if c in absent else F.col(c)
+              for c in columns]
     if small:
-        return number_rows(project(left_join_small_left(s, r, s_key, r_key, keys)), [REQ], order_by, name)
+        joined = left_join_small_left(s, r, s_key, r_key, keys)
+        return number_rows(joined.select(REQ, *filled), [REQ], order_by, name).select(REQ, name, *columns)
+    r = r.select(r_key, *columns).where(F.col(r_key).isNotNull())
     hot = hot_key_values(r, r_key) if hot is None else hot
-    if not hot:
-        return number_rows(project(s.join(r, F.col(s_key) == F.col(r_key), "left")), [REQ], order_by, name)
-    hot_req = s.where(F.col(s_key).isin(hot)).select(REQ).distinct()
-    s_hot = s.join(hot_req, REQ, "left_semi")
-    s_cold = s.join(hot_req, REQ, "left_anti")
-    cold = number_rows(project(s_cold.join(r, F.col(s_key) == F.col(r_key), "left")), [REQ], order_by, name)
-    joined = left_join_balanced(s_hot, r, s_key, r_key, hot=hot_table(s.sparkSession, hot))
-    warm = number_hot_groups(project(joined), [REQ], order_by, name)
-    return cold.unionByName(warm)
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        if not hot:
+            return left.join(right, F.col(s_key) == F.col(r_key), "left")
+        return left_join_balanced(left, right, s_key, r_key, hot=hot_table(s.sparkSession, hot))
+
+    s = s.withColumn("_subjects", F.count(F.lit(1)).over(Window.partitionBy(REQ)))
+    hot_groups = s.sparkSession.createDataFrame([(k,) for k in hot], f"{r_key} long") if hot else None
+    numbered = number_rows(r, [r_key], order_by, name, hot_groups)
+    single = join(s.where("_subjects = 1"), numbered).select(REQ, F.coalesce(name, F.lit(1)).alias(name), *filled)
+    several = join(s.where("_subjects > 1"), r).select(REQ, s_key, *filled)
+    if hot:
+        hot_requests = s.where(F.col(s_key).isin(hot)).select(REQ).distinct()
+        crowded = number_hot_groups(several.join(hot_requests, REQ, "left_semi").select(REQ, *columns), [REQ], order_by, name)
+        several = number_rows(several.join(hot_requests, REQ, "left_anti").select(REQ, *columns), [REQ], order_by, name).unionByName(crowded)
+    else:
+        several = number_rows(several.select(REQ, *columns), [REQ], order_by, name)
+    return single.unionByName(several).select(REQ, name, *columns)
 
 
 def _attach_finish(subj: DataFrame, right: DataFrame, subject_key: str, right_key: str, columns: list[str],
@@ -291,9 +285,8 @@ def _attach_finish(subj: DataFrame, right: DataFrame, subject_key: str, right_ke
     order = order_spec(list(first), columns)
     if first_only:
         r = first_rows(r.where("_r_key IS NOT NULL"), ["_r_key"], order)
-    out = attach_numbered(s, r, "_s_key", "_r_key", lambda j: j.select(REQ, *columns), order, small,
-                          keys=_keys(small, subject_key), hot=[] if first_only else None)
-    return out.select(REQ, "row_no", *columns)
+    return attach_numbered(s, r, "_s_key", "_r_key", columns, order, small,
+                           keys=_keys(small, subject_key), hot=[] if first_only else None)
 
 
 CREDIT_EVAL_COLUMNS = ["dt_evaluate", "score_card_id", "report_no", "evaluate_score", "evaluate_credit", "use_credit"]
@@ -362,8 +355,8 @@ def risk_profile(src: Sources, requests=None, subj: DataFrame | None = None, sma
         rp = first_rows(rp.where("uid IS NOT NULL"), ["uid"], [desc("dt_created"), asc("content")])
     flat = with_profile_fields(rp, "content", ["uid", "dt_created", "content"])
     s = subj.select(REQ, F.col("risk_user_id").alias("_s_key"))
-    numbered = attach_numbered(s, flat, "_s_key", "uid", lambda j: j.select(REQ, *RISK_PROFILE_COLUMNS, "content"),
-                               [desc("dt_created"), asc("content")] + [asc(c) for c in FIELD_NAMES], small,
+    numbered = attach_numbered(s, flat, "_s_key", "uid", [*RISK_PROFILE_COLUMNS, "content"],
+                               [desc("dt_created"), asc("content")], small,
                                keys=keys, hot=[] if first_only else None)
     return numbered.select(REQ, "row_no", *RISK_PROFILE_COLUMNS)
 
@@ -379,10 +372,8 @@ def address_book_entries(src: Sources, requests=None, subj: DataFrame | None = N
         F.col("dt_recorded").alias("dt_updated"))
     s = subj.select(REQ, F.col("risk_user_id").alias("_s_key"))
     r = pc.withColumnRenamed("risk_user_id", "_r_key")
-    numbered = attach_numbered(s, r, "_s_key", "_r_key", lambda j: j.select(REQ, *ADDRESS_BOOK_COLUMNS),
-                               [asc("dt_updated"), asc("name"), asc("phone")], small, name="id",
-                               keys=_keys(small, "risk_user_id"))
-    return numbered.select(REQ, "id", *ADDRESS_BOOK_COLUMNS)
+    return attach_numbered(s, r, "_s_key", "_r_key", ADDRESS_BOOK_COLUMNS, [asc("dt_updated"), asc("name"), asc("phone")], small,
+                           name="id", keys=_keys(small, "risk_user_id"))
 
 
 DECLARED_COLUMNS = ["dt_created", "user_id", "contact_name", "contact_phone"]

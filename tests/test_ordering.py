@@ -56,3 +56,8 @@ def test_salted_left_join_equals_plain_join(spark):
     plain = left.join(right, left.k == right.rk, "left")
     salted = left_join_balanced(left, right, "k", "rk", min_rows=50, buckets=8)
     assert_same(spark_rows(salted), spark_rows(plain), "salted")
+
+
+def test_rows_of_an_account_are_numbered_once_for_all_its_orders(spark, sf_tiny):
+    plan = S.login_history(load_sources(spark, sf_tiny))._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(_r_key" in plan
