@@ -7,6 +7,8 @@ import subprocess
 import sys
 from pathlib import Path
 
+from ledgerlens.session import unsorted_writes
+
 SCRIPT = """
 import sys
 sys.path.append(sys.argv[1])  # for this process alone
@@ -26,3 +28,15 @@ def test_workers_import_the_shipped_package(tmp_dir):
     run = subprocess.run([sys.executable, "-c", SCRIPT, root, tmp_dir], cwd=tmp_dir, env=env, capture_output=True, text=True,
                          timeout=300)
     assert run.returncode == 0, run.stderr[-2000:]
+
+
+def test_partitioned_writes_need_no_sort(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "0")  # Spark's default, as in sessions made otherwise
+    try:
+        with unsorted_writes(spark, 14):
+            assert spark.conf.get(name) == "14"
+        assert spark.conf.get(name) == "0"
+    finally:
+        spark.conf.set(name, before)
