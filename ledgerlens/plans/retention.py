@@ -59,7 +59,8 @@ def remove_expired_customers(src: Sources, out_dir: str, active_since: dt.dateti
         kept = src[name]
         for columns, gone in ((ACCOUNT_COLUMNS, accounts), (PERSON_COLUMNS, persons), (ORDER_COLUMNS, orders)):
             if name in columns:
-                kept = kept.join(gone, F.col(columns[name]) == F.col(gone.columns[0]), "left_anti")
+                # The removed keys are few beside the table, so they are hashed and the table is never sorted.
+                kept = kept.join(gone.hint("shuffle_hash"), F.col(columns[name]) == F.col(gone.columns[0]), "left_anti")
         kept.write.mode("error").parquet(table_path(out_dir, name))
         stored = src.spark.read.schema(SCHEMAS[name]).parquet(table_path(out_dir, name))
         counts.append(src[name].select(F.lit(1).alias("had"), F.lit(0).alias("kept"))
