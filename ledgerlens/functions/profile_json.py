@@ -9,6 +9,8 @@ objects as compact JSON.  Only strict JSON is accepted; anything else gives NULL
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,8 +137,11 @@ def is_strict_object(content) -> Column:
     return F.coalesce(strict_object(text).isNotNull(), F.lit(False))
 
 
-def with_profile_fields(df: DataFrame, content: str = "content", keep: list[str] | None = None) -> DataFrame:
-    """``df``'s ``keep`` columns followed by the 55 leaf columns parsed from ``content``.
+def with_profile_fields(df: DataFrame, content: str = "content", keep: list[str] | None = None,
+                        fields: Collection[str] = FIELD_NAMES) -> DataFrame:
+    """``df``'s ``keep`` columns followed by the leaf columns parsed from ``content``: all 55, or those in ``fields``.
+
+    Only groups with a wanted leaf are parsed.
 
     Each JSON text is parsed exactly once: the top level into one struct column, then each group
     into its own struct column, and only then are the leaves projected.  Keeping the parses in
@@ -147,12 +152,13 @@ def with_profile_fields(df: DataFrame, content: str = "content", keep: list[str]
     keep = list(df.columns if keep is None else keep)
     top = df.select(*keep, strict_object(F.col(content)).alias("_top"))
     whole = lambda text: F.when(_is_object_text(text), text)
-    groups = [_parse(whole(F.col("_top")[g]), [leaf for leaf, _ in leaves]).alias(f"_g_{g}") for g, leaves in GROUPS]
-    staged = top.select(*keep, *[F.col("_top")[n].alias(f"_t_{n}") for n, _ in TOP_FIELDS], *groups)
+    wanted = [(g, leaves) for g, leaves in GROUPS if any(leaf in fields for leaf, _ in leaves)]
+    groups = [_parse(whole(F.col("_top")[g]), [leaf for leaf, _ in leaves]).alias(f"_g_{g}") for g, leaves in wanted]
+    staged = top.select(*keep, *[F.col("_top")[n].alias(f"_t_{n}") for n, _ in TOP_FIELDS if n in fields], *groups)
     parts = [c for c in staged.columns if c not in keep]
     parsed = staged.select(*keep, F.explode(F.array(F.struct(*parts))).alias("_parsed"))
-    leaves = [F.col("_parsed")[f"_t_{n}"].alias(n) for n, _ in TOP_FIELDS]
-    for group, names in GROUPS:
+    leaves = [F.col("_parsed")[f"_t_{n}"].alias(n) for n, _ in TOP_FIELDS if n in fields]
+    for group, names in wanted:
         g = F.col("_parsed")[f"_g_{group}"]
-        leaves.extend(F.when(g[_CORRUPT].isNull(), g[leaf]).alias(leaf) for leaf, _ in names)
+        leaves.extend(F.when(g[_CORRUPT].isNull(), g[leaf]).alias(leaf) for leaf, _ in names if leaf in fields)
     return parsed.select(*keep, *leaves)

@@ -9,6 +9,7 @@ from ledgerlens.plans.analytics import approval, distinct_orders, order_bad_flag
 from ledgerlens.plans.facts import current_instalments
 from ledgerlens.plans.networks import linked_account_clusters
 from ledgerlens.plans.outcomes import score_records
+from ledgerlens.session import shared_dir
 from ledgerlens.sources.tables import Sources
 
 OVERDUE_STATUS = (30, 31)
@@ -47,14 +48,16 @@ def score_drift(src: Sources) -> DataFrame:
     """How far each month's risk scores have moved from those of 2017 (population stability index).
 
     The scores of 2017 are cut into ten classes of about equal size.  Scores are counted by value
-    first, so what is sorted grows with the number of different scores, not of records.
+    first, so what is sorted grows with the number of different scores, not of records.  The counts
+    are kept, so each profile is parsed once.
     """
+    shared_dir(src.spark)
     once = Sources(src.spark, overrides={name: src[name].distinct() for name in ("credit_checks", "risk_profiles", "account_credit")})
     month = F.date_format("scored_at", "yyyy-MM")
     period = F.when(F.year("scored_at") == BASE_YEAR, "base").when(F.year("scored_at") > BASE_YEAR, month)
     finite = F.when(F.abs("score") < float("inf"), F.col("score"))
     counts = (score_records(once).select("score_name", period.alias("month"), finite.alias("score")).where("month IS NOT NULL")
-              .groupBy("score_name", "month", "score").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("score_name", "month", "score").agg(F.count(F.lit(1)).alias("n"))).checkpoint()
 
     by_name = Window.partitionBy("score_name")
     upto = F.sum("n").over(by_name.orderBy("score"))

@@ -78,7 +78,7 @@ def score_records(src: Sources) -> DataFrame:
     checks = src.credit_checks.where(F.col("source").isin("scorecard", "bureau_a", "bureau_b")).select(
         F.col("source").alias("score_name"), F.col("risk_user_id").alias("owner"), F.col("dt_created").alias("scored_at"),
         F.col("score").cast("double").alias("score"))
-    profiles = with_profile_fields(src.risk_profiles, "content", ["uid", "dt_created"]).select(
+    profiles = with_profile_fields(src.risk_profiles, "content", ["uid", "dt_created"], ["sn_score"]).select(
         F.lit("profile").alias("score_name"), F.col("uid").alias("owner"), F.col("dt_created").alias("scored_at"),
         F.when(F.col("sn_score").rlike(NUMBER), F.col("sn_score").try_cast("double")).alias("score"))
     partner = src.account_credit.select(

@@ -49,6 +49,14 @@ def test_profile_json_leaf_text(spark):
     assert [r.v for r in valid] == [True, True, True, True, True, True, True, True, False, False, False, False, False]
 
 
+def test_only_wanted_profile_fields_are_parsed(spark):
+    text = '{"user_name":"a","user_basic":{"age":31,"gender":"f"},"history_org":"{\\"others_cnt\\":2}"}'
+    df = spark.createDataFrame([(text,)], "content string")
+    some = with_profile_fields(df, "content", [], ["user_name", "others_cnt"])
+    assert [r.asDict() for r in some.collect()] == [{"user_name": "a", "others_cnt": "2"}]
+    assert "gender" not in some._jdf.queryExecution().executedPlan().toString()
+
+
 def test_code_fallbacks(spark):
     df = spark.createDataFrame([(16, 99, None, None), (72, 33, 1, 1), (None, None, 2, 0)],
                                "status int, channel_id int, order_type int, is_new int")

@@ -50,3 +50,10 @@ def test_analytics_plan_shape(spark, sf_small, name):
     plan = _plan(getattr(AN, name)(load_sources(spark, sf_small)))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython"):
         assert bad not in plan, (name, bad)
+
+
+def test_score_drift_reads_the_records_once(spark, sf_tiny):
+    from ledgerlens.plans.monitoring import score_drift
+
+    plan = _plan(score_drift(load_sources(spark, sf_tiny)))
+    assert "FileScan" not in plan
