@@ -238,3 +238,14 @@ def test_assembled_dossier_round_trips_cells(spark, odd_dir, monkeypatch, part_r
         found += [(t, s["section_no"], c["row_no"], c["col_no"], c["label"], c["value"]) for s in doc["sections"] for c in s["cells"]]
     assert sorted(found, key=str) == sorted(map(tuple, cells.collect()), key=str)
     assert len(parts) == len(known) if part_rows == 1000 else len(parts) > len(known)
+
+
+def test_rows_and_cells_assemble_to_the_same_dossiers(spark, odd_dir):
+    src = load_sources(spark, odd_dir)
+    known = _known(src, 3)
+    rows, names = D.build_rows(src, known)
+    whole = D.dossier_json(rows, names)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, D.dossier_json(D.build_cells(src, known)).collect()))
+    stored = spark.createDataFrame([("a", 3, 1, ["x"])], "request_trade_no string, section_no int, row_no int, values array<string>")
+    plan = D.dossier_json(stored, names)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
