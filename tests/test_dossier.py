@@ -249,3 +249,14 @@ def test_rows_and_cells_assemble_to_the_same_dossiers(spark, odd_dir):
     stored = spark.createDataFrame([("a", 3, 1, ["x"])], "request_trade_no string, section_no int, row_no int, values array<string>")
     plan = D.dossier_json(stored, names)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_table_rows_are_written_in_blocks_with_the_same_text():
+    # Made-up values with characters that XML escapes or cannot hold.
+    values = ["a<b & c", None, "two\nlines", "bad\x01", "cr\r", ""]
+    whole = "".join(DOC._table_row([value]).removeprefix("<w:tr>").removesuffix("</w:tr>") for value in values)
+    assert DOC._table_row(values) == f"<w:tr>{whole}</w:tr>"
+    assert "a&lt;b &amp; c" in whole and "two</w:t><w:br/>" in whole and "\x01" not in whole and "cr&#13;" in whole
+    plain = DOC._table_row(["a<b", None, "c"])
+    assert plain.count("<w:tc>") == 3 and "a&lt;b</w:t>" in plain
+    assert list(DOC._blocks(iter("abcde"), 2)) == ["ab", "cd", "e"]
