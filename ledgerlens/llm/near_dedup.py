@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.linking import group_by_buckets, stored
+from ledgerlens.llm.linking import group_by_buckets, shared_buckets, stored, stored_briefly
 from ledgerlens.llm.textstats import Slice, slices, windows, words
 
 # Two documents that share 75 % of their shingles miss every band once in 200,000 times, and agree in
@@ -143,8 +143,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         return (cells.join(sets, "id").groupBy("bucket", "cell")
                 .applyInArrow(lambda cell: _joining_links(cell, percent), "a long, b long"))
 
-    entries = stored(heads.select("id", F.explode("bands").alias("bucket")), "bands")
-    groups = group_by_buckets(entries, search=search)
+    with stored_briefly(heads.select("id", F.explode("bands").alias("bucket")), "bands") as entries:
+        shared = shared_buckets(entries)
+    groups = group_by_buckets(shared, search=search)
     labels = (classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("digest", F.coalesce("component", "id").alias("component_id")))
     found = (signed.select("doc_id", "n_shingles", "digest").join(labels, "digest")

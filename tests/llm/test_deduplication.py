@@ -6,16 +6,18 @@ import hashlib
 import random
 import re
 import uuid
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
 
-from ledgerlens.llm import near_dedup
+from ledgerlens.llm import linking, near_dedup
 from ledgerlens.llm.exact_dedup import DigestIndex
 from ledgerlens.llm.line_dedup import duplicate_lines, without_duplicate_lines
 from ledgerlens.llm.linking import components
 from ledgerlens.llm.near_dedup import near_duplicates
-from ledgerlens.session import scratch_path
+from ledgerlens.session import scratch_path, shared_dir
 
 SCHEMA = "doc_id long, text string, kept string"  # the last clashes with a result column
 
@@ -168,3 +170,18 @@ def test_copies_do_not_survive_by_their_short_lines(spark):
     texts = [(1, text), (2, text), (3, "The end"), (4, "A heading\nof its own"), (5, chinese), (6, f"{chinese}。\n新"), (7, "***")]
     found = {r.doc_id: r.text for r in without_duplicate_lines(_frame(spark, texts)).collect()}
     assert found == {1: text, 4: "A heading\nof its own", 5: chinese, 6: "新", 7: "***"}
+
+
+def test_lines_and_their_buckets_do_not_stay_on_disk(spark, lines):
+    folder = Path(urlparse(shared_dir(spark)).path)
+    before = set(folder.iterdir())
+    duplicate_lines(_frame(spark, lines)).collect()
+    left = {path.name.rpartition("-")[0] for path in set(folder.iterdir()) - before}
+    assert "distinct-lines" in left and not left & {"lines", "line-buckets"}
+
+
+def test_buckets_are_matched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(linking, "PASS_ENTRIES", 10)
+    entries = spark.createDataFrame([(i % 40 - 20, i) for i in range(60)] + [(99, 1), (None, 1), (None, 2)], "bucket long, id long")
+    found = sorted((r.bucket, r.id, r.n) for r in linking.shared_buckets(entries).collect())
+    assert found == sorted((i % 40 - 20, i, 2) for i in range(60) if i < 20 or i >= 40)
