@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import uuid
 from pathlib import Path
 from urllib.parse import urlparse
@@ -185,3 +186,14 @@ def test_buckets_are_matched_in_parts(spark, monkeypatch):
     entries = spark.createDataFrame([(i % 40 - 20, i) for i in range(60)] + [(99, 1), (None, 1), (None, 2)], "bucket long, id long")
     found = sorted((r.bucket, r.id, r.n) for r in linking.shared_buckets(entries).collect())
     assert found == sorted((i % 40 - 20, i, 2) for i in range(60) if i < 20 or i >= 40)
+
+
+def test_shuffle_files_go_when_a_table_is_stored(spark):
+    folders = [Path(str(folder)) for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    files = lambda: {path.name for folder in folders for path in folder.rglob("shuffle_*")}
+    before = files()
+    linking.stored(spark.range(1000).groupBy("id").count(), "counts")
+    ends = time.monotonic() + 20
+    while files() - before and time.monotonic() < ends:  # they are removed in the background
+        time.sleep(0.2)
+    assert not files() - before
