@@ -251,6 +251,33 @@ def test_rows_and_cells_assemble_to_the_same_dossiers(spark, odd_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("part_rows", [1000, 2])
+def test_sections_of_a_party_are_built_once_for_all_its_orders(spark, odd_dir, monkeypatch, part_rows):
+    monkeypatch.setattr(D, "PART_ROWS", part_rows)
+    src = load_sources(spark, odd_dir)
+    busy = src.rental_orders.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").select("user_id").limit(2)
+    known = [r.trade_no for r in src.rental_orders.where("trade_no IS NOT NULL").join(busy, "user_id", "left_semi")
+             .select("trade_no").distinct().orderBy("trade_no").limit(8).collect()]
+    seen = []
+    frames = D.section_frames
+    monkeypatch.setattr(D, "section_frames", lambda *args: seen.append(frames(*args)) or seen[-1])
+    dossiers = D.build_dossiers(src, known)
+    assert seen[0]["login_history"].select(D.REQ).distinct().count() < len(known)
+    assert sorted(map(tuple, dossiers.collect())) == sorted(map(tuple, D.dossier_json(*D.build_rows(src, known)).collect()))
+
+
+def test_parties_share_account_and_person(spark, monkeypatch):
+    subj = spark.createDataFrame([("a", 1, 5), ("b", 1, 5), ("c", 1, None), ("d", 1, 5), ("d", 1, 6), ("e", None, 5), ("f", None, 5)],
+                                 "request_trade_no string, user_id long, risk_user_id long")
+    found = {}
+    for r in D.parties(subj).collect():
+        found.setdefault(r.party, set()).add(r.request_trade_no)
+    assert sorted(map(sorted, found.values())) == [["a", "b"], ["c"], ["d"], ["e", "f"]]
+    monkeypatch.setattr(D, "PARTY_REQUESTS", 10)
+    many = spark.range(100).selectExpr("concat('o', id) AS request_trade_no", "1L AS user_id", "2L AS risk_user_id")
+    assert 1 < D.parties(many).select("party").distinct().count() <= 11
+
+
 def test_table_rows_are_written_in_blocks_with_the_same_text():
     # Made-up values with characters that XML escapes or cannot hold.
     values = ["a<b & c", None, "two\nlines", "bad\x01", "cr\r", ""]
