@@ -266,6 +266,12 @@ def test_sections_of_a_party_are_built_once_for_all_its_orders(spark, odd_dir, m
     assert sorted(map(tuple, dossiers.collect())) == sorted(map(tuple, D.dossier_json(*D.build_rows(src, known)).collect()))
 
 
+def test_every_party_section_is_built_by_one_query_with_a_grid():
+    assert [n for numbers in D.PARTY_QUERIES for n in numbers] == [s.number for s in D.PARTY_SECTIONS]
+    grids = {s.number for s in D.LAYOUT if s.form == "grid"}
+    assert all(grids & set(numbers) for numbers in D.PARTY_QUERIES)
+
+
 def test_parties_share_account_and_person(spark, monkeypatch):
     subj = spark.createDataFrame([("a", 1, 5), ("b", 1, 5), ("c", 1, None), ("d", 1, 5), ("d", 1, 6), ("e", None, 5), ("f", None, 5)],
                                  "request_trade_no string, user_id long, risk_user_id long")
